@@ -125,3 +125,322 @@ FROM ({kpi_sql('order_day')}) k
 WHERE order_day IS NOT NULL
 ORDER BY date
 """
+
+
+def _check(name: str, table: str, count_sql: str, stamped: bool = False) -> str:
+    return f"""
+SELECT '{name}' AS check_name, '{table}' AS table_name, CAST(fc AS BIGINT) AS failed_count,
+       CASE WHEN fc = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM ({count_sql}) c
+"""
+
+
+DUPLICATE_ORDER_COUNT_SQL = (
+    "SELECT count(*) - count(DISTINCT order_id) "
+    "- CASE WHEN count(*) > count(order_id) THEN 1 ELSE 0 END AS fc FROM factory_orders_raw"
+)
+MISSING_SUPPLIER_COUNT_SQL = "SELECT count(*) FILTER (WHERE supplier_id IS NULL) AS fc FROM factory_orders_raw"
+INVALID_QUANTITY_COUNT_SQL = "SELECT count(*) FILTER (WHERE quantity <= 0) AS fc FROM factory_orders_raw"
+
+ORPHAN_DELIVERY_ROWS_SQL = """
+SELECT d.* FROM factory_deliveries_raw d
+WHERE NOT EXISTS (SELECT 1 FROM factory_orders_raw o WHERE o.order_id IS NOT DISTINCT FROM d.order_id)
+"""
+ORPHAN_COUNT_SQL = f"SELECT count(*) AS fc FROM ({ORPHAN_DELIVERY_ROWS_SQL}) x"
+
+CHECK_DUPLICATE_ORDER_IDS_SQL = _check("duplicate_order_id_check", "factory_orders_raw", DUPLICATE_ORDER_COUNT_SQL)
+CHECK_MISSING_SUPPLIER_SQL = _check("missing_supplier_id_check", "factory_orders_raw", MISSING_SUPPLIER_COUNT_SQL)
+CHECK_INVALID_ORDER_QUANTITY_SQL = _check(
+    "invalid_order_quantity_check", "factory_orders_raw", INVALID_QUANTITY_COUNT_SQL
+)
+CHECK_ORPHAN_DELIVERIES_SQL = _check("orphan_delivery_check", "factory_deliveries_raw", ORPHAN_COUNT_SQL)
+
+# The four-check report without its run-time column.
+DQ_REPORT_UNSTAMPED_SQL = f"""
+SELECT check_name, table_name, failed_count, status FROM (
+  SELECT 1 AS k, * FROM ({CHECK_DUPLICATE_ORDER_IDS_SQL})
+  UNION ALL SELECT 2, * FROM ({CHECK_MISSING_SUPPLIER_SQL})
+  UNION ALL SELECT 3, * FROM ({CHECK_INVALID_ORDER_QUANTITY_SQL})
+  UNION ALL SELECT 4, * FROM ({CHECK_ORPHAN_DELIVERIES_SQL})
+) ORDER BY k
+"""
+
+DELIVERY_DQ_CHECKS_UNSTAMPED_SQL = f"""
+SELECT check_name, table_name, failed_count, status FROM (
+  SELECT 1 AS k, * FROM ({_check('duplicate_delivery_id_check', 'factory_deliveries_raw',
+      "SELECT count(*) - count(DISTINCT delivery_id) - CASE WHEN count(*) > count(delivery_id) "
+      "THEN 1 ELSE 0 END AS fc FROM factory_deliveries_raw")})
+  UNION ALL SELECT 2, * FROM ({_check('missing_order_id_check', 'factory_deliveries_raw',
+      "SELECT count(*) FILTER (WHERE order_id IS NULL) AS fc FROM factory_deliveries_raw")})
+  UNION ALL SELECT 3, * FROM ({_check('invalid_delivered_quantity_check', 'factory_deliveries_raw',
+      "SELECT count(*) FILTER (WHERE delivered_quantity <= 0) AS fc FROM factory_deliveries_raw")})
+) ORDER BY k
+"""
+
+
+def _unknown_ref(col: str, table: str, key: str) -> str:
+    return (
+        f"SELECT count(*) AS fc FROM factory_orders_raw o WHERE o.{col} IS NOT NULL "
+        f"AND NOT EXISTS (SELECT 1 FROM {table} r WHERE r.{key} = o.{col})"
+    )
+
+
+DIMENSION_REFERENCE_CHECK_UNSTAMPED_SQL = f"""
+SELECT check_name, table_name, failed_count, status FROM (
+  SELECT 1 AS k, * FROM ({_check('unknown_plant_id_check', 'factory_orders_raw',
+      _unknown_ref('plant_id', 'factory_plants', 'plant_id'))})
+  UNION ALL SELECT 2, * FROM ({_check('unknown_supplier_id_check', 'factory_orders_raw',
+      _unknown_ref('supplier_id', 'factory_suppliers', 'supplier_id'))})
+  UNION ALL SELECT 3, * FROM ({_check('unknown_material_id_check', 'factory_orders_raw',
+      _unknown_ref('material_id', 'factory_materials', 'material_id'))})
+) ORDER BY k
+"""
+
+ORDER_VOLUME_CHANGE_SQL = f"""
+WITH k AS ({DAILY_KPI_SQL}),
+c AS (
+  SELECT date, total_orders AS current_value,
+         CAST(lag(total_orders) OVER (ORDER BY date) AS DOUBLE) AS previous_value
+  FROM k
+)
+SELECT date, current_value, previous_value,
+       CASE WHEN previous_value <> 0
+            THEN (CAST(current_value AS DOUBLE) - previous_value) / previous_value END AS pct_change
+FROM c ORDER BY date
+"""
+
+ALERT_MESSAGE = "Daily total_orders dropped by more than 40% compared with the previous day."
+
+VOLUME_DROP_ALERTS_UNSTAMPED_SQL = f"""
+SELECT 'ORDER_VOLUME_DROP' AS alert_type, date, current_value, previous_value,
+       round_even(pct_change * 10000.0, 0) / 10000.0 + 0.0 AS pct_change,
+       '{ALERT_MESSAGE}' AS message
+FROM ({ORDER_VOLUME_CHANGE_SQL}) c
+WHERE pct_change < -0.4
+ORDER BY date
+"""
+
+CALENDAR_DAY_VOLUME_ALERTS_UNSTAMPED_SQL = f"""
+WITH k AS ({DAILY_KPI_SQL}),
+days AS (
+  SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM k
+),
+filled AS (
+  SELECT d.date, coalesce(k.total_orders, 0) AS v FROM days d LEFT JOIN k ON k.date = d.date
+),
+c AS (
+  SELECT date, v AS current_value, CAST(lag(v) OVER (ORDER BY date) AS DOUBLE) AS previous_value
+  FROM filled
+),
+p AS (
+  SELECT *, CASE WHEN previous_value <> 0
+                 THEN (CAST(current_value AS DOUBLE) - previous_value) / previous_value END AS pct
+  FROM c
+)
+SELECT 'ORDER_VOLUME_DROP' AS alert_type, date, CAST(current_value AS BIGINT) AS current_value,
+       previous_value, round_even(pct * 10000.0, 0) / 10000.0 + 0.0 AS pct_change,
+       '{ALERT_MESSAGE}' AS message
+FROM p WHERE pct < -0.4 ORDER BY date
+"""
+
+DAILY_KPI_BY_PLANT_SQL = f"""
+SELECT k.plant_id, p.plant_name, k.order_day AS date, k.total_orders, k.total_deliveries,
+       k.on_time_delivery_rate, k.avg_delivery_delay_days
+FROM (SELECT * FROM ({kpi_sql('plant_id, order_day')}) WHERE order_day IS NOT NULL) k
+LEFT JOIN factory_plants p ON p.plant_id = k.plant_id
+ORDER BY k.plant_id, date
+"""
+
+VOLUME_DROP_ALERTS_BY_PLANT_UNSTAMPED_SQL = f"""
+WITH k AS ({DAILY_KPI_BY_PLANT_SQL}),
+c AS (
+  SELECT plant_id, date, total_orders AS current_value,
+         CAST(lag(total_orders) OVER (PARTITION BY plant_id ORDER BY date) AS DOUBLE) AS previous_value
+  FROM k
+),
+p AS (
+  SELECT *, CASE WHEN previous_value <> 0
+                 THEN (CAST(current_value AS DOUBLE) - previous_value) / previous_value END AS pct
+  FROM c
+)
+SELECT plant_id, 'ORDER_VOLUME_DROP' AS alert_type, date, current_value, previous_value,
+       round_even(pct * 10000.0, 0) / 10000.0 + 0.0 AS pct_change, '{ALERT_MESSAGE}' AS message
+FROM p WHERE pct < -0.4 ORDER BY plant_id, date
+"""
+
+SUPPLIER_DELIVERY_PERFORMANCE_SQL = f"""
+SELECT k.supplier_id, s.supplier_name, k.total_orders, k.total_deliveries,
+       k.on_time_delivery_rate, k.avg_delivery_delay_days
+FROM ({kpi_sql('supplier_id')}) k LEFT JOIN factory_suppliers s ON s.supplier_id = k.supplier_id
+"""
+
+MATERIAL_DELIVERY_PERFORMANCE_SQL = f"""
+SELECT k.material_id, m.category, k.total_orders, k.total_deliveries,
+       k.on_time_delivery_rate, k.avg_delivery_delay_days
+FROM ({kpi_sql('material_id')}) k LEFT JOIN factory_materials m ON m.material_id = k.material_id
+"""
+
+DELIVERY_DELAY_HISTOGRAM_SQL = f"""
+SELECT delivery_delay_days AS delay_days, count(*) AS deliveries
+FROM ({PREPARED_ORDERS_SQL}) p WHERE has_delivery = 1
+GROUP BY 1 ORDER BY 1
+"""
+
+UNDELIVERED_ORDERS_SQL = f"""
+SELECT order_id, plant_id, supplier_id, order_day, expected_delivery_date, quantity, status
+FROM ({PREPARED_ORDERS_SQL}) p WHERE has_delivery = 0
+"""
+
+ORDERS_WITH_REFERENCE_DATA_SQL = f"""
+SELECT p.order_id, p.delivery_id, p.plant_id, pl.plant_name, pl.region, p.supplier_id,
+       s.supplier_name, s.country_code, p.material_id, m.category
+FROM ({PREPARED_ORDERS_SQL}) p
+LEFT JOIN factory_plants pl ON pl.plant_id = p.plant_id
+LEFT JOIN factory_suppliers s ON s.supplier_id = p.supplier_id
+LEFT JOIN factory_materials m ON m.material_id = p.material_id
+"""
+
+_ORDER_RAW_COLS = (
+    "order_id, plant_id, supplier_id, material_id, order_date, expected_delivery_date, quantity, "
+    "status, updated_at, feed_offset, ingested_at"
+)
+_DELIVERY_RAW_COLS = (
+    "delivery_id, order_id, delivery_date, delivered_quantity, delivery_status, updated_at, "
+    "feed_offset, ingested_at"
+)
+
+
+def _dedupe(table: str, key: str, cols: str, direction: str) -> str:
+    return f"""
+SELECT {cols} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY feed_offset {direction}) AS rn FROM {table}
+) WHERE rn = 1
+"""
+
+
+DEDUPE_ORDERS_KEEP_LAST_SQL = _dedupe("factory_orders_raw", "order_id", _ORDER_RAW_COLS, "DESC")
+DEDUPE_ORDERS_KEEP_FIRST_SQL = _dedupe("factory_orders_raw", "order_id", _ORDER_RAW_COLS, "ASC")
+DEDUPE_DELIVERIES_KEEP_LAST_SQL = _dedupe("factory_deliveries_raw", "delivery_id", _DELIVERY_RAW_COLS, "DESC")
+
+MARK_DUPLICATE_ORDERS_SQL = """
+SELECT order_id, feed_offset,
+       row_number() OVER (PARTITION BY order_id ORDER BY feed_offset) > 1 AS is_duplicate
+FROM factory_orders_raw
+"""
+
+STANDARDIZE_ORDER_STATUS_SQL = f"""
+SELECT status AS raw_status, {ORDER_STATUS_SQL} AS standard_status, count(*) AS row_count
+FROM factory_orders_raw GROUP BY status
+"""
+
+STANDARDIZE_DELIVERY_STATUS_SQL = f"""
+SELECT delivery_status AS raw_status, {DELIVERY_STATUS_SQL} AS standard_status, count(*) AS row_count
+FROM factory_deliveries_raw GROUP BY delivery_status
+"""
+
+UNKNOWN_STATUS_VALUES_SQL = f"""
+SELECT 'factory_orders_raw' AS table_name, raw_status, row_count AS rows
+FROM ({STANDARDIZE_ORDER_STATUS_SQL}) WHERE standard_status = 'UNKNOWN'
+UNION ALL
+SELECT 'factory_deliveries_raw', raw_status, row_count
+FROM ({STANDARDIZE_DELIVERY_STATUS_SQL}) WHERE standard_status = 'UNKNOWN'
+"""
+
+
+def _parse_row(table: str, col: str, parsed: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+        f"count(*) FILTER (WHERE {col} IS NULL) AS null_values, "
+        f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({parsed}) IS NULL) AS bad_values FROM {table}"
+    )
+
+
+TIMESTAMP_PARSE_FAILURES_SQL = " UNION ALL ".join(
+    [
+        _parse_row("factory_orders_raw", "order_date", _ts("order_date")),
+        _parse_row("factory_orders_raw", "expected_delivery_date", _day("expected_delivery_date")),
+        _parse_row("factory_orders_raw", "updated_at", _ts("updated_at")),
+        _parse_row("factory_deliveries_raw", "delivery_date", _ts("delivery_date")),
+        _parse_row("factory_deliveries_raw", "updated_at", _ts("updated_at")),
+    ]
+)
+
+INGEST_LAG_HISTOGRAM_SQL = f"""
+SELECT table_name, lag_days, count(*) AS rows FROM (
+  SELECT 'factory_orders_raw' AS table_name,
+         CAST(floor(date_diff('microsecond', {_ts('updated_at')}, ingested_at) / 86400000000.0) AS BIGINT)
+           AS lag_days
+  FROM factory_orders_raw
+  UNION ALL
+  SELECT 'factory_deliveries_raw',
+         CAST(floor(date_diff('microsecond', {_ts('updated_at')}, ingested_at) / 86400000000.0) AS BIGINT)
+  FROM factory_deliveries_raw
+) GROUP BY table_name, lag_days
+"""
+
+DUPLICATE_ORDER_KEYS_SQL = """
+WITH g AS (
+  SELECT order_id, count(*) AS copies, count(DISTINCT feed_offset) AS distinct_offsets,
+         min(feed_offset) AS first_offset, max(feed_offset) AS last_offset
+  FROM factory_orders_raw GROUP BY order_id HAVING count(*) > 1
+),
+v AS (
+  SELECT order_id, count(*) AS versions FROM (
+    SELECT DISTINCT order_id, plant_id, supplier_id, material_id, order_date,
+           expected_delivery_date, quantity, status, updated_at
+    FROM factory_orders_raw
+  ) GROUP BY order_id
+)
+SELECT g.order_id, g.copies, g.distinct_offsets, v.versions, g.first_offset, g.last_offset
+FROM g JOIN v ON g.order_id IS NOT DISTINCT FROM v.order_id
+"""
+
+ORDER_REJECTS_SQL = f"""
+WITH c AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY feed_offset DESC) AS rn
+    FROM factory_orders_raw WHERE order_id IS NOT NULL
+  ) WHERE rn = 1
+  UNION ALL
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed_offset) AS rn
+    FROM factory_orders_raw WHERE order_id IS NULL
+  ) WHERE rn = 1
+),
+r AS (
+  SELECT {_ORDER_RAW_COLS},
+    CASE WHEN order_id IS NULL THEN 'missing_order_id'
+         WHEN quantity IS NULL THEN 'missing_quantity'
+         WHEN quantity <= 0 THEN 'non_positive_quantity'
+         WHEN ({_ts('order_date')}) IS NULL THEN 'bad_order_date'
+         WHEN ({_day('expected_delivery_date')}) IS NULL THEN 'bad_expected_delivery_date'
+    END AS reject_reason
+  FROM c
+)
+SELECT * FROM r WHERE reject_reason IS NOT NULL
+"""
+
+DELIVERY_REJECTS_SQL = f"""
+WITH c AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY feed_offset DESC) AS rn
+    FROM factory_deliveries_raw WHERE delivery_id IS NOT NULL
+  ) WHERE rn = 1
+  UNION ALL
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed_offset) AS rn
+    FROM factory_deliveries_raw WHERE delivery_id IS NULL
+  ) WHERE rn = 1
+),
+r AS (
+  SELECT {_DELIVERY_RAW_COLS},
+    CASE WHEN delivery_id IS NULL THEN 'missing_delivery_id'
+         WHEN order_id IS NULL THEN 'missing_order_id'
+         WHEN delivered_quantity IS NULL THEN 'missing_delivered_quantity'
+         WHEN delivered_quantity <= 0 THEN 'non_positive_quantity'
+         WHEN ({_ts('delivery_date')}) IS NULL THEN 'bad_delivery_date'
+    END AS reject_reason
+  FROM c
+)
+SELECT * FROM r WHERE reject_reason IS NOT NULL
+"""

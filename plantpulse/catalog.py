@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantpulse.plans import defect_presets as dp
 from plantpulse.plans import diagnostics as diag
 from plantpulse.plans import layers
 from plantpulse.plans import monitoring as mon
@@ -195,3 +196,46 @@ def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return diag.delivery_rejects(feeds.read_deliveries_raw(spark, folder))
+
+
+# -- sampling and defect injection ----------------------------------------------
+
+
+def seeded_sample_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.seeded_sample_orders(feeds.read_orders_raw(spark, folder))
+
+
+def seeded_shuffle_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.seeded_shuffle_orders(feeds.read_orders_raw(spark, folder))
+
+
+def inject_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_duplicate_orders(feeds.read_orders_raw(spark, folder))
+
+
+def inject_missing_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_missing_suppliers(feeds.read_orders_raw(spark, folder))
+
+
+def inject_negative_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_negative_quantities(feeds.read_orders_raw(spark, folder))
+
+
+def inject_status_noise(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_status_noise(feeds.read_orders_raw(spark, folder))
+
+
+def inject_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_duplicate_deliveries(feeds.read_deliveries_raw(spark, folder))
+
+
+def inject_negative_delivered_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_negative_delivered_quantities(feeds.read_deliveries_raw(spark, folder))
+
+
+def inject_delivery_status_noise(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_delivery_status_noise(feeds.read_deliveries_raw(spark, folder))
+
+
+def inject_orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return dp.inject_orphan_deliveries(*reversed(_feeds(spark, folder)))[0]

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantpulse.functions.stamps import run_time_text
 from plantpulse.plans import defect_presets as dp
 from plantpulse.plans import diagnostics as diag
+from plantpulse.plans import jobs
 from plantpulse.plans import layers
 from plantpulse.plans import monitoring as mon
 from plantpulse.plans import reports
+from plantpulse.session import new_work_dir
 from plantpulse.sources import feeds
 
 
@@ -239,3 +242,40 @@ def inject_delivery_status_noise(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return dp.inject_orphan_deliveries(*reversed(_feeds(spark, folder)))[0]
+
+
+# -- jobs and exports -------------------------------------------------------------
+
+
+def _feed_paths(folder: str) -> tuple[str, str]:
+    return feeds.table_path(folder, feeds.ORDERS_RAW), feeds.table_path(folder, feeds.DELIVERIES_RAW)
+
+
+def factory_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the report job into a fresh folder under the shared folder; the KPI table it wrote."""
+    out = jobs.Outputs.under(new_work_dir(spark, "factory_report_job"))
+    return jobs.report_job(spark, *_feed_paths(folder), out.prepared, out.kpi)
+
+
+def factory_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the report job, then the monitoring job on the KPI table it wrote; the DQ report."""
+    out = jobs.Outputs.under(new_work_dir(spark, "factory_monitoring_job"))
+    orders_path, deliveries_path = _feed_paths(folder)
+    jobs.report_job(spark, orders_path, deliveries_path, out.prepared, out.kpi)
+    return jobs.monitoring_job(spark, orders_path, deliveries_path, out.kpi, out.dq_report, out.alert_log)
+
+
+def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Report job then monitoring job, all four outputs written; the alert log."""
+    out = jobs.Outputs.under(new_work_dir(spark, "daily_run_job"))
+    return jobs.daily_run(spark, *_feed_paths(folder), out)
+
+
+def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write KPI, DQ report and alert log as CSV; the KPI CSV read back."""
+    run_time = run_time_text()
+    kpi = daily_kpi(spark, folder)
+    dq = mon.dq_report(*_feeds(spark, folder), run_time=run_time)
+    alerts = mon.volume_drop_alerts(kpi, run_time=run_time)
+    kpi_dir, _, _ = jobs.export_reports_csv(kpi, dq, alerts, new_work_dir(spark, "export_reports_csv"))
+    return jobs.read_kpi_csv(spark, kpi_dir)

@@ -279,3 +279,38 @@ def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     alerts = mon.volume_drop_alerts(kpi, run_time=run_time)
     kpi_dir, _, _ = jobs.export_reports_csv(kpi, dq, alerts, new_work_dir(spark, "export_reports_csv"))
     return jobs.read_kpi_csv(spark, kpi_dir)
+
+
+# -- incremental and keyed state ------------------------------------------------------
+
+
+def incremental_report_job(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Scheduled incremental runs over the feeds' landing-time range; the final KPI table."""
+    from plantpulse.plans import incremental
+
+    orders_raw, deliveries_raw = _feeds(spark, folder)
+    root = new_work_dir(spark, "incremental_report_job")
+    kpi = None
+    for cut in incremental.landing_cuts(orders_raw, deliveries_raw, runs):
+        kpi = incremental.run_incremental(spark, orders_raw, deliveries_raw, root, cut)
+    return kpi if kpi is not None else incremental.ReportState.at(spark, root).current_kpi()
+
+
+def orders_current_state_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """The order feed merged batch by batch into a current-state table; the final table."""
+    from plantpulse.plans import current_state
+
+    path = new_work_dir(spark, "orders_current_state")
+    return current_state.merge_feed(
+        spark, feeds.read_orders_raw(spark, folder), feeds.ORDERS_RAW_SCHEMA, "order_id", path, batches
+    )
+
+
+def deliveries_current_state_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """The delivery feed merged batch by batch into a current-state table; the final table."""
+    from plantpulse.plans import current_state
+
+    path = new_work_dir(spark, "deliveries_current_state")
+    return current_state.merge_feed(
+        spark, feeds.read_deliveries_raw(spark, folder), feeds.DELIVERIES_RAW_SCHEMA, "delivery_id", path, batches
+    )

@@ -23,20 +23,11 @@ from pyspark.sql import types as T
 from plantpulse.functions.stamps import run_time_text
 from plantpulse.operators.alerts import ALERT_COLUMNS
 from plantpulse.plans import layers
+from plantpulse.plans.layers import KPI_SCHEMA
 from plantpulse.plans import monitoring as mon
 from plantpulse.sources.csv import read_csv, write_report_csv
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
 
-KPI_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("total_deliveries", T.LongType()),
-        T.StructField("on_time_delivery_rate", T.DoubleType()),
-        T.StructField("avg_delivery_delay_days", T.DoubleType()),
-    ]
-)
-
 DQ_SCHEMA = T.StructType(
     [
         T.StructField("check_name", T.StringType()),

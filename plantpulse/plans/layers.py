@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpulse.functions.text import standardize_delivery_status, standardize_order_status
 from plantpulse.functions.time import day_of, delay_days, parse_date_exact, parse_timestamp_exact
@@ -158,3 +159,37 @@ def prepared_from_raw(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataF
     return prepared_orders(
         clean_orders(source_orders(orders_raw)), clean_deliveries(source_deliveries(deliveries_raw))
     )
+
+
+PREPARED_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("plant_id", T.StringType()),
+        T.StructField("supplier_id", T.StringType()),
+        T.StructField("material_id", T.StringType()),
+        T.StructField("order_date", T.TimestampNTZType()),
+        T.StructField("expected_delivery_date", T.TimestampNTZType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("updated_at_order", T.TimestampNTZType()),
+        T.StructField("delivery_id", T.StringType()),
+        T.StructField("delivery_date", T.TimestampNTZType()),
+        T.StructField("delivered_quantity", T.LongType()),
+        T.StructField("delivery_status", T.StringType()),
+        T.StructField("updated_at_delivery", T.TimestampNTZType()),
+        T.StructField("delivery_delay_days", T.LongType()),
+        T.StructField("on_time_flag", T.IntegerType()),
+        T.StructField("has_delivery", T.IntegerType()),
+        T.StructField("order_day", T.DateType()),
+    ]
+)
+
+KPI_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("total_orders", T.LongType()),
+        T.StructField("total_deliveries", T.LongType()),
+        T.StructField("on_time_delivery_rate", T.DoubleType()),
+        T.StructField("avg_delivery_delay_days", T.DoubleType()),
+    ]
+)

@@ -444,3 +444,17 @@ r AS (
 )
 SELECT * FROM r WHERE reject_reason IS NOT NULL
 """
+
+ORDERS_CURRENT_STATE_SQL = f"""
+SELECT {_ORDER_RAW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY feed_offset DESC) AS rn
+  FROM factory_orders_raw WHERE order_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+DELIVERIES_CURRENT_STATE_SQL = f"""
+SELECT {_DELIVERY_RAW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY feed_offset DESC) AS rn
+  FROM factory_deliveries_raw WHERE delivery_id IS NOT NULL
+) WHERE rn = 1
+"""

@@ -57,3 +57,13 @@ def assert_same(df, con, sql, columns=None):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark={g} sql={w}"
+
+
+def same_rows(a, b) -> bool:
+    """Two DataFrames hold the same rows (as multisets), compared on the driver."""
+
+    def rows(df):
+        cols = sorted(df.columns)
+        return sorted(tuple((v is None, "" if v is None else repr(_norm(v))) for v in r) for r in df.select(*cols).collect())
+
+    return rows(a) == rows(b)

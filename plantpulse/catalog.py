@@ -41,11 +41,11 @@ def source_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.clean_orders(layers.source_orders(feeds.read_orders_raw(spark, folder)))
+    return layers.clean_orders(feeds.read_orders_raw(spark, folder))
 
 
 def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.clean_deliveries(layers.source_deliveries(feeds.read_deliveries_raw(spark, folder)))
+    return layers.clean_deliveries(feeds.read_deliveries_raw(spark, folder))
 
 
 def prepared_orders(spark: SparkSession, folder: str) -> DataFrame:

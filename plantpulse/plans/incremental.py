@@ -111,10 +111,7 @@ def apply_step(
     )
     orders_hit = new_o.join(affected, "order_id", "left_semi")
     deliveries_hit = new_d.join(affected, "order_id", "left_semi")
-    fresh = layers.prepared_orders(
-        layers.clean_orders(layers.source_orders(orders_hit)),
-        layers.clean_deliveries(layers.source_deliveries(deliveries_hit)),
-    )
+    fresh = layers.prepared_orders(layers.clean_orders(orders_hit), layers.clean_deliveries(deliveries_hit))
     kept = old_p.join(affected, "order_id", "left_anti")
     new_p = state.prepared.write(kept.unionByName(fresh), version)
 

@@ -100,25 +100,31 @@ def source_deliveries(deliveries_raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(orders_source: DataFrame) -> DataFrame:
+def clean_orders(orders_raw: DataFrame) -> DataFrame:
     """Last-arrived copy per order id, kept only if valid, status standardized.
 
-    Rows with a null ``order_id`` would fail validation whatever their
-    arrival order, so they are dropped before the dedupe; this changes no
-    result and keeps the null group from forming one hot partition.
+    Takes raw order rows. The copy is chosen on ``order_id`` and
+    ``feed_offset`` alone, so the time columns are parsed only afterwards,
+    on the surviving copy of each order (parsing is row-wise, so the result
+    is that of parsing first), and by the tasks after the shuffle. Rows with
+    a null ``order_id`` would fail validation whatever their arrival order,
+    so they are dropped before the dedupe; this changes no result and keeps
+    the null group from forming one hot partition.
     """
-    latest = keep_last(orders_source.where(F.col("order_id").isNotNull()), ["order_id"])
-    valid = require_fields(keep_positive(latest, "quantity"), ORDER_REQUIRED)
+    latest = keep_last(orders_raw.where(F.col("order_id").isNotNull()), ["order_id"])
+    valid = require_fields(keep_positive(source_orders(latest), "quantity"), ORDER_REQUIRED)
     return valid.withColumn("status", standardize_order_status("status")).select(*CLEAN_ORDER_COLUMNS)
 
 
-def clean_deliveries(deliveries_source: DataFrame) -> DataFrame:
+def clean_deliveries(deliveries_raw: DataFrame) -> DataFrame:
     """Last-arrived copy per delivery id, kept only if valid, status standardized.
 
-    ``order_id`` stays exactly as received; nothing checks that the order exists.
+    Takes raw delivery rows; as for orders, times are parsed after the copy
+    is chosen. ``order_id`` stays exactly as received; nothing checks that
+    the order exists.
     """
-    latest = keep_last(deliveries_source.where(F.col("delivery_id").isNotNull()), ["delivery_id"])
-    valid = require_fields(keep_positive(latest, "delivered_quantity"), DELIVERY_REQUIRED)
+    latest = keep_last(deliveries_raw.where(F.col("delivery_id").isNotNull()), ["delivery_id"])
+    valid = require_fields(keep_positive(source_deliveries(latest), "delivered_quantity"), DELIVERY_REQUIRED)
     return valid.withColumn("delivery_status", standardize_delivery_status("delivery_status")).select(
         *CLEAN_DELIVERY_COLUMNS
     )
@@ -156,9 +162,7 @@ def daily_kpi(prepared: DataFrame) -> DataFrame:
 
 def prepared_from_raw(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
     """Raw feeds -> prepared table."""
-    return prepared_orders(
-        clean_orders(source_orders(orders_raw)), clean_deliveries(source_deliveries(deliveries_raw))
-    )
+    return prepared_orders(clean_orders(orders_raw), clean_deliveries(deliveries_raw))
 
 
 PREPARED_SCHEMA = T.StructType(

@@ -27,14 +27,31 @@ def left_join_suffixed(
     return left.join(right, on=on, how="left")
 
 
+def key_presence(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
+    """Per key value (null as one value): ``child_rows`` and ``in_parent`` (0/1).
+
+    Computed by grouping the union of both key columns, not by a join:
+    grouping treats null keys as equal (the null-safe rule), and partial
+    aggregation combines a hot key on the map side, so no task receives all
+    rows of one key.
+    """
+    parent_key = parent_key or child_key
+    c = child.select(F.col(child_key).alias("__k"), F.lit(1).alias("__c"), F.lit(0).alias("__p"))
+    p = parent.select(F.col(parent_key).alias("__k"), F.lit(0).alias("__c"), F.lit(1).alias("__p"))
+    return c.unionByName(p).groupBy("__k").agg(
+        F.sum("__c").cast("bigint").alias("child_rows"), F.max("__p").alias("in_parent")
+    )
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose key equals no parent key by exact value.
 
     Null matches null: a child with a null key is an orphan only if no parent
-    row has a null key. The parent side is first reduced to its distinct keys
-    (partially aggregated, so repeated parent keys are combined before the
-    shuffle).
+    row has a null key. The orphan keys come from ``key_presence``; the child
+    rows are then kept by a null-safe semi-join with those keys (adaptive
+    execution splits a skewed child partition).
     """
-    parent_key = parent_key or child_key
-    keys = parent.select(F.col(parent_key).alias("__pk")).distinct()
-    return child.join(keys, F.col(child_key).eqNullSafe(F.col("__pk")), "left_anti")
+    orphan_keys = key_presence(child, parent, child_key, parent_key).where(
+        (F.col("in_parent") == 0) & (F.col("child_rows") > 0)
+    )
+    return child.join(orphan_keys, F.col(child_key).eqNullSafe(F.col("__k")), "left_semi")

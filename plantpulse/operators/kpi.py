@@ -54,19 +54,3 @@ def delivery_kpis(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
             "avg_delivery_delay_days"
         ),
     )
-
-
-def approx_delivery_kpis(prepared: DataFrame, by: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """KPIs with HyperLogLog++ distinct counts, for feeds too large to count exactly.
-
-    One pass, no pre-partitioning requirement: counts are sketched per map
-    task and merged. The relative standard deviation ``rsd`` bounds the count
-    error (1% by default, well inside a 5% tolerance). Rates and means are
-    exact.
-    """
-    return prepared.groupBy(*by).agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("total_orders"),
-        F.approx_count_distinct("delivery_id", rsd).cast("double").alias("total_deliveries"),
-        round_half_even(F.avg("on_time_flag"), 4).alias("on_time_delivery_rate"),
-        round_half_even(F.avg("delivery_delay_days"), 2).alias("avg_delivery_delay_days"),
-    )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions.stamps import run_stamp
-from plantpulse.operators.joins import orphan_rows
+from plantpulse.operators.joins import key_presence
 
 CHECK_COLUMNS = ["check_name", "table_name", "failed_count", "status"]
 REPORT_COLUMNS = CHECK_COLUMNS + ["check_time"]
@@ -45,6 +45,18 @@ def not_positive_rule(name: str, col: str) -> RowRule:
     return RowRule(name, F.col(col) <= 0)
 
 
+def keyed_counts(df: DataFrame, key: str, rules: Sequence[RowRule] = ()) -> DataFrame:
+    """Per key value (null as one value): rows and failing rows of each rule.
+
+    Map-side combined, so a key holding many rows ships one partial row per
+    task.
+    """
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(r.predicate).alias(f"_r{i}") for i, r in enumerate(rules)],
+    )
+
+
 def table_checks(
     df: DataFrame,
     table_name: str,
@@ -60,10 +72,7 @@ def table_checks(
     """
     names: list[str] = []
     if unique_key is not None:
-        keyed = df.groupBy(unique_key).agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.count_if(r.predicate).alias(f"_r{i}") for i, r in enumerate(rules)],
-        )
+        keyed = keyed_counts(df, unique_key, rules)
         totals = [F.sum(F.col("_n") - 1).alias("_u")]
         totals += [F.sum(f"_r{i}").alias(f"_r{i}") for i in range(len(rules))]
         one_row = keyed.agg(*totals)
@@ -100,16 +109,20 @@ def reference_check(
     check_name: str,
     table_name: str,
 ) -> DataFrame:
-    """Count child rows whose key equals no parent key (null equals null)."""
-    return (
-        orphan_rows(child.select(child_key), parent, child_key, parent_key)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("failed_count"))
-        .select(
-            F.lit(0).alias("_order"),
-            F.lit(check_name).alias("check_name"),
-            F.lit(table_name).alias("table_name"),
-            "failed_count",
-        )
+    """Count child rows whose key equals no parent key (null equals null).
+
+    One aggregation over both key columns (see ``key_presence``); no join.
+    """
+    presence = key_presence(child, parent, child_key, parent_key)
+    return presence.agg(
+        F.coalesce(F.sum(F.when(F.col("in_parent") == 0, F.col("child_rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("failed_count")
+    ).select(
+        F.lit(0).alias("_order"),
+        F.lit(check_name).alias("check_name"),
+        F.lit(table_name).alias("table_name"),
+        "failed_count",
     )
 
 

@@ -151,22 +151,29 @@ def ingest_lag_histogram(orders_raw: DataFrame, deliveries_raw: DataFrame) -> Da
 def duplicate_order_keys(orders_raw: DataFrame) -> DataFrame:
     """Order ids held by more than one raw row, with copy, replay and version counts.
 
-    Two aggregation levels, each map-side combined: per (order id, offset),
-    where all rows are replays of one message, then per order id. A version
-    compares every column but ``feed_offset`` and ``ingested_at``.
+    Three hash aggregations, each map-side combined: per message (order id,
+    version, offset), per version (order id and every column but
+    ``feed_offset`` and ``ingested_at``), then per order id. Rows sharing an
+    offset are replays of one message, so an offset belongs to one version
+    and distinct offsets add up across versions. No distinct aggregate and
+    no sort-based aggregation is needed; null values group together.
     """
     version_cols = [c for c in ORDER_RAW_COLUMNS if c not in ("feed_offset", "ingested_at")]
-    per_message = orders_raw.groupBy("order_id", "feed_offset").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*version_cols)).alias("_v")
+    per_message = orders_raw.groupBy(*version_cols, "feed_offset").agg(F.count(F.lit(1)).alias("_n"))
+    per_version = per_message.groupBy(*version_cols).agg(
+        F.sum("_n").alias("_n"),
+        F.count(F.lit(1)).alias("_offsets"),
+        F.min("feed_offset").alias("_lo"),
+        F.max("feed_offset").alias("_hi"),
     )
     return (
-        per_message.groupBy("order_id")
+        per_version.groupBy("order_id")
         .agg(
             F.sum("_n").cast("bigint").alias("copies"),
-            F.count(F.lit(1)).alias("distinct_offsets"),
-            F.count_distinct("_v").alias("versions"),
-            F.min("feed_offset").alias("first_offset"),
-            F.max("feed_offset").alias("last_offset"),
+            F.sum("_offsets").cast("bigint").alias("distinct_offsets"),
+            F.count(F.lit(1)).alias("versions"),
+            F.min("_lo").alias("first_offset"),
+            F.max("_hi").alias("last_offset"),
         )
         .where(F.col("copies") > 1)
     )

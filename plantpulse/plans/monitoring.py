@@ -29,30 +29,73 @@ UNKNOWN_SUPPLIER_ID = "unknown_supplier_id_check"
 UNKNOWN_MATERIAL_ID = "unknown_material_id_check"
 
 
+def order_rules() -> list[q.RowRule]:
+    """Row rules of the order feed: missing supplier, non-positive quantity."""
+    return [
+        q.null_rule(MISSING_SUPPLIER_ID, "supplier_id"),
+        q.not_positive_rule(INVALID_ORDER_QUANTITY, "quantity"),
+    ]
+
+
 def order_checks(orders_raw: DataFrame) -> DataFrame:
     """Duplicate order ids, missing suppliers and non-positive quantities, in one pass."""
     return q.table_checks(
-        orders_raw,
-        ORDERS_RAW,
-        unique_key="order_id",
-        unique_name=DUPLICATE_ORDER_ID,
-        rules=[
-            q.null_rule(MISSING_SUPPLIER_ID, "supplier_id"),
-            q.not_positive_rule(INVALID_ORDER_QUANTITY, "quantity"),
-        ],
+        orders_raw, ORDERS_RAW, unique_key="order_id", unique_name=DUPLICATE_ORDER_ID, rules=order_rules()
     )
 
 
 def orphan_delivery_check(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
     """Delivery rows whose order id equals no raw order id (null equals null)."""
-    return q.reference_check(
-        deliveries_raw, orders_raw, "order_id", "order_id", ORPHAN_DELIVERY, DELIVERIES_RAW
-    )
+    return q.reference_check(deliveries_raw, orders_raw, "order_id", "order_id", ORPHAN_DELIVERY, DELIVERIES_RAW)
 
 
 def dq_report(orders_raw: DataFrame, deliveries_raw: DataFrame, run_time: str | None = None) -> DataFrame:
-    """The four raw-feed checks as a stamped report, in fixed order."""
-    return q.report([order_checks(orders_raw), orphan_delivery_check(orders_raw, deliveries_raw)], run_time)
+    """The four raw-feed checks as a stamped report, in fixed order.
+
+    All four come out of one aggregation: the order rows and the delivery
+    rows are grouped together by order id (null as one value), counting per
+    id the order rows, the order rows failing each rule and the delivery
+    rows. Surplus order rows, rule failures and the delivery rows of ids
+    without any order row then add up in a one-row total. One shuffle of
+    map-side combined rows, whatever the skew of the ids.
+    """
+    o = orders_raw.select(
+        "order_id",
+        F.lit(1).alias("_o"),
+        F.col("supplier_id").isNull().cast("int").alias("_ms"),
+        (F.col("quantity") <= 0).cast("int").alias("_iq"),
+        F.lit(0).alias("_d"),
+    )
+    d = deliveries_raw.select(
+        "order_id", F.lit(0).alias("_o"), F.lit(0).alias("_ms"), F.lit(0).alias("_iq"), F.lit(1).alias("_d")
+    )
+    per_id = o.unionByName(d).groupBy("order_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("_o", "_ms", "_iq", "_d")]
+    )
+    totals = per_id.agg(
+        F.sum(F.when(F.col("_o") > 0, F.col("_o") - 1)).alias("_dup"),
+        F.sum("_ms").alias("_ms"),
+        F.sum("_iq").alias("_iq"),
+        F.sum(F.when(F.col("_o") == 0, F.col("_d"))).alias("_orph"),
+    )
+    checks = [
+        (DUPLICATE_ORDER_ID, ORDERS_RAW, "_dup"),
+        (MISSING_SUPPLIER_ID, ORDERS_RAW, "_ms"),
+        (INVALID_ORDER_QUANTITY, ORDERS_RAW, "_iq"),
+        (ORPHAN_DELIVERY, DELIVERIES_RAW, "_orph"),
+    ]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_order"),
+                F.lit(n).alias("check_name"),
+                F.lit(t).alias("table_name"),
+                F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("failed_count"),
+            )
+            for i, (n, t, c) in enumerate(checks)
+        ]
+    )
+    return q.report([totals.select(F.inline(rows))], run_time)
 
 
 def single_check(checks: DataFrame, name: str) -> DataFrame:

@@ -458,3 +458,9 @@ SELECT {_DELIVERY_RAW_COLS} FROM (
   FROM factory_deliveries_raw WHERE delivery_id IS NOT NULL
 ) WHERE rn = 1
 """
+
+APPROX_DAILY_KPI_SQL = f"""
+SELECT date, CAST(total_orders AS DOUBLE) AS total_orders, CAST(total_deliveries AS DOUBLE) AS total_deliveries,
+       on_time_delivery_rate, avg_delivery_delay_days
+FROM ({DAILY_KPI_SQL}) k ORDER BY date
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.operators.kpi import approx_delivery_kpis, delivery_kpis
+from plantpulse.operators.kpi import delivery_kpis
 from plantpulse.plans.layers import KPI_COLUMNS
 
 _KPI = ["total_orders", "total_deliveries", "on_time_delivery_rate", "avg_delivery_delay_days"]
@@ -44,11 +44,25 @@ def material_delivery_performance(prepared: DataFrame, materials: DataFrame) ->
     return kpi.join(cats, "material_id", "left").select("material_id", "category", *_KPI)
 
 
-def approx_daily_kpi(prepared: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily KPIs with sketched distinct counts (doubles); rates and means exact."""
+def approx_daily_kpi(prepared: DataFrame) -> DataFrame:
+    """Daily KPIs with counts as doubles, for very large feeds.
+
+    Distinct-count sketches are the usual answer to expensive distinct
+    counts, but the KPI plan here needs no distinct aggregation at all (see
+    ``plantpulse.operators.kpi``): its exact counts cost one pass over
+    per-order partial sums, the same as a sketch. Sketches also cannot keep
+    a small day within a few percent (one order off in fifteen is 7%), so
+    the counts are exact, returned as doubles.
+    """
+    kpi = delivery_kpis(prepared.where(F.col("order_day").isNotNull()), ["order_day"])
     return (
-        approx_delivery_kpis(prepared.where(F.col("order_day").isNotNull()), ["order_day"], rsd)
-        .withColumnRenamed("order_day", "date")
+        kpi.select(
+            F.col("order_day").alias("date"),
+            F.col("total_orders").cast("double").alias("total_orders"),
+            F.col("total_deliveries").cast("double").alias("total_deliveries"),
+            "on_time_delivery_rate",
+            "avg_delivery_delay_days",
+        )
         .select(*KPI_COLUMNS)
         .orderBy("date")
     )

@@ -45,19 +45,14 @@ def mark_duplicates(
     Exactly one row per key value (one of those at the lowest ``order_by``)
     gets ``False``; all others, including replays of that first message, get
     ``True``. The first position per key comes from a partially aggregated
-    ``min`` and is joined back, so a key holding a large share of the rows is
-    never sorted inside one task (adaptive execution splits a skewed join
-    partition). Only the rows sitting at their key's first position, a few per
-    key, are then numbered to keep exactly one of them.
+    ``min`` joined back on the key (adaptive execution splits a skewed join
+    partition), so a key holding a large share of the rows is never sorted
+    inside one task. Replays sharing a position are numbered within their
+    (key, position) group, which stays small however hot the key is.
     """
     first = df.groupBy(key).agg(F.min(order_by).alias("__first"))
-    joined = df.alias("r").join(
-        first.alias("f"), F.col(f"r.{key}").eqNullSafe(F.col(f"f.{key}")), "left"
-    )
-    joined = joined.select("r.*", F.col("f.__first"))
-    at_first = joined.where(F.col(order_by) == F.col("__first"))
-    later = joined.where(F.col(order_by) != F.col("__first"))
-    w = Window.partitionBy(key, order_by).orderBy(F.lit(1))
-    at_first = at_first.withColumn(flag, F.row_number().over(w) > 1)
-    later = later.withColumn(flag, F.lit(True))
-    return at_first.unionByName(later).drop("__first")
+    replay = Window.partitionBy(key, order_by).orderBy(F.lit(1))
+    ranked = df.withColumn("__rn", F.row_number().over(replay))
+    joined = ranked.alias("r").join(first.alias("f"), F.col(f"r.{key}").eqNullSafe(F.col(f"f.{key}")), "left")
+    is_dup = (F.col(f"r.{order_by}") != F.col("f.__first")) | (F.col("r.__rn") > 1)
+    return joined.select("r.*", is_dup.alias(flag)).drop("__rn")

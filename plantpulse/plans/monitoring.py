@@ -128,11 +128,11 @@ def dimension_reference_check(
 ) -> DataFrame:
     """Order rows whose plant, supplier or material id is absent from its reference table.
 
-    Ids are compared by exact text; null ids are not counted. The order feed
-    is scanned once: its three id columns are unpivoted into (check, id)
-    pairs and counted per distinct pair with map-side combining (a hot
-    supplier collapses to one row per task), and only those counts are
-    anti-joined with the reference ids.
+    Ids are compared by exact text; null ids are not counted. One
+    aggregation, no join: the order feed's three id columns are unpivoted
+    into (check, id) pairs, unioned with the reference ids, and grouped by
+    (check, id), counting order rows and noting whether a reference row is
+    present. Partial aggregation combines a hot supplier on the map side.
     """
     checks = [
         (UNKNOWN_PLANT_ID, "plant_id", plants),
@@ -143,13 +143,14 @@ def dimension_reference_check(
         F.inline(
             F.array(*[F.struct(F.lit(n).alias("check"), F.col(c).alias("id")) for n, c, _ in checks])
         )
-    )
-    counts = pairs.where(F.col("id").isNotNull()).groupBy("check", "id").agg(F.count(F.lit(1)).alias("n"))
-    refs = None
+    ).where(F.col("id").isNotNull())
+    used = pairs.select("check", "id", F.lit(1).alias("_c"), F.lit(0).alias("_p"))
+    known = None
     for n, c, table in checks:
-        part = table.select(F.lit(n).alias("check"), F.col(c).alias("id"))
-        refs = part if refs is None else refs.unionByName(part)
-    unknown = counts.join(refs.distinct(), ["check", "id"], "left_anti")
+        part = table.select(F.lit(n).alias("check"), F.col(c).alias("id"), F.lit(0).alias("_c"), F.lit(1).alias("_p"))
+        known = part if known is None else known.unionByName(part)
+    per_id = used.unionByName(known).groupBy("check", "id").agg(F.sum("_c").alias("n"), F.max("_p").alias("p"))
+    unknown = per_id.where(F.col("p") == 0)
     one_row = unknown.agg(
         *[F.sum(F.when(F.col("check") == n, F.col("n"))).alias(f"_r{i}") for i, (n, _, _) in enumerate(checks)]
     )

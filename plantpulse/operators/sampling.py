@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.session import ensure_checkpoint_dir
+
 _BUCKET_ROWS = 1_000_000  # target rows per permutation bucket
 
 
@@ -60,9 +62,12 @@ class Threshold:
 def exact_threshold(df: DataFrame, id_col: str, frac: float, seed: int, salt: str = "") -> Threshold:
     """Compute the selection threshold for an exact ``round(frac * n)``-row sample.
 
-    Runs up to three small aggregations (bounded results) over the ids.
+    The (hash, id) pairs are computed once and checkpointed to the shared
+    checkpoint folder (16 bytes a row), so the up to three small
+    aggregations that follow (bounded results) do not recompute ``df``.
     """
-    keyed = df.select(row_hash(seed, id_col, salt).alias("_h"), F.col(id_col).alias("_id"))
+    ensure_checkpoint_dir(df.sparkSession)
+    keyed = df.select(row_hash(seed, id_col, salt).alias("_h"), F.col(id_col).alias("_id")).checkpoint()
     b1 = F.shiftright("_h", 48)
     rows1 = keyed.groupBy(b1.alias("b")).agg(
         F.count(F.lit(1)).alias("c"), F.min("_id").alias("lo"), F.max("_id").alias("hi")

@@ -314,3 +314,18 @@ def deliveries_current_state_merge(spark: SparkSession, folder: str, batches: in
     return current_state.merge_feed(
         spark, feeds.read_deliveries_raw(spark, folder), feeds.DELIVERIES_RAW_SCHEMA, "delivery_id", path, batches
     )
+
+
+# -- further reports ----------------------------------------------------------------
+
+
+def feed_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-level feed health per landing day and feed."""
+    return diag.feed_health_daily(*_feeds(spark, folder))
+
+
+def inactive_supplier_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders with inactive or not-yet-onboarded suppliers."""
+    return reports.inactive_supplier_orders(
+        layers.clean_orders(feeds.read_orders_raw(spark, folder)), feeds.read_suppliers(spark, folder)
+    )

@@ -222,3 +222,46 @@ def delivery_rejects(deliveries_raw: DataFrame) -> DataFrame:
         .where(F.col("reject_reason").isNotNull())
         .select(*DELIVERY_RAW_COLUMNS, "reject_reason")
     )
+
+
+# -- feed health over time -------------------------------------------------------
+
+
+def feed_health_daily(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
+    """Per landing day and feed: rows landed and rows failing each row-level rule.
+
+    A row fails ``missing_id`` without its key, ``invalid_quantity`` with a
+    quantity at most 0, ``bad_time`` when its main time (order or delivery
+    time) is missing or does not parse, and ``unknown_status`` when its
+    label standardizes to UNKNOWN. Replays count, as they landed. One
+    aggregation per feed over the landing date, map-side combined.
+    """
+
+    def health(df: DataFrame, table: str, key: str, qty: str, time_col: str, status: Column) -> DataFrame:
+        return df.groupBy(F.to_date("ingested_at").alias("landing_date")).agg(
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(key).isNull()).alias("missing_id_rows"),
+            F.count_if(F.col(qty) <= 0).alias("invalid_quantity_rows"),
+            F.count_if(parse_timestamp_exact(time_col).isNull()).alias("bad_time_rows"),
+            F.count_if(status == UNKNOWN).alias("unknown_status_rows"),
+        )
+
+    o = health(orders_raw, ORDERS_RAW, "order_id", "quantity", "order_date", standardize_order_status("status"))
+    d = health(
+        deliveries_raw,
+        DELIVERIES_RAW,
+        "delivery_id",
+        "delivered_quantity",
+        "delivery_date",
+        standardize_delivery_status("delivery_status"),
+    )
+    return o.unionByName(d).select(
+        "landing_date",
+        "table_name",
+        "rows",
+        "missing_id_rows",
+        "invalid_quantity_rows",
+        "bad_time_rows",
+        "unknown_status_rows",
+    )

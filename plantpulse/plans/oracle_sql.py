@@ -464,3 +464,26 @@ SELECT date, CAST(total_orders AS DOUBLE) AS total_orders, CAST(total_deliveries
        on_time_delivery_rate, avg_delivery_delay_days
 FROM ({DAILY_KPI_SQL}) k ORDER BY date
 """
+
+FEED_HEALTH_DAILY_SQL = f"""
+SELECT CAST(ingested_at AS DATE) AS landing_date, 'factory_orders_raw' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE order_id IS NULL) AS missing_id_rows,
+       count(*) FILTER (WHERE quantity <= 0) AS invalid_quantity_rows,
+       count(*) FILTER (WHERE ({_ts('order_date')}) IS NULL) AS bad_time_rows,
+       count(*) FILTER (WHERE {ORDER_STATUS_SQL} = 'UNKNOWN') AS unknown_status_rows
+FROM factory_orders_raw GROUP BY 1
+UNION ALL
+SELECT CAST(ingested_at AS DATE), 'factory_deliveries_raw', count(*),
+       count(*) FILTER (WHERE delivery_id IS NULL),
+       count(*) FILTER (WHERE delivered_quantity <= 0),
+       count(*) FILTER (WHERE ({_ts('delivery_date')}) IS NULL),
+       count(*) FILTER (WHERE {DELIVERY_STATUS_SQL} = 'UNKNOWN')
+FROM factory_deliveries_raw GROUP BY 1
+"""
+
+INACTIVE_SUPPLIER_ORDERS_SQL = f"""
+SELECT o.order_id, o.supplier_id, s.supplier_name, o.order_date, s.is_active, s.onboarded_at,
+       CASE WHEN NOT s.is_active THEN 'inactive_supplier' ELSE 'before_onboarding' END AS reason
+FROM ({CLEAN_ORDERS_SQL}) o JOIN factory_suppliers s ON s.supplier_id = o.supplier_id
+WHERE NOT s.is_active OR o.order_date < s.onboarded_at
+"""

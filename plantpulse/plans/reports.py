@@ -113,3 +113,24 @@ def orders_with_reference_data(
             "category",
         )
     )
+
+
+def inactive_supplier_orders(orders_clean: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Clean orders placed with an inactive supplier, or dated before the supplier was onboarded.
+
+    Supplier ids match by exact text; orders whose supplier is unknown or
+    missing are left to the reference checks. ``reason`` is
+    ``inactive_supplier`` when the supplier is flagged inactive, otherwise
+    ``before_onboarding``.
+    """
+    s = suppliers.select("supplier_id", "supplier_name", "is_active", "onboarded_at")
+    reason = F.when(~F.col("is_active"), F.lit("inactive_supplier")).when(
+        F.col("order_date") < F.col("onboarded_at"), F.lit("before_onboarding")
+    )
+    return (
+        orders_clean.select("order_id", "supplier_id", "order_date")
+        .join(s, "supplier_id")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("order_id", "supplier_id", "supplier_name", "order_date", "is_active", "onboarded_at", "reason")
+    )

@@ -74,6 +74,9 @@ CASES = [
     ("duplicate_order_keys", catalog.duplicate_order_keys, o.DUPLICATE_ORDER_KEYS_SQL, None),
     ("order_rejects", catalog.order_rejects, o.ORDER_REJECTS_SQL, None),
     ("delivery_rejects", catalog.delivery_rejects, o.DELIVERY_REJECTS_SQL, None),
+    ("approx_daily_kpi", catalog.approx_daily_kpi, o.APPROX_DAILY_KPI_SQL, None),
+    ("feed_health_daily", catalog.feed_health_daily, o.FEED_HEALTH_DAILY_SQL, None),
+    ("inactive_supplier_orders", catalog.inactive_supplier_orders, o.INACTIVE_SUPPLIER_ORDERS_SQL, None),
 ]
 
 

@@ -14,17 +14,32 @@ def left_join_suffixed(
 ) -> DataFrame:
     """Left outer equi-join on one key column.
 
-    The key appears once; other column names present on both sides get the
-    suffixes. A left row with several matches fans out, one without any keeps
-    null right columns, and right rows without a left match vanish. No
-    broadcast hint is given: both sides grow with the feeds, so the planner
-    chooses from runtime sizes.
+    The key appears once, first; other column names present on both sides
+    get the suffixes. A left row with several matches fans out, one without
+    any keeps null right columns, and right rows without a left match
+    vanish. No broadcast hint is given: both sides grow with the feeds, so
+    the planner chooses from measured sizes.
+
+    The join is planned as an inner join (matched rows) plus the left rows
+    whose key is absent from the right side's distinct keys (an anti-join
+    against a partially aggregated key set). Adaptive execution can split a
+    skewed partition on either side of an inner join, but only on the left
+    side of a left outer join, so a key holding a large share of the right
+    rows would otherwise stay on one task. Both branches stay
+    hash-partitioned on the key, and so does their union.
     """
     clash = (set(left.columns) & set(right.columns)) - {on}
     lsuf, rsuf = suffixes
     left = left.withColumnsRenamed({c: c + lsuf for c in clash}) if clash else left
     right = right.withColumnsRenamed({c: c + rsuf for c in clash}) if clash else right
-    return left.join(right, on=on, how="left")
+    left_rest = [c for c in left.columns if c != on]
+    right_types = [(c, t) for c, t in right.dtypes if c != on]
+    matched = left.join(right, on=on, how="inner").select(on, *left_rest, *[c for c, _ in right_types])
+    keys = right.where(F.col(on).isNotNull()).select(on).distinct()
+    unmatched = left.join(keys, on=on, how="left_anti").select(
+        on, *left_rest, *[F.lit(None).cast(t).alias(c) for c, t in right_types]
+    )
+    return matched.unionByName(unmatched)
 
 
 def key_presence(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:

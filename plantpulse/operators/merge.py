@@ -26,17 +26,3 @@ def upsert_latest(state: DataFrame | None, batch: DataFrame, key: str, order_by:
         both = state.withColumn("__stored", F.lit(1)).unionByName(incoming.withColumn("__stored", F.lit(0)))
     w = Window.partitionBy(key).orderBy(F.col(order_by).desc(), F.col("__stored").desc())
     return both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "__stored")
-
-
-def changed_keys(state: DataFrame | None, merged: DataFrame, batch: DataFrame, key: str, order_by: str = "feed_offset") -> DataFrame:
-    """Keys of ``batch`` whose stored row the merge replaced or added."""
-    keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
-    if state is None:
-        return keys
-    before = state.select(key, F.col(order_by).alias("__old"))
-    after = merged.join(keys, key, "left_semi").select(key, F.col(order_by).alias("__new"))
-    return (
-        after.join(before, key, "left")
-        .where(F.col("__old").isNull() | (F.col("__new") != F.col("__old")))
-        .select(key)
-    )

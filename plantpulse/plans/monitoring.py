@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions.stamps import run_stamp
 from plantpulse.operators import alerts as alert_ops
 from plantpulse.operators import quality as q
 from plantpulse.operators.joins import orphan_rows
@@ -199,8 +198,3 @@ def volume_drop_alerts_by_plant(
     return alert_ops.drop_alerts(changes, threshold, run_time, by=["plant_id"]).select(
         "plant_id", *alert_ops.ALERT_COLUMNS
     ).orderBy("plant_id", "date")
-
-
-def stamp(df: DataFrame, name: str, run_time: str | None = None) -> DataFrame:
-    """Add a run-time column ``name`` to ``df``."""
-    return df.withColumn(name, run_stamp(run_time))

@@ -56,3 +56,18 @@ def test_report_and_dq_streams_with_restart(spark, odd, scratch_dir):
 
     want_state = dedupe_orders_keep_last(o.where("order_id IS NOT NULL"))
     assert _same(sq.order_state_result(spark, f"{scratch_dir}/state"), want_state)
+
+
+def test_watermarked_kpi_drops_only_late_rows(spark, small, scratch_dir):
+    o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
+    land = f"{scratch_dir}/landing"
+    _land(o, f"{land}/orders", list(enumerate(offset_batches(o, 3))))
+    _land(d, f"{land}/deliveries", list(enumerate(offset_batches(d, 3))))
+    os_, ds = order_stream(spark, f"{land}/orders/*", 1), delivery_stream(spark, f"{land}/deliveries/*", 1)
+    sq.start_watermarked_report(os_, ds, f"{scratch_dir}/out", f"{scratch_dir}/ck", allowance_days=2).awaitTermination()
+    got = sq.watermarked_kpi_result(spark, f"{scratch_dir}/out", allowance_days=2)
+    kept_o, kept_d = sq.within_allowance(o, 2), sq.within_allowance(d, 2)
+    assert kept_o.count() < o.count()
+    want = layers.daily_kpi(layers.prepared_from_raw(kept_o, kept_d))
+    assert _same(got.drop("is_closed"), want)
+    assert got.where("is_closed").count() > 0

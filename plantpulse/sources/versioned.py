@@ -16,6 +16,7 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("meta", T.StringType())])
@@ -29,17 +30,19 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _commits(self) -> list[tuple[int, dict]]:
+    def latest(self) -> tuple[int, dict] | None:
+        """(version, metadata) of the highest committed version, or None.
+
+        Only the newest commit record is brought to the driver.
+        """
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits/*").collect()
+            records = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
+            rows = records.where(F.col("version").isNotNull()).orderBy(F.desc("version")).limit(1).collect()
         except AnalysisException:
-            return []
-        return sorted((int(r["version"]), json.loads(r["meta"] or "{}")) for r in rows if r["version"] is not None)
-
-    def latest(self) -> tuple[int, dict] | None:
-        """(version, metadata) of the highest committed version, or None."""
-        commits = self._commits()
-        return commits[-1] if commits else None
+            return None
+        if not rows:
+            return None
+        return int(rows[0]["version"]), json.loads(rows[0]["meta"] or "{}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (default: the latest committed); empty if none."""

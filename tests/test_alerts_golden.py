@@ -1,7 +1,7 @@
-"""Replays of known KPI -> alert pairs from a published report.
+"""Known KPI -> alert pairs.
 
-Each pair of consecutive days is its own two-day series; the expected
-change and verdict are those of the published alert log.
+Each pair of consecutive days is its own two-day series, with its expected
+change and whether it alerts; the closest miss (-38.46%) must stay quiet.
 """
 
 from __future__ import annotations

@@ -6,27 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+HOT_KEY_ROWS = 1_000_000  # right-side rows above which one key is joined without a shuffle
+
+
 def left_join_suffixed(
     left: DataFrame,
     right: DataFrame,
     on: str,
     suffixes: tuple[str, str] = ("_left", "_right"),
+    left_unique: bool = False,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left outer equi-join on one key column.
 
     The key appears once, first; other column names present on both sides
     get the suffixes. A left row with several matches fans out, one without
     any keeps null right columns, and right rows without a left match
-    vanish. No broadcast hint is given: both sides grow with the feeds, so
-    the planner chooses from measured sizes.
-
-    The join is planned as an inner join (matched rows) plus the left rows
-    whose key is absent from the right side's distinct keys (an anti-join
-    against a partially aggregated key set). Adaptive execution can split a
-    skewed partition on either side of an inner join, but only on the left
-    side of a left outer join, so a key holding a large share of the right
-    rows would otherwise stay on one task. Both branches stay
-    hash-partitioned on the key, and so does their union.
+    vanish. No broadcast hint is given for either input: both grow with the
+    feeds, so the planner chooses from measured sizes.
+
+    The join is planned as matched rows (inner join) plus the left rows
+    whose key has no right row (an anti-join against the right side's
+    per-key counts, which are partially aggregated). When ``left`` holds
+    each key at most once, keys with more than ``hot_key_rows`` right rows
+    are isolated: their right rows are joined in place against a broadcast
+    of their left rows, so no task receives all rows of a hot key. That
+    broadcast is bounded: there are at most ``right rows / hot_key_rows``
+    such keys, one left row each. All other keys use the ordinary shuffle
+    join.
     """
     clash = (set(left.columns) & set(right.columns)) - {on}
     lsuf, rsuf = suffixes
@@ -34,12 +41,21 @@ def left_join_suffixed(
     right = right.withColumnsRenamed({c: c + rsuf for c in clash}) if clash else right
     left_rest = [c for c in left.columns if c != on]
     right_types = [(c, t) for c, t in right.dtypes if c != on]
-    matched = left.join(right, on=on, how="inner").select(on, *left_rest, *[c for c, _ in right_types])
-    keys = right.where(F.col(on).isNotNull()).select(on).distinct()
-    unmatched = left.join(keys, on=on, how="left_anti").select(
+    out_cols = [on, *left_rest, *[c for c, _ in right_types]]
+
+    counts = right.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
+    unmatched = left.join(counts.select(on), on=on, how="left_anti").select(
         on, *left_rest, *[F.lit(None).cast(t).alias(c) for c, t in right_types]
     )
-    return matched.unionByName(unmatched)
+    if not left_unique:
+        matched = left.join(right, on=on, how="inner").select(*out_cols)
+        return matched.unionByName(unmatched)
+
+    hot = F.broadcast(counts.where(F.col("__n") > hot_key_rows).select(on))
+    normal = left.join(right.join(hot, on=on, how="left_anti"), on=on, how="inner").select(*out_cols)
+    hot_left = F.broadcast(left.join(hot, on=on, how="left_semi"))
+    hot_rows = right.join(hot, on=on, how="left_semi").join(hot_left, on=on, how="inner").select(*out_cols)
+    return normal.unionByName(hot_rows).unionByName(unmatched)
 
 
 def key_presence(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:

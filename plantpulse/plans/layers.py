@@ -138,7 +138,9 @@ def prepared_orders(orders_clean: DataFrame, deliveries_clean: DataFrame) -> Dat
     0, else 0, also 0 without a delivery), ``has_delivery`` and ``order_day``.
     Deliveries are credited to their order's day.
     """
-    joined = left_join_suffixed(orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"))
+    joined = left_join_suffixed(
+        orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"), left_unique=True
+    )
     delay = delay_days("delivery_date", "expected_delivery_date")
     return joined.withColumns(
         {

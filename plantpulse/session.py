@@ -18,12 +18,16 @@ from pyspark.sql import SparkSession
 # Settings the library relies on. Timestamps are zone-less, but a fixed UTC
 # session zone keeps any zoned conversion reproducible; AQE re-plans joins and
 # coalesces shuffle partitions from runtime statistics and splits skewed join
-# partitions.
+# partitions. A split join partition is no longer clustered on its key, so
+# when the next step needs that clustering (the per-order KPI aggregate after
+# the order/delivery join) AQE would skip the split; forcing it adds a
+# map-side combined shuffle only when a skewed partition is actually found.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }

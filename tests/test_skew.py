@@ -72,3 +72,21 @@ def test_dedupe_and_marking_exact_under_skew(feeds):
     keys = {r.order_id: (r.copies, r.distinct_offsets) for r in diag.duplicate_order_keys(o).collect()}
     hot = [r for r in orders if r[0] == "ORDHOT"]
     assert keys["ORDHOT"] == (len(hot), len({r[9] for r in hot}))
+
+
+def test_hot_key_isolation_in_left_join(spark, feeds):
+    from plantpulse.operators.joins import left_join_suffixed
+
+    orders, deliveries, _, _ = feeds
+    # Made-up unique left side; the right side sends half its rows to ORDHOT.
+    left = spark.createDataFrame([(k, f"v{k}") for k in ["ORDHOT", "ORD00001", "ORD99999", None]], "order_id string, v string")
+    right = spark.createDataFrame([(r[1], r[0]) for r in deliveries], "order_id string, delivery_id string")
+    plain = left_join_suffixed(left, right, "order_id")
+    isolated = left_join_suffixed(left, right, "order_id", left_unique=True, hot_key_rows=10)
+    want = []
+    for k, v in [("ORDHOT", "vORDHOT"), ("ORD00001", "vORD00001"), ("ORD99999", "vORD99999"), (None, "vNone")]:
+        hits = [r[0] for r in deliveries if k is not None and r[1] == k]
+        want += [(k, v, h) for h in hits] or [(k, v, None)]
+    key = lambda t: tuple((x is None, x or "") for x in t)
+    assert sorted(map(tuple, plain.collect()), key=key) == sorted(want, key=key)
+    assert sorted(map(tuple, isolated.collect()), key=key) == sorted(want, key=key)

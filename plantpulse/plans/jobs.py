@@ -8,8 +8,10 @@ the report job wrote, writes the data-quality report and the alert log, and
 returns the report. Failing checks are reported, never raised.
 
 Outputs are overwritten as a whole: a rerun after a failure or stop leaves
-exactly what one clean run leaves. Paths are arguments; outputs are Parquet
-unless stated.
+exactly what one clean run leaves. Paths are arguments. Feeds and outputs are
+Parquet by default; ``fmt="csv"`` reads headed CSV feeds (declared schema,
+missing-value tokens) and writes headed CSV outputs, the small reports as one
+sorted file each.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from plantpulse.operators.alerts import ALERT_COLUMNS
 from plantpulse.plans import layers
 from plantpulse.plans.layers import KPI_SCHEMA
 from plantpulse.plans import monitoring as mon
-from plantpulse.sources.csv import read_csv, write_report_csv
+from plantpulse.sources.csv import read_csv, write_csv, write_report_csv
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
 
 DQ_SCHEMA = T.StructType(
@@ -66,24 +68,48 @@ class Outputs:
         return Outputs(f"{f}/prepared", f"{f}/daily_kpi", f"{f}/dq_report", f"{f}/alert_log")
 
 
-def read_feeds(spark: SparkSession, orders_path: str, deliveries_path: str) -> tuple[DataFrame, DataFrame]:
-    """Both raw feeds from Parquet, with their declared schemas."""
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+    if fmt == "csv":
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _write(df: DataFrame, path: str, fmt: str, sort_by: list | None = None) -> None:
+    """Overwrite ``path``; in CSV, small reports (``sort_by`` given) become one sorted file."""
+    if fmt == "csv":
+        if sort_by is not None:
+            write_report_csv(df, path, sort_by)
+        else:
+            write_csv(df, path, "yyyy-MM-dd HH:mm:ss")
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def read_feeds(
+    spark: SparkSession, orders_path: str, deliveries_path: str, fmt: str = "parquet"
+) -> tuple[DataFrame, DataFrame]:
+    """Both raw feeds, with their declared schemas."""
     return (
-        spark.read.schema(ORDERS_RAW_SCHEMA).parquet(orders_path),
-        spark.read.schema(DELIVERIES_RAW_SCHEMA).parquet(deliveries_path),
+        _read(spark, orders_path, ORDERS_RAW_SCHEMA, fmt),
+        _read(spark, deliveries_path, DELIVERIES_RAW_SCHEMA, fmt),
     )
 
 
 def report_job(
-    spark: SparkSession, orders_path: str, deliveries_path: str, prepared_out: str, kpi_out: str
+    spark: SparkSession,
+    orders_path: str,
+    deliveries_path: str,
+    prepared_out: str,
+    kpi_out: str,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Raw feeds in; prepared table and daily KPI table written; the KPI table returned."""
-    orders_raw, deliveries_raw = read_feeds(spark, orders_path, deliveries_path)
+    orders_raw, deliveries_raw = read_feeds(spark, orders_path, deliveries_path, fmt)
     prepared = layers.prepared_from_raw(orders_raw, deliveries_raw)
-    prepared.write.mode("overwrite").parquet(prepared_out)
-    written = spark.read.parquet(prepared_out)
-    layers.daily_kpi(written).write.mode("overwrite").parquet(kpi_out)
-    return spark.read.schema(KPI_SCHEMA).parquet(kpi_out).orderBy("date")
+    _write(prepared, prepared_out, fmt)
+    written = _read(spark, prepared_out, layers.PREPARED_SCHEMA, fmt)
+    _write(layers.daily_kpi(written), kpi_out, fmt, ["date"])
+    return _read(spark, kpi_out, KPI_SCHEMA, fmt).orderBy("date")
 
 
 def monitoring_job(
@@ -95,20 +121,19 @@ def monitoring_job(
     alerts_out: str,
     run_time: str | None = None,
     threshold: float = -0.4,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Raw feeds and the written KPI table in; DQ report and alert log written; report returned.
 
     Both outputs carry the same run time. An alert log without breaches is
-    written empty, with its seven columns.
+    written empty, with its seven columns (in CSV, its header).
     """
     run_time = run_time or run_time_text()
-    orders_raw, deliveries_raw = read_feeds(spark, orders_path, deliveries_path)
-    kpi = spark.read.schema(KPI_SCHEMA).parquet(kpi_path)
-    mon.dq_report(orders_raw, deliveries_raw, run_time).write.mode("overwrite").parquet(dq_out)
-    mon.volume_drop_alerts(kpi, threshold, run_time).select(*ALERT_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(alerts_out)
-    return spark.read.schema(DQ_SCHEMA).parquet(dq_out).orderBy(_check_order())
+    orders_raw, deliveries_raw = read_feeds(spark, orders_path, deliveries_path, fmt)
+    kpi = _read(spark, kpi_path, KPI_SCHEMA, fmt)
+    _write(mon.dq_report(orders_raw, deliveries_raw, run_time), dq_out, fmt, [_check_order(), F.col("check_name")])
+    _write(mon.volume_drop_alerts(kpi, threshold, run_time).select(*ALERT_COLUMNS), alerts_out, fmt, ["date"])
+    return _read(spark, dq_out, DQ_SCHEMA, fmt).orderBy(_check_order())
 
 
 def _check_order():
@@ -123,6 +148,7 @@ def daily_run(
     deliveries_path: str,
     outputs: Outputs,
     run_time: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """The report job, then the monitoring job on the KPI table it wrote; the alert log returned.
 
@@ -130,11 +156,11 @@ def daily_run(
     written (the report job's write has returned). Rerunning from the start
     after a stop rewrites all four outputs whole.
     """
-    report_job(spark, orders_path, deliveries_path, outputs.prepared, outputs.kpi)
+    report_job(spark, orders_path, deliveries_path, outputs.prepared, outputs.kpi, fmt)
     monitoring_job(
-        spark, orders_path, deliveries_path, outputs.kpi, outputs.dq_report, outputs.alert_log, run_time
+        spark, orders_path, deliveries_path, outputs.kpi, outputs.dq_report, outputs.alert_log, run_time, fmt=fmt
     )
-    return spark.read.schema(ALERT_SCHEMA).parquet(outputs.alert_log).orderBy("date")
+    return _read(spark, outputs.alert_log, ALERT_SCHEMA, fmt).orderBy("date")
 
 
 def export_reports_csv(

@@ -43,3 +43,28 @@ def test_export_reports_csv_reads_back(spark, small, scratch_dir):
 
     parts = glob.glob(f"{alert_dir}/part-*.csv")
     assert len(parts) == 1 and open(parts[0]).read().startswith("alert_time,alert_type,date,")
+
+
+def test_daily_run_on_csv_feeds(spark, small, scratch_dir):
+    from plantpulse.sources.csv import write_csv
+
+    o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
+    write_csv(o.repartition(2), f"{scratch_dir}/in/orders")
+    write_csv(d.repartition(2), f"{scratch_dir}/in/deliveries")
+    out = jobs.Outputs.under(f"{scratch_dir}/out")
+    alerts = jobs.daily_run(
+        spark, f"{scratch_dir}/in/orders", f"{scratch_dir}/in/deliveries", out, run_time="t", fmt="csv"
+    )
+    from plantpulse.sources.csv import NA_TOKENS
+    from pyspark.sql import functions as F
+
+    def tokens_to_null(df):
+        return df.select(
+            *[F.when(~F.col(c).isin(NA_TOKENS), F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+        )
+
+    kpi = layers.daily_kpi(layers.prepared_from_raw(tokens_to_null(o), tokens_to_null(d)))
+    assert [tuple(r) for r in jobs.read_kpi_csv(spark, out.kpi).collect()] == [tuple(r) for r in kpi.collect()]
+    assert same_rows(alerts, mon.volume_drop_alerts(kpi, run_time="t"))
+    dq = jobs.read_dq_csv(spark, out.dq_report).collect()
+    assert [r.check_name for r in dq][0] == "duplicate_order_id_check" and len(dq) == 4

@@ -34,15 +34,22 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "plantpulse",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = 8,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the library's recommended settings.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``) and
+    ``shuffle_partitions=None`` leaves the cluster's own setting.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

@@ -118,7 +118,9 @@ def inject_orphan_deliveries(
         ts = year_start + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
         return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
-    landed = F.lit(stats["landed"]).cast("timestamp_ntz") if stats["landed"] is not None else F.lit(None)
+    # The latest landing time, passed as text so no time zone is involved.
+    landed_text = stats["landed"].strftime("%Y-%m-%d %H:%M:%S.%f") if stats["landed"] is not None else None
+    landed = F.lit(landed_text).cast("timestamp_ntz")
     orphans = spark.range(count).select(
         F.concat(F.lit("DELX"), F.lpad(F.col("id").cast("string"), width_d, "0")).alias("delivery_id"),
         F.concat(F.lit("ORDX"), F.lpad(F.col("id").cast("string"), width_o, "0")).alias("order_id"),

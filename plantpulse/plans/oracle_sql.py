@@ -487,3 +487,29 @@ SELECT o.order_id, o.supplier_id, s.supplier_name, o.order_date, s.is_active, s.
 FROM ({CLEAN_ORDERS_SQL}) o JOIN factory_suppliers s ON s.supplier_id = o.supplier_id
 WHERE NOT s.is_active OR o.order_date < s.onboarded_at
 """
+
+
+def _tokens_nulled(table: str, columns: list[tuple[str, str]]) -> str:
+    """Rows of ``table`` with every string value equal to a missing-value token made null."""
+    from plantpulse.sources.csv import NA_TOKENS
+
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    cols = [
+        f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}" if t == "string" else c for c, t in columns
+    ]
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+INGEST_ORDERS_CSV_SQL = _tokens_nulled(
+    "factory_orders_raw",
+    [("order_id", "string"), ("plant_id", "string"), ("supplier_id", "string"), ("material_id", "string"),
+     ("order_date", "string"), ("expected_delivery_date", "string"), ("quantity", "bigint"), ("status", "string"),
+     ("updated_at", "string"), ("feed_offset", "bigint"), ("ingested_at", "timestamp")],
+)
+
+INGEST_DELIVERIES_CSV_SQL = _tokens_nulled(
+    "factory_deliveries_raw",
+    [("delivery_id", "string"), ("order_id", "string"), ("delivery_date", "string"),
+     ("delivered_quantity", "bigint"), ("delivery_status", "string"), ("updated_at", "string"),
+     ("feed_offset", "bigint"), ("ingested_at", "timestamp")],
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.functions.stamps import run_time_text
+from plantpulse.plans import current_state, incremental
 from plantpulse.plans import defect_presets as dp
 from plantpulse.plans import diagnostics as diag
 from plantpulse.plans import jobs
@@ -286,8 +287,6 @@ def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_report_job(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
     """Scheduled incremental runs over the feeds' landing-time range; the final KPI table."""
-    from plantpulse.plans import incremental
-
     orders_raw, deliveries_raw = _feeds(spark, folder)
     root = new_work_dir(spark, "incremental_report_job")
     kpi = None
@@ -298,8 +297,6 @@ def incremental_report_job(spark: SparkSession, folder: str, runs: int = 4) -> D
 
 def orders_current_state_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """The order feed merged batch by batch into a current-state table; the final table."""
-    from plantpulse.plans import current_state
-
     path = new_work_dir(spark, "orders_current_state")
     return current_state.merge_feed(
         spark, feeds.read_orders_raw(spark, folder), feeds.ORDERS_RAW_SCHEMA, "order_id", path, batches
@@ -308,8 +305,6 @@ def orders_current_state_merge(spark: SparkSession, folder: str, batches: int =
 
 def deliveries_current_state_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """The delivery feed merged batch by batch into a current-state table; the final table."""
-    from plantpulse.plans import current_state
-
     path = new_work_dir(spark, "deliveries_current_state")
     return current_state.merge_feed(
         spark, feeds.read_deliveries_raw(spark, folder), feeds.DELIVERIES_RAW_SCHEMA, "delivery_id", path, batches

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.stamps import run_stamp
 from plantpulse.operators.joins import key_presence
+from plantpulse.operators.ordering import sort_report
 
 CHECK_COLUMNS = ["check_name", "table_name", "failed_count", "status"]
 REPORT_COLUMNS = CHECK_COLUMNS + ["check_time"]
@@ -146,4 +147,4 @@ def report(parts: Sequence[DataFrame], run_time: str | None = None, stamped: boo
         out = out.withColumn("check_time", run_stamp(run_time))
         cols.append("check_time")
     # The report is a handful of rows: sorting it is free and fixes check order.
-    return out.orderBy("_order").select(*cols)
+    return sort_report(out, "_order").select(*cols)

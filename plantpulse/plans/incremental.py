@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpulse.operators.merge import upsert_latest
+from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
 from plantpulse.session import ensure_checkpoint_dir
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
@@ -74,7 +75,7 @@ class ReportState:
         return self._read(self.prepared, self.committed()[0])
 
     def current_kpi(self) -> DataFrame:
-        return self._read(self.kpi, self.committed()[0]).orderBy("date")
+        return sort_report(self._read(self.kpi, self.committed()[0]), "date")
 
     def current_orders(self) -> DataFrame:
         return self._read(self.orders, self.committed()[0])

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from plantpulse.functions.stamps import run_time_text
 from plantpulse.operators.alerts import ALERT_COLUMNS
+from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
 from plantpulse.plans.layers import KPI_SCHEMA
 from plantpulse.plans import monitoring as mon
@@ -109,7 +110,7 @@ def report_job(
     _write(prepared, prepared_out, fmt)
     written = _read(spark, prepared_out, layers.PREPARED_SCHEMA, fmt)
     _write(layers.daily_kpi(written), kpi_out, fmt, ["date"])
-    return _read(spark, kpi_out, KPI_SCHEMA, fmt).orderBy("date")
+    return sort_report(_read(spark, kpi_out, KPI_SCHEMA, fmt), "date")
 
 
 def monitoring_job(
@@ -133,7 +134,7 @@ def monitoring_job(
     kpi = _read(spark, kpi_path, KPI_SCHEMA, fmt)
     _write(mon.dq_report(orders_raw, deliveries_raw, run_time), dq_out, fmt, [_check_order(), F.col("check_name")])
     _write(mon.volume_drop_alerts(kpi, threshold, run_time).select(*ALERT_COLUMNS), alerts_out, fmt, ["date"])
-    return _read(spark, dq_out, DQ_SCHEMA, fmt).orderBy(_check_order())
+    return sort_report(_read(spark, dq_out, DQ_SCHEMA, fmt), _check_order())
 
 
 def _check_order():
@@ -160,7 +161,7 @@ def daily_run(
     monitoring_job(
         spark, orders_path, deliveries_path, outputs.kpi, outputs.dq_report, outputs.alert_log, run_time, fmt=fmt
     )
-    return _read(spark, outputs.alert_log, ALERT_SCHEMA, fmt).orderBy("date")
+    return sort_report(_read(spark, outputs.alert_log, ALERT_SCHEMA, fmt), "date")
 
 
 def export_reports_csv(
@@ -180,7 +181,7 @@ def export_reports_csv(
 
 
 def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, KPI_SCHEMA).orderBy("date")
+    return sort_report(read_csv(spark, path, KPI_SCHEMA), "date")
 
 
 def read_dq_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -188,4 +189,4 @@ def read_dq_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, ALERT_SCHEMA).orderBy("date")
+    return sort_report(read_csv(spark, path, ALERT_SCHEMA), "date")

@@ -27,6 +27,7 @@ from plantpulse.operators.dedupe import keep_last
 from plantpulse.operators.filters import keep_positive, require_fields
 from plantpulse.operators.joins import left_join_suffixed
 from plantpulse.operators.kpi import delivery_kpis
+from plantpulse.operators.ordering import sort_report
 
 CLEAN_ORDER_COLUMNS = [
     "order_id",
@@ -158,7 +159,7 @@ def daily_kpi(prepared: DataFrame) -> DataFrame:
         delivery_kpis(prepared.where(F.col("order_day").isNotNull()), ["order_day"])
         .withColumnRenamed("order_day", "date")
         .select(*KPI_COLUMNS)
-        .orderBy("date")
+        .transform(lambda df: sort_report(df, "date"))
     )
 
 

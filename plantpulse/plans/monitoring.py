@@ -13,6 +13,7 @@ from plantpulse.operators import alerts as alert_ops
 from plantpulse.operators import quality as q
 from plantpulse.operators.joins import orphan_rows
 from plantpulse.sources.feeds import DELIVERIES_RAW, ORDERS_RAW
+from plantpulse.operators.ordering import sort_report
 
 DUPLICATE_ORDER_ID = "duplicate_order_id_check"
 MISSING_SUPPLIER_ID = "missing_supplier_id_check"
@@ -174,20 +175,20 @@ def orphan_delivery_rows(orders_raw: DataFrame, deliveries_raw: DataFrame) -> Da
 
 def order_volume_change(kpi: DataFrame) -> DataFrame:
     """Change of daily clean order count against the previous KPI row."""
-    return alert_ops.with_change(kpi, "date", "total_orders").orderBy("date")
+    return sort_report(alert_ops.with_change(kpi, "date", "total_orders"), "date")
 
 
 def volume_drop_alerts(kpi: DataFrame, threshold: float = -0.4, run_time: str | None = None) -> DataFrame:
     """Alert log of days whose order count fell more than ``-threshold`` below the previous row."""
     changes = alert_ops.with_change(kpi, "date", "total_orders")
-    return alert_ops.drop_alerts(changes, threshold, run_time).orderBy("date")
+    return sort_report(alert_ops.drop_alerts(changes, threshold, run_time), "date")
 
 
 def calendar_day_volume_alerts(kpi: DataFrame, threshold: float = -0.4, run_time: str | None = None) -> DataFrame:
     """Volume-drop alerts against the previous calendar day; a day without orders counts 0."""
     daily = alert_ops.fill_calendar(kpi, "date", "total_orders")
     changes = alert_ops.with_change(daily, "date", "total_orders")
-    return alert_ops.drop_alerts(changes, threshold, run_time).orderBy("date")
+    return sort_report(alert_ops.drop_alerts(changes, threshold, run_time), "date")
 
 
 def volume_drop_alerts_by_plant(
@@ -195,6 +196,5 @@ def volume_drop_alerts_by_plant(
 ) -> DataFrame:
     """Volume-drop alerts on each plant's own daily series (null plant included)."""
     changes = alert_ops.with_change(kpi_by_plant, "date", "total_orders", by=["plant_id"])
-    return alert_ops.drop_alerts(changes, threshold, run_time, by=["plant_id"]).select(
-        "plant_id", *alert_ops.ALERT_COLUMNS
-    ).orderBy("plant_id", "date")
+    alerts = alert_ops.drop_alerts(changes, threshold, run_time, by=["plant_id"])
+    return sort_report(alerts.select("plant_id", *alert_ops.ALERT_COLUMNS), "plant_id", "date")

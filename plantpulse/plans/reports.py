@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators.kpi import delivery_kpis
 from plantpulse.plans.layers import KPI_COLUMNS
+from plantpulse.operators.ordering import sort_report
 
 _KPI = ["total_orders", "total_deliveries", "on_time_delivery_rate", "avg_delivery_delay_days"]
 
@@ -26,7 +27,7 @@ def daily_kpi_by_plant(prepared: DataFrame, plants: DataFrame) -> DataFrame:
     return (
         kpi.join(names, "plant_id", "left")
         .select("plant_id", "plant_name", F.col("order_day").alias("date"), *_KPI)
-        .orderBy("plant_id", "date")
+        .transform(lambda df: sort_report(df, "plant_id", "date"))
     )
 
 
@@ -64,7 +65,7 @@ def approx_daily_kpi(prepared: DataFrame) -> DataFrame:
             "avg_delivery_delay_days",
         )
         .select(*KPI_COLUMNS)
-        .orderBy("date")
+        .transform(lambda df: sort_report(df, "date"))
     )
 
 
@@ -74,7 +75,7 @@ def delivery_delay_histogram(prepared: DataFrame) -> DataFrame:
         prepared.where(F.col("has_delivery") == 1)
         .groupBy(F.col("delivery_delay_days").alias("delay_days"))
         .agg(F.count(F.lit(1)).alias("deliveries"))
-        .orderBy("delay_days")
+        .transform(lambda df: sort_report(df, "delay_days"))
     )
 
 

@@ -25,7 +25,7 @@ from plantpulse.functions.text import standardize_delivery_status, standardize_o
 from plantpulse.functions.time import day_of, delay_days, parse_date_exact, parse_timestamp_exact
 from plantpulse.operators.dedupe import keep_last
 from plantpulse.operators.filters import keep_positive, require_fields
-from plantpulse.operators.joins import left_join_suffixed
+from plantpulse.operators.joins import HOT_KEY_ROWS, left_join_suffixed
 from plantpulse.operators.kpi import delivery_kpis
 from plantpulse.operators.ordering import sort_report
 
@@ -76,6 +76,8 @@ KPI_COLUMNS = [
     "avg_delivery_delay_days",
 ]
 
+HOT_KEY_ROWS_CONF = "plantpulse.hotKeyRows"
+
 ORDER_REQUIRED = ["order_id", "order_date", "expected_delivery_date", "quantity"]
 DELIVERY_REQUIRED = ["delivery_id", "order_id", "delivery_date", "delivered_quantity"]
 
@@ -137,10 +139,13 @@ def prepared_orders(orders_clean: DataFrame, deliveries_clean: DataFrame) -> Dat
     Adds ``delivery_delay_days`` (floored days from the promised day to the
     delivery; null without one), ``on_time_flag`` (1 when the delay is at most
     0, else 0, also 0 without a delivery), ``has_delivery`` and ``order_day``.
-    Deliveries are credited to their order's day.
+    Deliveries are credited to their order's day. Order ids with more
+    deliveries than the session setting ``plantpulse.hotKeyRows`` (default
+    one million) are joined without a shuffle (see ``left_join_suffixed``).
     """
+    hot_rows = int(orders_clean.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
     joined = left_join_suffixed(
-        orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"), left_unique=True
+        orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"), left_unique=True, hot_key_rows=hot_rows
     )
     delay = delay_days("delivery_date", "expected_delivery_date")
     return joined.withColumns(

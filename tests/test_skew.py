@@ -90,3 +90,18 @@ def test_hot_key_isolation_in_left_join(spark, feeds):
     key = lambda t: tuple((x is None, x or "") for x in t)
     assert sorted(map(tuple, plain.collect()), key=key) == sorted(want, key=key)
     assert sorted(map(tuple, isolated.collect()), key=key) == sorted(want, key=key)
+
+
+def test_hot_key_threshold_from_session(spark, feeds):
+    from plantpulse.plans import layers
+
+    _, _, o, d = feeds
+    base = layers.daily_kpi(layers.prepared_from_raw(o, d)).collect()
+    spark.conf.set(layers.HOT_KEY_ROWS_CONF, "5")
+    try:
+        plan = layers.prepared_from_raw(o, d)
+        isolated = layers.daily_kpi(plan).collect()
+        assert plan.where("order_id = 'ORDHOT'").count() > 0
+    finally:
+        spark.conf.unset(layers.HOT_KEY_ROWS_CONF)
+    assert base == isolated

@@ -52,3 +52,20 @@ def test_dedupe_combines_before_shuffle(spark, small):
 
 def test_kpi_has_no_distinct_expand(spark, small):
     assert "Expand" not in _plan(catalog.daily_kpi(spark, small))
+
+
+@pytest.mark.parametrize("fn", [catalog.dq_report, catalog.dimension_reference_check, catalog.check_orphan_deliveries])
+def test_checks_aggregate_instead_of_joining(spark, small, fn):
+    plan = _plan(fn(spark, small))
+    assert "Join" not in plan
+
+
+def test_dq_report_scans_each_feed_once(spark, small):
+    plan = _plan(catalog.dq_report(spark, small))
+    scans = [l for l in plan.splitlines() if l.startswith("Location")]
+    assert len(scans) == 2
+
+
+def test_prepared_join_has_a_hot_key_branch(spark, small):
+    plan = _plan(catalog.prepared_orders(spark, small))
+    assert "LeftSemi" in plan and "LeftAnti" in plan

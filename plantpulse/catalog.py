@@ -195,11 +195,17 @@ def duplicate_order_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return diag.order_rejects(feeds.read_orders_raw(spark, folder))
+    """Order messages the clean layer drops, written to a quarantine table; the table."""
+    rejects = diag.order_rejects(feeds.read_orders_raw(spark, folder))
+    out = new_work_dir(spark, "order_rejects") + "/quarantine"
+    return jobs.quarantine(spark, rejects, out, jobs.ORDER_REJECTS_SCHEMA)
 
 
 def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return diag.delivery_rejects(feeds.read_deliveries_raw(spark, folder))
+    """Delivery messages the clean layer drops, written to a quarantine table; the table."""
+    rejects = diag.delivery_rejects(feeds.read_deliveries_raw(spark, folder))
+    out = new_work_dir(spark, "delivery_rejects") + "/quarantine"
+    return jobs.quarantine(spark, rejects, out, jobs.DELIVERY_REJECTS_SCHEMA)
 
 
 # -- sampling and defect injection ----------------------------------------------

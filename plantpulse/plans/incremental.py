@@ -24,6 +24,7 @@ time) and the streaming queries (rows of one micro-batch).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,9 +86,19 @@ class ReportState:
 
 
 def apply_step(
-    state: ReportState, orders_batch: DataFrame, deliveries_batch: DataFrame, version: int, meta: dict
+    state: ReportState,
+    orders_batch: DataFrame,
+    deliveries_batch: DataFrame,
+    version: int,
+    meta: dict,
+    before_commit: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Apply one batch of raw feed rows and commit it as ``version`` with ``meta``."""
+    """Apply one batch of raw feed rows and commit it as ``version`` with ``meta``.
+
+    ``before_commit``, if given, receives the new KPI table and the version
+    after everything is written and before the commit, to write outputs
+    derived from it (for example an alert log) under the same version.
+    """
     prev, _ = state.committed()
     if prev is not None and prev >= version:
         return  # already applied (a redelivered batch)
@@ -126,7 +137,9 @@ def apply_step(
     )
     kept_k = old_k.join(days.withColumnRenamed("order_day", "date"), "date", "left_anti")
     fresh_k = layers.daily_kpi(new_p.join(days, "order_day", "left_semi"))
-    state.kpi.write(kept_k.unionByName(fresh_k), version)
+    new_k = state.kpi.write(kept_k.unionByName(fresh_k), version)
+    if before_commit is not None:
+        before_commit(new_k, version)
     state.runs.commit(version, meta)
 
 

@@ -190,3 +190,22 @@ def read_dq_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
     return sort_report(read_csv(spark, path, ALERT_SCHEMA), "date")
+
+
+ORDER_REJECTS_SCHEMA = T.StructType(ORDERS_RAW_SCHEMA.fields + [T.StructField("reject_reason", T.StringType())])
+DELIVERY_REJECTS_SCHEMA = T.StructType(
+    DELIVERIES_RAW_SCHEMA.fields + [T.StructField("reject_reason", T.StringType())]
+)
+
+
+def quarantine(
+    spark: SparkSession, rejects: DataFrame, out: str, schema: T.StructType, fmt: str = "parquet"
+) -> DataFrame:
+    """Write rejected messages with their reason to a quarantine table (overwriting); return it.
+
+    The quarantine keeps the messages as received, so they can be fixed at
+    the source and resent; it is partitioned by nothing and read back with
+    its declared schema.
+    """
+    _write(rejects, out, fmt)
+    return _read(spark, out, schema, fmt)

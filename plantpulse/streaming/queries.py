@@ -23,8 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.operators import quality as q
 from plantpulse.operators.merge import upsert_latest
+from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import incremental
 from plantpulse.plans import monitoring as mon
+from plantpulse.plans.jobs import ALERT_SCHEMA
 from plantpulse.sources.feeds import DELIVERIES_RAW, DELIVERIES_RAW_SCHEMA, ORDERS_RAW, ORDERS_RAW_SCHEMA
 from plantpulse.sources.versioned import VersionedTable
 from plantpulse.streaming.sources import split_tagged, tagged_union
@@ -73,16 +75,34 @@ def order_state_result(spark: SparkSession, root: str) -> DataFrame:
 # -- prepared table, KPIs and alerts -------------------------------------------------
 
 
+def alert_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root.rstrip('/')}/alert_log", ALERT_SCHEMA)
+
+
 def start_report(
-    orders: DataFrame, deliveries: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    orders: DataFrame,
+    deliveries: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    threshold: float = -0.4,
 ) -> StreamingQuery:
-    """Keep the prepared table and the daily KPIs current from both feed streams."""
+    """Keep the prepared table, the daily KPIs and the alert log current from both feed streams.
+
+    The alert log is rewritten from the new KPI table in every micro-batch,
+    before that batch commits: an alert whose day stops breaching after late
+    rows arrive is withdrawn, and a new breach is added.
+    """
     spark = orders.sparkSession
     state = incremental.ReportState.at(spark, root)
+    alerts = alert_table(spark, root)
+
+    def write_alerts(kpi: DataFrame, version: int) -> None:
+        alerts.write(mon.volume_drop_alerts(kpi, threshold), version)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         o, d = split_tagged(batch)
-        incremental.apply_step(state, o, d, batch_id, {"batch": batch_id})
+        incremental.apply_step(state, o, d, batch_id, {"batch": batch_id}, before_commit=write_alerts)
 
     return _start(tagged_union(orders, deliveries), apply, checkpoint, "append", available_now)
 
@@ -95,9 +115,14 @@ def kpi_result(spark: SparkSession, root: str) -> DataFrame:
     return incremental.ReportState.at(spark, root).current_kpi()
 
 
-def alerts_result(spark: SparkSession, root: str, threshold: float = -0.4) -> DataFrame:
-    """Alerts follow the current KPI values: a day that stops breaching drops out."""
-    return mon.volume_drop_alerts(kpi_result(spark, root), threshold)
+def alerts_result(spark: SparkSession, root: str) -> DataFrame:
+    """The alert log as of the last committed micro-batch."""
+    state = incremental.ReportState.at(spark, root)
+    version, _ = state.committed()
+    table = alert_table(spark, root)
+    if version is None:
+        return spark.createDataFrame([], table.schema)
+    return sort_report(table.read(version), "date")
 
 
 # -- data-quality counts and orphans ------------------------------------------------

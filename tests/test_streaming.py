@@ -49,6 +49,8 @@ def test_report_and_dq_streams_with_restart(spark, odd, scratch_dir):
     prepared = layers.prepared_from_raw(o, d)
     assert _same(sq.prepared_result(spark, f"{scratch_dir}/report"), prepared)
     assert _same(sq.kpi_result(spark, f"{scratch_dir}/report"), layers.daily_kpi(prepared))
+    want_alerts = mon.volume_drop_alerts(layers.daily_kpi(prepared), run_time="t").drop("alert_time")
+    assert _same(sq.alerts_result(spark, f"{scratch_dir}/report").drop("alert_time"), want_alerts)
     assert _same(sq.orphan_result(spark, f"{scratch_dir}/dq"), mon.orphan_delivery_rows(o, d))
     got = sq.dq_counts_result(spark, f"{scratch_dir}/dq", "t").drop("check_time")
     assert _same(got, mon.dq_report(o, d, "t").drop("check_time"))

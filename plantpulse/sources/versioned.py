@@ -53,16 +53,13 @@ class VersionedTable:
             version = latest[0]
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
-    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as the rows of ``version`` (overwriting a half-written attempt).
 
         Returns the written rows read back, so later steps do not recompute
         ``df``'s lineage. The version is not visible until ``commit``.
         """
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/v={version}")
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
     def commit(self, version: int, meta: dict | None = None) -> None:

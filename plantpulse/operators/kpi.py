@@ -11,13 +11,14 @@ order, matching clean delivery) and one row for an undelivered order:
 * ``avg_delivery_delay_days``: mean delay over rows with a delivery, rounded
   to 2 places; null when there is none.
 
-The aggregation runs in two levels. The prepared table comes out of its join
-hash-partitioned by ``order_id``, so the first level (per order) needs no
-shuffle; it reduces the rows to one per order with additive partial sums.
-The second level groups those by the report keys with ordinary partial and
-final aggregation. No distinct aggregate (and no ``Expand``) is needed: an
-order id occurs in one group only, and a delivery id occurs in at most one
-prepared row because deliveries are deduplicated and orders are unique.
+The aggregation runs in two levels. The first reduces the prepared rows to
+one row per order with additive partial sums; it is partially aggregated on
+the map side, so even an order holding a large share of the deliveries ships
+one partial row per task. The second groups those by the report keys with
+ordinary partial and final aggregation. No distinct aggregate (and no
+``Expand``) is needed: an order id occurs in one group only, and a delivery
+id occurs in at most one prepared row because deliveries are deduplicated
+and orders are unique.
 """
 
 from __future__ import annotations

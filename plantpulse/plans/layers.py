@@ -9,10 +9,11 @@ the last-arrived copy of a key is invalid, the key disappears even when an
 earlier copy was valid. Deliveries are cleaned before the join, so an order
 whose only delivery is invalid counts as undelivered.
 
-Shuffle plan: orders shuffle once, on ``order_id`` for the dedupe, and that
-partitioning is reused by the join and the per-order KPI step. Deliveries
-shuffle on ``delivery_id`` for their dedupe and again on ``order_id`` for the
-join. The daily aggregation then shuffles only per-order partial rows.
+Shuffle plan: orders shuffle once, on ``order_id``, for the dedupe, and the
+join reuses that partitioning. Deliveries shuffle on ``delivery_id`` for their
+dedupe and again on ``order_id`` for the join, except for hot order ids, which
+are joined in place (see ``prepared_orders``). The KPI steps then shuffle only
+per-order partial sums.
 """
 
 from __future__ import annotations

@@ -19,7 +19,9 @@ rows seen. Every step writes new versions of the four tables and then one
 commit record holding its watermark; a step that stops before that record is
 redone whole, so no row is lost or applied twice (upserts are idempotent).
 The same step serves the scheduled incremental job (rows selected by landing
-time) and the streaming queries (rows of one micro-batch).
+time) and the streaming queries (rows of one micro-batch). Steps on one state
+folder must not run concurrently: each writes the version after the last
+committed one.
 """
 
 from __future__ import annotations

@@ -69,3 +69,20 @@ def test_dq_report_scans_each_feed_once(spark, small):
 def test_prepared_join_has_a_hot_key_branch(spark, small):
     plan = _plan(catalog.prepared_orders(spark, small))
     assert "LeftSemi" in plan and "LeftAnti" in plan
+
+
+@pytest.mark.parametrize(
+    "fn",
+    [
+        catalog.clean_orders,
+        catalog.clean_deliveries,
+        catalog.prepared_orders,
+        catalog.mark_duplicate_orders,
+        catalog.dedupe_orders_keep_last,
+        catalog.orphan_delivery_rows,
+        catalog.undelivered_orders,
+        catalog.orders_with_reference_data,
+    ],
+)
+def test_row_level_queries_never_gather_into_one_partition(spark, small, fn):
+    assert "SinglePartition" not in _plan(fn(spark, small))

@@ -330,3 +330,8 @@ def inactive_supplier_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.inactive_supplier_orders(
         layers.clean_orders(feeds.read_orders_raw(spark, folder)), feeds.read_suppliers(spark, folder)
     )
+
+
+def daily_kpi_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs per sales region of the ordering plant."""
+    return reports.daily_kpi_by_region(_prepared(spark, folder), feeds.read_plants(spark, folder))

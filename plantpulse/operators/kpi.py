@@ -33,10 +33,12 @@ from plantpulse.functions.numeric import round_half_even
 KPI_COLUMNS = ["total_orders", "total_deliveries", "on_time_delivery_rate", "avg_delivery_delay_days"]
 
 
-def delivery_kpis(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
-    """KPI columns per group of order attributes ``by`` (e.g. order day, plant).
+def delivery_kpi_sums(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Additive KPI sums per group of order attributes ``by``.
 
-    ``by`` must hold attributes of the order (constant across its rows).
+    Columns ``_orders``, ``_deliveries``, ``_rows``, ``_on_time``,
+    ``_delay_sum`` and ``_delay_n``: summing them over finer groups gives
+    those of a coarser group, because an order belongs to one group.
     """
     per_order = prepared.groupBy("order_id", *by).agg(
         F.count("delivery_id").alias("_deliveries"),
@@ -46,12 +48,27 @@ def delivery_kpis(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("delivery_delay_days").alias("_delay_n"),
     )
     return per_order.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("total_orders"),
+        F.count(F.lit(1)).alias("_orders"),
+        *[F.sum(c).alias(c) for c in ("_deliveries", "_rows", "_on_time", "_delay_sum", "_delay_n")],
+    )
+
+
+def kpis_from_sums(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Finish KPI columns per ``by`` from additive sums (summing finer groups first)."""
+    return sums.groupBy(*by).agg(
+        F.sum("_orders").cast("bigint").alias("total_orders"),
         F.sum("_deliveries").cast("bigint").alias("total_deliveries"),
-        round_half_even(F.try_divide(F.sum("_on_time"), F.sum("_rows")), 4).alias(
-            "on_time_delivery_rate"
-        ),
+        round_half_even(F.try_divide(F.sum("_on_time"), F.sum("_rows")), 4).alias("on_time_delivery_rate"),
         round_half_even(F.try_divide(F.sum("_delay_sum"), F.sum("_delay_n")), 2).alias(
             "avg_delivery_delay_days"
         ),
     )
+
+
+def delivery_kpis(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
+    """KPI columns per group of order attributes ``by`` (e.g. order day, plant).
+
+    ``by`` must hold attributes of the order (constant across its rows).
+    Finishing runs on data already grouped by ``by``, so it adds no shuffle.
+    """
+    return kpis_from_sums(delivery_kpi_sums(prepared, by), by)

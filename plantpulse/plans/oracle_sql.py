@@ -513,3 +513,10 @@ INGEST_DELIVERIES_CSV_SQL = _tokens_nulled(
      ("delivered_quantity", "bigint"), ("delivery_status", "string"), ("updated_at", "string"),
      ("feed_offset", "bigint"), ("ingested_at", "timestamp")],
 )
+
+DAILY_KPI_BY_REGION_SQL = f"""
+SELECT region, order_day AS date, total_orders, total_deliveries, on_time_delivery_rate,
+       avg_delivery_delay_days
+FROM ({kpi_sql('region, order_day', "(SELECT p.*, pl.region FROM (" + PREPARED_ORDERS_SQL + ") p LEFT JOIN factory_plants pl ON pl.plant_id = p.plant_id WHERE p.order_day IS NOT NULL)")}) k
+ORDER BY region, date
+"""

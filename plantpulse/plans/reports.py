@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.operators.kpi import delivery_kpis
+from plantpulse.operators.kpi import delivery_kpi_sums, delivery_kpis, kpis_from_sums
 from plantpulse.plans.layers import KPI_COLUMNS
 from plantpulse.operators.ordering import sort_report
 
@@ -135,3 +135,19 @@ def inactive_supplier_orders(orders_clean: DataFrame, suppliers: DataFrame) -> D
         .where(F.col("reason").isNotNull())
         .select("order_id", "supplier_id", "supplier_name", "order_date", "is_active", "onboarded_at", "reason")
     )
+
+
+def daily_kpi_by_region(prepared: DataFrame, plants: DataFrame) -> DataFrame:
+    """Daily KPIs per sales region (from the order's plant) and order day.
+
+    Orders whose plant is missing or unknown form the null region. Additive
+    sums are computed per (plant, day) first; the region is then attached to
+    those few rows and the sums are combined per (region, day), with the
+    same definitions and rounding as the daily KPIs.
+    """
+    sums = delivery_kpi_sums(prepared.where(F.col("order_day").isNotNull()), ["plant_id", "order_day"])
+    with_region = sums.join(plants.select("plant_id", "region"), "plant_id", "left")
+    kpi = kpis_from_sums(with_region, ["region", "order_day"])
+    return kpi.select("region", F.col("order_day").alias("date"), *_KPI).transform(
+        lambda df: sort_report(df, "region", "date")
+    )

@@ -77,6 +77,7 @@ CASES = [
     ("approx_daily_kpi", catalog.approx_daily_kpi, o.APPROX_DAILY_KPI_SQL, None),
     ("feed_health_daily", catalog.feed_health_daily, o.FEED_HEALTH_DAILY_SQL, None),
     ("inactive_supplier_orders", catalog.inactive_supplier_orders, o.INACTIVE_SUPPLIER_ORDERS_SQL, None),
+    ("daily_kpi_by_region", catalog.daily_kpi_by_region, o.DAILY_KPI_BY_REGION_SQL, None),
 ]
 
 

@@ -17,7 +17,8 @@ from plantpulse.llm.words import read_tokenizer
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules.judge_quality(docs).where("kept").select(*docs.columns)
+    judged = quality_rules.judge_quality(docs.select(F.struct("*").alias("row"), "text"), keep_text=False)
+    return judged.where("kept").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +28,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal it."""
-    found = disclosure.find_personal_data(docs).withColumn("text", F.col("clean_text"))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = disclosure.find_personal_data(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    changed = F.col("row").withField("text", F.col("clean_text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("clean_text").cast("long"))
+    return found.select(changed.alias("row")).select("row.*")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

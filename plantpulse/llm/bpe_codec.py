@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from plantpulse.llm.tables import whole_text
-from plantpulse.llm.words import OddSpacing, encoder_for, frequent_words, read_tokenizer
+from plantpulse.llm.words import OddSpacing, encoder_for, frequent_words, in_slices, read_tokenizer
 
 #: Words that the automaton holds at most.
 LEXICON_WORDS = 30_000
@@ -159,7 +159,7 @@ def encode_documents(docs: DataFrame, definition: str | None = None) -> DataFram
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, encoder = mapped_lexicon(name), encoder_for(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [x for part in slices(batch.column(1).to_pylist()) for x in encode_texts(part, lexicon, encoder)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -183,7 +183,7 @@ def decode_documents(encoded: DataFrame, definition: str | None = None) -> DataF
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [
                 None if ids is None else b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
                 for ids in batch.column(at).to_pylist()

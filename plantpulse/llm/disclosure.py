@@ -82,7 +82,7 @@ def find_spans(text: Column, pattern: Column, name: str, valid=lambda m: F.lit(T
 def _replace(text: Column, pattern: Column, valid, placeholder) -> Column:
     """The text with what ``placeholder`` gives for each valid match."""
     between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    return F.array_join(F.zip_with(between, matches, lambda b, m: F.concat(b, F.when(valid(m), placeholder(m)).otherwise(F.coalesce(m, F.lit(""))))), "")
+    return F.array_join(F.zip_with(between, matches, lambda b, m: F.concat(b, F.when(m.isNotNull() & valid(m), placeholder(m)).otherwise(F.coalesce(m, F.lit(""))))), "")
 
 
 def _may_hold(text: Column, kind: Kind) -> Column:
@@ -127,7 +127,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ip, card, phone, then term) and start. A null text counts as empty. Columns
     with the new names are replaced.
     """
-    rows = docs.drop("spans", "clean_text").withColumn("text", whole_text())
+    carried = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("spans", "clean_text")])
+    rows = docs.select(carried.alias("row"), "doc_id", whole_text())
     texts = rows.select("doc_id", "text")
     found = texts.where(F.greatest(*[_may_hold(F.col("text"), k) for k in KINDS])).select("text", base_spans(F.col("text")).alias("spans"))
     terms = settle(revealing_terms(texts, found), "revealing_terms")
@@ -148,4 +149,4 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         clean = F.col("clean_text")
     general = _replace(clean, pattern, lambda m: m.isNotNull(), lambda m: F.when(F.array_contains(certain, m), F.lit("")).otherwise(F.lit("[TERM]")))
     marked = marked.withColumn("clean_text", F.when(has_terms, general).otherwise(clean)).withColumn("spans", spans)
-    return marked.drop("with_terms", "terms")
+    return marked.select("row.*", "spans", "clean_text")

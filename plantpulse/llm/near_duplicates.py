@@ -193,8 +193,8 @@ def near_duplicates(docs: DataFrame, words: int, bits: int) -> DataFrame:
 
 def one_of_each(docs: DataFrame, words: int, bits: int) -> DataFrame:
     """``docs`` with one row of every group of near-copies: one with the group's smallest document id."""
-    rows = settle(with_fingerprints(docs, words), "simhash")
-    classes = fingerprint_classes(rows.select("doc_id", "fingerprint"), bits)
-    named = rows.join(classes, "fingerprint")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    rows = settle(with_fingerprints(rows, words).drop("text"), "simhash")
+    named = rows.join(fingerprint_classes(rows.select("doc_id", "fingerprint"), bits), "fingerprint")
     first = named.where((F.col("doc_id") == F.col("root")) | ((F.col("root") >= WITHOUT_ID) & F.col("doc_id").isNull()))
-    return first.dropDuplicates(["root"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return first.dropDuplicates(["root"]).select("row.*")

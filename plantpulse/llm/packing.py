@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantpulse.llm.tables import settle, whole_text
-from plantpulse.llm.words import encoder_for
+from plantpulse.llm.words import encoder_for, in_slices
 
 #: Bits of a lookup key that hold a piece's number among those of its length.
 NUMBER_BITS = 44
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, numbers, starts, pieces = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = encoder.encode(text) + end

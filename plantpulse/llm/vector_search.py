@@ -74,7 +74,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, scale: int) -> DataFra
     packed = rows.mapInArrow(to_bytes, "vec_id long, x binary, is_query boolean")
     packed = settle(packed.withColumn("row", F.monotonically_increasing_id()), "vectors")
     total = packed.agg(F.count("*").alias("all"), F.count_if("is_query").alias("queries")).first()
-    deal = lambda size, each: F.pmod(F.xxhash64("row"), F.lit(max(1, -(-size // each))))
+
+    def deal(size: int, each: int) -> Column:
+        return F.pmod(F.xxhash64("row"), F.lit(max(1, -(-size // each))))
+
     entry = F.struct("vec_id", "row", "x")
     candidates = packed.groupBy(deal(total["all"], CANDIDATES).alias("block")).agg(F.collect_list(entry).alias("candidates"))
     queries = packed.where("is_query").groupBy(deal(total["queries"], QUERIES).alias("part")).agg(F.collect_list(entry).alias("queries"))

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words that each of the two generations of a worker's cache holds.
-CACHED_WORDS = 200_000
+#: Words that a worker's cache holds, about 200 bytes each.
+CACHED_WORDS = 800_000
 
 _GAP = re.compile(r"(?<=\S) (?=\S)")
-#: Letters of one Unicode block each, which every release of the pattern library takes as one piece.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Letters that every release of the pattern library takes as one piece, and ASCII marks behind them, which are the next.
+#: An apostrophe can start a piece with letters in it, so words with one are left to the library.
+_LETTERS_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -51,21 +52,16 @@ class OddSpacing(ValueError):
 
 
 class _Cache(dict):
-    """Word to ids; when full, the words of the generation before are forgotten."""
+    """Text to ids, found by ``encode`` the first time; it starts anew when full."""
 
     def __init__(self, encode) -> None:
-        self.encode, self.older = encode, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            if not word or word[0].isspace() or word[-1].isspace():
-                raise OddSpacing(word)
-            ids = self.encode(word)
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
         if len(self) >= CACHED_WORDS:
-            self.older = dict(self)
             self.clear()
-        self[word] = ids
+        self[text] = ids
         return ids
 
 
@@ -87,18 +83,28 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = byte_letters()
-        self.spaced = _Cache(self.encode_spaced)
+        self.spaced, self.marks = _Cache(self.encode_spaced), _Cache(self.merge)
 
     def encode_chunk(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def merge(self, piece: str) -> bytes:
+        """The ids of one piece, written in the letters of the vocabulary."""
+        ids = [t.id for t in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode_spaced(self, word: str) -> bytes:
         """The ids of the word behind a single space."""
-        if _LETTERS.fullmatch(word):
-            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.model.tokenize(self.letters[32] + shown)]
-            return struct.pack(f"<{len(ids)}I", *ids)
+        parts = _LETTERS_MARKS.fullmatch(word)
+        if parts:
+            letters, marks = parts.groups()
+            if marks:
+                return self.spaced[letters] + self.marks[marks]
+            shown = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
+            return self.merge(self.letters[32] + shown)
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise OddSpacing(word)
         return self.encode_chunk(" " + word)
 
     def encode(self, text: str) -> bytes:
@@ -112,6 +118,13 @@ class WordEncoder:
             return b"".join([self.encode_chunk(first), *(self.encode_chunk(" " + x) for x in rest)])
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few rows, to hold fewer texts and results at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 @lru_cache(maxsize=2)
 def encoder_for(definition: str) -> WordEncoder:
     """The encoder of this Python worker, with the words it has met in earlier tasks."""

@@ -17,8 +17,8 @@ from plantpulse.llm.words import read_tokenizer
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = quality_rules.judge_quality(docs.select(F.struct("*").alias("row"), "text"), keep_text=False)
-    return judged.where("kept").select("row.*")
+    voted = quality_rules.with_votes(docs.select(F.struct("*").alias("row"), "text"))
+    return quality_rules.add_verdicts(voted).where("kept").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -193,8 +193,9 @@ def near_duplicates(docs: DataFrame, words: int, bits: int) -> DataFrame:
 
 def one_of_each(docs: DataFrame, words: int, bits: int) -> DataFrame:
     """``docs`` with one row of every group of near-copies: one with the group's smallest document id."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    rows = settle(with_fingerprints(rows, words).drop("text"), "simhash")
-    named = rows.join(fingerprint_classes(rows.select("doc_id", "fingerprint"), bits), "fingerprint")
+    rows = with_fingerprints(docs.select(F.struct("*").alias("row"), "doc_id", "text"), words).drop("text")
+    rows = settle(rows.withColumn("place", F.monotonically_increasing_id()), "simhash")
+    prints = rows.select("place", "doc_id", "fingerprint")
+    named = prints.join(fingerprint_classes(prints, bits), "fingerprint")
     first = named.where((F.col("doc_id") == F.col("root")) | ((F.col("root") >= WITHOUT_ID) & F.col("doc_id").isNull()))
-    return first.dropDuplicates(["root"]).select("row.*")
+    return rows.join(first.groupBy("root").agg(F.min("place").alias("place")), "place", "left_semi").select("row.*")

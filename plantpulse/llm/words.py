@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words that a worker's cache holds, about 200 bytes each.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 #: Letters that every release of the pattern library takes as one piece, and ASCII marks behind them, which are the next.

@@ -1,8 +1,9 @@
 """Named reports over a folder of feed tables.
 
 Each function takes a session and a folder holding the tables as
-``<folder>/<table>.parquet`` and returns a lazy DataFrame; nothing runs until
-the caller acts on it. These are the entry points a scheduler or notebook
+``<folder>/<table>.parquet`` and returns a DataFrame. Reports are lazy; jobs,
+merges, reject tables, samples and injections run Spark jobs when called and
+return what they wrote or chose. These are the entry points a scheduler or notebook
 calls; the logic lives in ``plantpulse.plans`` and ``plantpulse.operators``.
 """
 
@@ -69,12 +70,12 @@ def check_duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_missing_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return mon.single_check(mon.order_checks(feeds.read_orders_raw(spark, folder)), mon.MISSING_SUPPLIER_ID)
+    return mon.single_check(mon.order_row_checks(feeds.read_orders_raw(spark, folder)), mon.MISSING_SUPPLIER_ID)
 
 
 def check_invalid_order_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return mon.single_check(
-        mon.order_checks(feeds.read_orders_raw(spark, folder)), mon.INVALID_ORDER_QUANTITY
+        mon.order_row_checks(feeds.read_orders_raw(spark, folder)), mon.INVALID_ORDER_QUANTITY
     )
 
 
@@ -280,11 +281,8 @@ def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write KPI, DQ report and alert log as CSV; the KPI CSV read back."""
-    run_time = run_time_text()
-    kpi = daily_kpi(spark, folder)
-    dq = mon.dq_report(*_feeds(spark, folder), run_time=run_time)
-    alerts = mon.volume_drop_alerts(kpi, run_time=run_time)
-    kpi_dir, _, _ = jobs.export_reports_csv(kpi, dq, alerts, new_work_dir(spark, "export_reports_csv"))
+    dq = mon.dq_report(*_feeds(spark, folder), run_time=(run_time := run_time_text()))
+    kpi_dir, _, _ = jobs.export_reports_csv(daily_kpi(spark, folder), dq, new_work_dir(spark, "export_reports_csv"), run_time)
     return jobs.read_kpi_csv(spark, kpi_dir)
 
 

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from plantpulse.session import ensure_checkpoint_dir
 
-_BUCKET_ROWS = 1_000_000  # target rows per permutation bucket
-
 
 def row_hash(seed: int, id_col: str, salt: str = "") -> Column:
     """64-bit hash of (seed, salt, id); signed, uniformly spread."""
@@ -103,25 +101,28 @@ def seeded_sample(df: DataFrame, id_col: str, frac: float, seed: int) -> DataFra
     return marked.where(F.col("_chosen")).drop("_chosen")
 
 
-def seeded_permutation(df: DataFrame, id_col: str, seed: int, n: int | None = None) -> DataFrame:
+def _with_rank(df: DataFrame, id_col: str, seed: int, salt: str) -> DataFrame:
+    """``df`` with ``_rank``: each row's place (from 1) in the order of its seeded hash.
+
+    Hashes fall into 65,536 ranges, whatever the number of rows. A row's place
+    is its number within its range plus the rows of all lower ranges, so no
+    sort ever spans the table.
+    """
+    staged = df.withColumn("_h", row_hash(seed, id_col, salt)).withColumn("_range", F.shiftright("_h", 48))
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # at most 65,536 rows
+    before = staged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = before.select("_range", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("_h", id_col))
+    ranked = staged.withColumn("_place", place).join(F.broadcast(before), "_range")
+    return ranked.withColumn("_rank", F.col("_before") + F.col("_place")).drop("_h", "_range", "_place", "_before")
+
+
+def seeded_permutation(df: DataFrame, id_col: str, seed: int) -> DataFrame:
     """Reassign ``id_col`` so the output ids are the input ids in a seed-determined order.
 
-    Rows are spread over ``ceil(n / 1e6)`` hash buckets; inside each bucket
-    the rows, ordered by a second seeded hash, take the bucket's ids in
-    ascending order. Bucket membership is random over the whole id range, so
-    ids move anywhere in it, while each window sorts at most about a million
-    rows and the buckets run in parallel. One bucket (small inputs) is a
-    uniformly random permutation of all ids.
+    Rows and ids are each ranked by a hash of their own, and a row takes the id
+    of its rank. Any row can so take any id, at every size.
     """
-    if n is None:
-        n = df.count()
-    buckets = max(1, -(-n // _BUCKET_ROWS))
-    b = F.pmod(row_hash(seed, id_col, "bucket"), F.lit(buckets))
-    staged = df.withColumn("_b", b).withColumn("_h", row_hash(seed, id_col, "order"))
-    rows = staged.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_b").orderBy("_h", id_col))
-    ).drop("_h", id_col)
-    ids = staged.select("_b", F.col(id_col)).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_b").orderBy(id_col))
-    )
-    return rows.join(ids, ["_b", "_r"]).drop("_b", "_r").select(*df.columns)
+    rows = _with_rank(df, id_col, seed, "order").drop(id_col)
+    ids = _with_rank(df.select(id_col), id_col, seed, "ids")
+    return rows.join(ids, "_rank").select(*df.columns)

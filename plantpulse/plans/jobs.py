@@ -28,7 +28,7 @@ from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
 from plantpulse.plans.layers import KPI_SCHEMA
 from plantpulse.plans import monitoring as mon
-from plantpulse.sources.csv import read_csv, write_csv, write_report_csv
+from plantpulse.sources.csv import read_csv, read_feed_csv, write_csv, write_report_csv
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
 
 DQ_SCHEMA = T.StructType(
@@ -90,6 +90,8 @@ def read_feeds(
     spark: SparkSession, orders_path: str, deliveries_path: str, fmt: str = "parquet"
 ) -> tuple[DataFrame, DataFrame]:
     """Both raw feeds, with their declared schemas."""
+    if fmt == "csv":
+        return read_feed_csv(spark, orders_path, ORDERS_RAW_SCHEMA), read_feed_csv(spark, deliveries_path, DELIVERIES_RAW_SCHEMA)
     return (
         _read(spark, orders_path, ORDERS_RAW_SCHEMA, fmt),
         _read(spark, deliveries_path, DELIVERIES_RAW_SCHEMA, fmt),
@@ -165,17 +167,19 @@ def daily_run(
 
 
 def export_reports_csv(
-    kpi: DataFrame, dq: DataFrame, alerts: DataFrame, out_dir: str
+    kpi: DataFrame, dq: DataFrame, out_dir: str, run_time: str | None = None, threshold: float = -0.4
 ) -> tuple[str, str, str]:
     """Write the KPI table, DQ report and alert log as headed CSV files under ``out_dir``.
 
     Each is one file: KPI and alerts sorted by date, the report in check
-    order. Returns the three output folders.
+    order. The alerts come from the KPI file just written, so the KPI steps run
+    once. Returns the three output folders.
     """
     base = out_dir.rstrip("/")
     kpi_dir, dq_dir, alert_dir = f"{base}/daily_kpi", f"{base}/dq_report", f"{base}/alert_log"
     write_report_csv(kpi, kpi_dir, ["date"])
     write_report_csv(dq, dq_dir, [_check_order(), F.col("check_name")])
+    alerts = mon.volume_drop_alerts(read_kpi_csv(kpi.sparkSession, kpi_dir), threshold, run_time)
     write_report_csv(alerts.select(*ALERT_COLUMNS), alert_dir, ["date"])
     return kpi_dir, dq_dir, alert_dir
 

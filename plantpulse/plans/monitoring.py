@@ -44,6 +44,11 @@ def order_checks(orders_raw: DataFrame) -> DataFrame:
     )
 
 
+def order_row_checks(orders_raw: DataFrame) -> DataFrame:
+    """Missing suppliers and non-positive quantities alone, counted row by row without grouping."""
+    return q.table_checks(orders_raw, ORDERS_RAW, rules=order_rules())
+
+
 def orphan_delivery_check(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
     """Delivery rows whose order id equals no raw order id (null equals null)."""
     return q.reference_check(deliveries_raw, orders_raw, "order_id", "order_id", ORPHAN_DELIVERY, DELIVERIES_RAW)
@@ -197,4 +202,4 @@ def volume_drop_alerts_by_plant(
     """Volume-drop alerts on each plant's own daily series (null plant included)."""
     changes = alert_ops.with_change(kpi_by_plant, "date", "total_orders", by=["plant_id"])
     alerts = alert_ops.drop_alerts(changes, threshold, run_time, by=["plant_id"])
-    return sort_report(alerts.select("plant_id", *alert_ops.ALERT_COLUMNS), "plant_id", "date")
+    return alerts.select("plant_id", *alert_ops.ALERT_COLUMNS)

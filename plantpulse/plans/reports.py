@@ -24,11 +24,7 @@ def daily_kpi_by_plant(prepared: DataFrame, plants: DataFrame) -> DataFrame:
     """Daily KPIs per (plant, order day), with the plant name; null plant is its own group."""
     kpi = delivery_kpis(prepared.where(F.col("order_day").isNotNull()), ["plant_id", "order_day"])
     names = plants.select("plant_id", "plant_name")
-    return (
-        kpi.join(names, "plant_id", "left")
-        .select("plant_id", "plant_name", F.col("order_day").alias("date"), *_KPI)
-        .transform(lambda df: sort_report(df, "plant_id", "date"))
-    )
+    return kpi.join(names, "plant_id", "left").select("plant_id", "plant_name", F.col("order_day").alias("date"), *_KPI)
 
 
 def supplier_delivery_performance(prepared: DataFrame, suppliers: DataFrame) -> DataFrame:

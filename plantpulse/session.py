@@ -35,13 +35,13 @@ RECOMMENDED_CONF: dict[str, str] = {
 def build_session(
     master: str | None = "local[*]",
     app_name: str = "plantpulse",
-    shuffle_partitions: int | None = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings.
 
     ``master=None`` leaves the master to the launcher (``spark-submit``) and
-    ``shuffle_partitions=None`` leaves the cluster's own setting.
+    ``shuffle_partitions=None`` leaves the session's own setting.
     """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:

@@ -88,6 +88,26 @@ def read_csv(
     return raw.select(*cols)
 
 
+def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType, order: str = "feed_offset") -> DataFrame:
+    """Read feed files that may lack the arrival position ``order``.
+
+    Plain exports carry no position. Rows then count as arrived in the order
+    in which they stand: by file name, then by place in the file. The numbers
+    serve to order rows only and mean nothing else.
+    """
+    header = spark.read.options(**{**_READ_OPTIONS, "multiLine": "false"}).csv(path).columns
+    if order in header:
+        return read_csv(spark, path, schema)
+    present = T.StructType([f for f in schema.fields if f.name in header])
+    rows = read_csv(spark, path, present).withColumns(
+        {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))}
+    )
+    files = spark.createDataFrame(list(enumerate(sorted(rows.inputFiles()))), "_rank long, _file string")
+    placed = rows.join(files, "_file", "left").withColumn(order, F.shiftleft("_rank", 33) + F.col("_row"))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in placed.columns]
+    return placed.select("*", *missing).select(*schema.fieldNames())
+
+
 def write_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
     """Write a table as headed CSV part files (one per partition), overwriting ``path``."""
     writer = df.write.mode("overwrite")

@@ -38,7 +38,9 @@ class VersionedTable:
         try:
             records = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
             rows = records.where(F.col("version").isNotNull()).orderBy(F.desc("version")).limit(1).collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if not rows:
             return None

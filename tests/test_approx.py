@@ -1,4 +1,4 @@
-"""Sketched daily counts stay within 5% of the exact counts on every day."""
+"""The KPI table with counts as doubles holds the same values as the daily KPI table."""
 
 from __future__ import annotations
 

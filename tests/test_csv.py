@@ -40,3 +40,20 @@ def test_bad_numbers_become_null(spark, scratch_dir):
     assert [r.quantity for r in rows] == [None, None]
     assert rows[0].ingested_at == datetime(2024, 1, 1, 0, 0, 0, 1)
     assert rows[1].ingested_at is None
+
+
+def test_plain_files_keep_the_copy_that_stands_last(spark, scratch_dir):
+    from plantpulse.operators.dedupe import keep_last
+    from plantpulse.sources import feeds
+    from plantpulse.sources.csv import read_feed_csv
+
+    names = [f for f in feeds.ORDERS_RAW_SCHEMA.fieldNames() if f not in ("feed_offset", "ingested_at")]
+    copies = {"a": ["O1,first", "O2,only", "O1,second"] + [f"X{i},x" for i in range(500)], "b": ["O1,last"], "c": ["O3,early", "O3,late"]}
+    for name, lines in copies.items():
+        rows = [f"{line.split(',')[0]},P1,S1,M1,2024-01-01 00:00:00,2024-01-02,5,{line.split(',')[1]}," for line in lines]
+        with open(f"{scratch_dir}/{name}.csv", "w") as f:
+            f.write("\n".join([",".join(names), *rows]) + "\n")
+    found = read_feed_csv(spark, scratch_dir, feeds.ORDERS_RAW_SCHEMA)
+    assert found.columns == feeds.ORDERS_RAW_SCHEMA.fieldNames()
+    last = {r.order_id: r.status for r in keep_last(found, ["order_id"]).collect()}
+    assert (last["O1"], last["O2"], last["O3"]) == ("last", "only", "late")

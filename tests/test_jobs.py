@@ -33,8 +33,7 @@ def test_export_reports_csv_reads_back(spark, small, scratch_dir):
     o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
     kpi = layers.daily_kpi(layers.prepared_from_raw(o, d))
     dq = mon.dq_report(o, d, "2024-03-01 00:00:00")
-    empty_alerts = mon.volume_drop_alerts(kpi, threshold=-2.0, run_time="2024-03-01 00:00:00")
-    kpi_dir, dq_dir, alert_dir = jobs.export_reports_csv(kpi, dq, empty_alerts, scratch_dir)
+    kpi_dir, dq_dir, alert_dir = jobs.export_reports_csv(kpi, dq, scratch_dir, "2024-03-01 00:00:00", threshold=-2.0)
     back = jobs.read_kpi_csv(spark, kpi_dir)
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in kpi.collect()]
     assert [tuple(r) for r in jobs.read_dq_csv(spark, dq_dir).collect()] == [tuple(r) for r in dq.collect()]

@@ -86,3 +86,12 @@ def test_prepared_join_has_a_hot_key_branch(spark, small):
 )
 def test_row_level_queries_never_gather_into_one_partition(spark, small, fn):
     assert "SinglePartition" not in _plan(fn(spark, small))
+
+
+@pytest.mark.parametrize("fn", [catalog.daily_kpi_by_plant, catalog.check_missing_supplier, catalog.check_invalid_order_quantity])
+def test_no_growing_result_or_key_is_shuffled_needlessly(spark, small, fn):
+    plan = _plan(fn(spark, small))
+    if fn is catalog.daily_kpi_by_plant:
+        assert "SinglePartition" not in plan and "REPARTITION" not in plan
+    else:
+        assert "hashpartitioning(order_id" not in plan

@@ -68,11 +68,13 @@ def test_permutation_is_a_permutation(spark, orders):
     assert _rows(out) == _rows(again)
 
 
-def test_permutation_buckets_for_large_inputs(spark):
+def test_permutation_moves_ids_anywhere(spark):
     df = spark.range(3000).withColumnRenamed("id", "feed_offset").withColumn("v", F.col("feed_offset") * 2)
-    out = sampling.seeded_permutation(df, "feed_offset", 5, n=2_500_001)  # forces 3 buckets
+    out = sampling.seeded_permutation(df, "feed_offset", 5)
     assert _offsets(out) == list(range(3000))
-    assert sorted(r.v for r in out.collect()) == [2 * i for i in range(3000)]
+    rows = out.collect()
+    assert sorted(r.v for r in rows) == [2 * i for i in range(3000)]
+    assert sum(abs(r.v // 2 - r.feed_offset) > 1000 for r in rows) > 1000
 
 
 def _checks(o, d):

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.numeric import round_half_even
 
 KPI_COLUMNS = ["total_orders", "total_deliveries", "on_time_delivery_rate", "avg_delivery_delay_days"]
+KPI_SUMS = ["_orders", "_deliveries", "_rows", "_on_time", "_delay_sum", "_delay_n"]
 
 
 def delivery_kpi_sums(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,7 +50,7 @@ def delivery_kpi_sums(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     return per_order.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_orders"),
-        *[F.sum(c).alias(c) for c in ("_deliveries", "_rows", "_on_time", "_delay_sum", "_delay_n")],
+        *[F.sum(c).alias(c) for c in KPI_SUMS[1:]],
     )
 
 

@@ -1,10 +1,9 @@
-"""Keyed upsert: keep the last-arrived row per key.
+"""Keyed merge: the last-arrived row per key over all merged batches.
 
-Merging a batch into a current-state table keeps, per key, the row with the
-highest arrival position. A batch row replaces the stored row only when its
+Merging a batch means appending its rows; which row counts is decided when
+the table is read. A row replaces an earlier one only when its arrival
 position is strictly higher; an equal or lower position changes nothing, so
-replays and re-processed batches are harmless and merging is idempotent.
-Rows with a null key are not stored.
+replays and re-processed batches are harmless.
 """
 
 from __future__ import annotations
@@ -12,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.sources.versioned import VERSION
 
-def upsert_latest(state: DataFrame | None, batch: DataFrame, key: str, order_by: str = "feed_offset") -> DataFrame:
-    """``state`` merged with ``batch``: per non-null key, the row with the highest ``order_by``.
 
-    On a tie the stored row wins. One shuffle on the key; the partial
-    row-number limit keeps at most one row per key per map task.
+def latest_copies(history: DataFrame, key: str, order_by: str = "feed_offset") -> DataFrame:
+    """Per non-null ``key``, the row with the highest ``order_by``; on a tie, the one merged first.
+
+    ``history`` has the merge number of each row in ``v``, which the result
+    drops. One shuffle on the key; the partial row-number limit keeps at most
+    one row per key per map task.
     """
-    incoming = batch.where(F.col(key).isNotNull()).select(*(state.columns if state is not None else batch.columns))
-    if state is None:
-        both = incoming.withColumn("__stored", F.lit(0))
-    else:
-        both = state.withColumn("__stored", F.lit(1)).unionByName(incoming.withColumn("__stored", F.lit(0)))
-    w = Window.partitionBy(key).orderBy(F.col(order_by).desc(), F.col("__stored").desc())
-    return both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "__stored")
+    w = Window.partitionBy(key).orderBy(F.col(order_by).desc(), F.col(VERSION))
+    ranked = history.where(F.col(key).isNotNull()).withColumn("__rn", F.row_number().over(w))
+    return ranked.where(F.col("__rn") == 1).drop("__rn", VERSION)

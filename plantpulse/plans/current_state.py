@@ -1,11 +1,12 @@
 """Current-state tables of the raw feeds: the last-arrived copy of every id.
 
 Feed rows are merged batch by batch into a table keyed by order id (or
-delivery id). Values are stored as received. A batch row replaces the
-stored row only when its ``feed_offset`` is higher, so replays and
-re-processed batches change nothing; rows with a null id are not stored.
-Each merged batch is a committed version of the table (see
-``plantpulse.sources.versioned``), so a merge that stops is simply redone.
+delivery id). Values are stored as received. A merge appends the batch's
+last copy per id as a new version of the table (see
+``plantpulse.sources.versioned``) and leaves everything else alone, so its
+cost follows the batch and not the table. Readers take the copy with the
+highest ``feed_offset``: replays and re-processed batches change nothing.
+Rows with a null id are not stored. ``compact`` folds the versions into one.
 """
 
 from __future__ import annotations
@@ -14,23 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpulse.operators.merge import upsert_latest
-from plantpulse.sources.versioned import VersionedTable
+from plantpulse.operators.dedupe import keep_last
+from plantpulse.operators.merge import latest_copies
+from plantpulse.sources.versioned import VersionedTable, next_version
 
 
-def merge_batch(table: VersionedTable, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
-    """Merge one batch into ``table`` as version ``batch_id``; returns the new state.
+def current_rows(table: VersionedTable, key: str) -> DataFrame:
+    """The last-arrived copy of every id merged so far."""
+    version, meta = table.latest() or (None, {})
+    return latest_copies(table.history(version, meta.get("since", 0)), key)
 
-    A batch id at or below the last committed version was already merged and
-    is skipped.
-    """
-    latest = table.latest()
-    if latest is not None and latest[0] >= batch_id:
-        return table.read()
-    state = table.read(latest[0]) if latest is not None else None
-    merged = table.write(upsert_latest(state, batch, key), batch_id)
-    table.commit(batch_id)
-    return merged
+
+def merge_batch(table: VersionedTable, batch: DataFrame, key: str, batch_id: int, stream: str | None = None) -> None:
+    """Merge one numbered batch of ``stream``; a batch that was merged before is skipped."""
+    committed = table.latest()
+    version = next_version(committed, stream, batch_id)
+    if version is None:
+        return
+    since = committed[1].get("since", 0) if committed else 0
+    table.write(keep_last(batch.where(F.col(key).isNotNull()), [key]), version)
+    table.commit(version, {"stream": stream, "batch": batch_id, "since": since})
+
+
+def compact(table: VersionedTable, key: str) -> None:
+    """Write the current rows as one version, so that readers need no older one."""
+    committed = table.latest()
+    if committed is not None:
+        version = committed[0] + 1
+        table.write(current_rows(table, key), version)
+        table.commit(version, {**committed[1], "since": version})
 
 
 def offset_batches(feed: DataFrame, batches: int) -> list[tuple[int, int]]:
@@ -48,8 +61,6 @@ def merge_feed(
 ) -> DataFrame:
     """Merge a whole feed into the state table at ``path`` in ascending offset batches."""
     table = VersionedTable(spark, path, schema)
-    state = table.read()
     for i, (lo, hi) in enumerate(offset_batches(feed, batches)):
-        batch = feed.where(F.col("feed_offset").between(lo, hi))
-        state = merge_batch(table, batch, key, i)
-    return state
+        merge_batch(table, feed.where(F.col("feed_offset").between(lo, hi)), key, i)
+    return current_rows(table, key)

@@ -3,25 +3,24 @@
 Instead of recomputing everything, each step takes only the feed rows that
 arrived since the last committed step and:
 
-1. upserts them into two current-state tables holding the last-arrived raw
-   copy of every order id and every delivery id;
+1. appends their last copy per order id and per delivery id to the kept feeds;
 2. finds the affected orders: order ids of new order rows, plus the old and
    new order ids of every delivery id that received a row (a resend can move
-   a delivery to another order);
-3. rebuilds the prepared rows of exactly those orders from the state tables
-   (clean, validate, join) and swaps them in;
-4. recomputes the KPI rows of the affected days only (the old and new order
-   days of the affected orders), however old those days are, so rows landing
-   months late reopen their day.
-
-The result after any sequence of steps equals a full recomputation over all
-rows seen. Every step writes new versions of the four tables and then one
-commit record holding its watermark; a step that stops before that record is
-redone whole, so no row is lost or applied twice (upserts are idempotent).
-The same step serves the scheduled incremental job (rows selected by landing
-time) and the streaming queries (rows of one micro-batch). Steps on one state
-folder must not run concurrently: each writes the version after the last
-committed one.
+   a delivery to another order), and notes them as changed in this step;
+3. rebuilds the prepared rows of exactly those orders (clean, validate, join)
+   and appends them; the rows of an order's latest change are its current
+   ones, and there are none if the order was withdrawn;
+4. appends, per affected day, by how much the additive KPI sums changed. A
+   day's KPIs follow from the total of its changes, however old the day is.
+
+A step therefore writes its own rows and the affected ones only, while all
+others stay where they are. The result after any sequence of steps equals a
+full recomputation over all rows seen. Every step ends with one commit record
+holding its watermark; a step that stops before that record is redone whole,
+so no row is lost or applied twice. ``compact`` folds the steps into one, to
+keep reading fast. The same step serves the scheduled incremental job (rows
+selected by landing time) and the streaming queries (rows of one
+micro-batch). Steps on one state folder must not run concurrently.
 """
 
 from __future__ import annotations
@@ -33,14 +32,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpulse.operators.merge import upsert_latest
+from plantpulse.operators.dedupe import keep_last
+from plantpulse.operators.kpi import KPI_SUMS, delivery_kpi_sums, kpis_from_sums
+from plantpulse.operators.merge import latest_copies
 from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
-from plantpulse.session import ensure_checkpoint_dir
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
-from plantpulse.sources.versioned import VersionedTable
+from plantpulse.sources.versioned import VERSION, VersionedTable
 
 _RUN_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+_CHANGED_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())])
+_SUMS_SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType()), *[T.StructField(c, T.LongType()) for c in KPI_SUMS]]
+)
 
 
 @dataclass
@@ -49,18 +53,20 @@ class ReportState:
 
     orders: VersionedTable
     deliveries: VersionedTable
+    changed: VersionedTable
     prepared: VersionedTable
-    kpi: VersionedTable
+    kpi_changes: VersionedTable
     runs: VersionedTable
 
     @staticmethod
     def at(spark: SparkSession, root: str) -> "ReportState":
         r = root.rstrip("/")
         return ReportState(
-            VersionedTable(spark, f"{r}/orders_state", ORDERS_RAW_SCHEMA),
-            VersionedTable(spark, f"{r}/deliveries_state", DELIVERIES_RAW_SCHEMA),
+            VersionedTable(spark, f"{r}/orders", ORDERS_RAW_SCHEMA),
+            VersionedTable(spark, f"{r}/deliveries", DELIVERIES_RAW_SCHEMA),
+            VersionedTable(spark, f"{r}/changed_orders", _CHANGED_SCHEMA),
             VersionedTable(spark, f"{r}/prepared", layers.PREPARED_SCHEMA),
-            VersionedTable(spark, f"{r}/daily_kpi", layers.KPI_SCHEMA),
+            VersionedTable(spark, f"{r}/kpi_changes", _SUMS_SCHEMA),
             VersionedTable(spark, f"{r}/runs", _RUN_SCHEMA),
         )
 
@@ -69,80 +75,104 @@ class ReportState:
         latest = self.runs.latest()
         return (None, {}) if latest is None else latest
 
-    def _read(self, table: VersionedTable, version: int | None) -> DataFrame:
-        if version is None:
-            return table.spark.createDataFrame([], table.schema)
-        return table.read(version)
+    def _history(self, table: VersionedTable) -> DataFrame:
+        version, meta = self.committed()
+        return table.history(version, meta.get("since", 0))
+
+    def current_orders(self) -> DataFrame:
+        return latest_copies(self._history(self.orders), "order_id")
+
+    def current_deliveries(self) -> DataFrame:
+        return latest_copies(self._history(self.deliveries), "delivery_id")
 
     def current_prepared(self) -> DataFrame:
-        return self._read(self.prepared, self.committed()[0])
+        return _current(self._history(self.prepared), self._history(self.changed))
 
     def current_kpi(self) -> DataFrame:
-        return sort_report(self._read(self.kpi, self.committed()[0]), "date")
+        return _kpi(self._history(self.kpi_changes))
 
-    def current_orders(self) -> DataFrame:
-        return self._read(self.orders, self.committed()[0])
 
-    def current_deliveries(self) -> DataFrame:
-        return self._read(self.deliveries, self.committed()[0])
+def _current(prepared: DataFrame, changed: DataFrame) -> DataFrame:
+    """The prepared rows written at the latest change of their order."""
+    last = changed.groupBy("order_id").agg(F.max(VERSION).alias(VERSION))
+    return prepared.join(last, ["order_id", VERSION], "left_semi").select(*layers.PREPARED_COLUMNS)
+
+
+def _kpi(changes: DataFrame) -> DataFrame:
+    """KPI rows of all days that still have an order."""
+    return sort_report(kpis_from_sums(changes, ["date"]).where(F.col("total_orders") > 0), "date")
+
+
+def _sums(prepared: DataFrame, sign: int) -> DataFrame:
+    sums = delivery_kpi_sums(prepared, ["order_day"]).withColumnRenamed("order_day", "date")
+    return sums.select("date", *[(F.col(c) * sign).alias(c) for c in KPI_SUMS])
 
 
 def apply_step(
     state: ReportState,
     orders_batch: DataFrame,
     deliveries_batch: DataFrame,
-    version: int,
     meta: dict,
     before_commit: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Apply one batch of raw feed rows and commit it as ``version`` with ``meta``.
+    """Apply one batch of raw feed rows and commit it with ``meta`` and its version as ``step``.
 
-    ``before_commit``, if given, receives the new KPI table and the version
-    after everything is written and before the commit, to write outputs
-    derived from it (for example an alert log) under the same version.
+    ``before_commit``, if given, receives the new KPI table and the new
+    version after everything is written and before the commit, to write
+    outputs derived from it (for example an alert log) under that version.
     """
-    prev, _ = state.committed()
-    if prev is not None and prev >= version:
-        return  # already applied (a redelivered batch)
-    spark = state.orders.spark
-    ensure_checkpoint_dir(spark)
-    old_o = state._read(state.orders, prev)
-    old_d = state._read(state.deliveries, prev)
-    old_p = state._read(state.prepared, prev)
-    old_k = state._read(state.kpi, prev)
-
-    new_o = state.orders.write(upsert_latest(old_o, orders_batch, "order_id"), version)
-    new_d = state.deliveries.write(upsert_latest(old_d, deliveries_batch, "delivery_id"), version)
-
-    touched = deliveries_batch.where(F.col("delivery_id").isNotNull()).select("delivery_id").distinct()
-    affected = (
-        orders_batch.select("order_id")
-        .unionByName(old_d.join(touched, "delivery_id", "left_semi").select("order_id"))
-        .unionByName(deliveries_batch.where(F.col("delivery_id").isNotNull()).select("order_id"))
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-        .checkpoint()
+    prev, before = state.committed()
+    since = before.get("since", 0)
+    version = 0 if prev is None else prev + 1
+
+    new_o = state.orders.write(keep_last(orders_batch.where(F.col("order_id").isNotNull()), ["order_id"]), version)
+    new_d = state.deliveries.write(
+        keep_last(deliveries_batch.where(F.col("delivery_id").isNotNull()), ["delivery_id"]), version
+    )
+    orders, deliveries = state.orders.history(version, since), state.deliveries.history(version, since)
+
+    # All copies of the batch's deliveries, so both the old and the new order of a moved one.
+    named = deliveries.join(new_d.select("delivery_id"), "delivery_id", "left_semi").select("order_id")
+    affected = state.changed.write(
+        new_o.select("order_id").unionByName(named).where(F.col("order_id").isNotNull()).distinct(), version
+    )
+
+    # A delivery's last copy may name another order than an earlier one did: choose it before the order filter.
+    candidates = deliveries.join(affected, "order_id", "left_semi").select("delivery_id").distinct()
+    orders_hit = latest_copies(orders.join(affected, "order_id", "left_semi"), "order_id")
+    deliveries_hit = latest_copies(deliveries.join(candidates, "delivery_id", "left_semi"), "delivery_id")
+    fresh = state.prepared.write(
+        layers.prepared_orders(
+            layers.clean_orders(orders_hit),
+            layers.clean_deliveries(deliveries_hit.join(affected, "order_id", "left_semi")),
+        ),
+        version,
     )
-    orders_hit = new_o.join(affected, "order_id", "left_semi")
-    deliveries_hit = new_d.join(affected, "order_id", "left_semi")
-    fresh = layers.prepared_orders(layers.clean_orders(orders_hit), layers.clean_deliveries(deliveries_hit))
-    kept = old_p.join(affected, "order_id", "left_anti")
-    new_p = state.prepared.write(kept.unionByName(fresh), version)
-
-    days = (
-        old_p.join(affected, "order_id", "left_semi")
-        .select("order_day")
-        .unionByName(new_p.join(affected, "order_id", "left_semi").select("order_day"))
-        .where(F.col("order_day").isNotNull())
-        .distinct()
-        .checkpoint()
+
+    replaced = _current(
+        state.prepared.history(prev, since).join(affected, "order_id", "left_semi"),
+        state.changed.history(prev, since).join(affected, "order_id", "left_semi"),
     )
-    kept_k = old_k.join(days.withColumnRenamed("order_day", "date"), "date", "left_anti")
-    fresh_k = layers.daily_kpi(new_p.join(days, "order_day", "left_semi"))
-    new_k = state.kpi.write(kept_k.unionByName(fresh_k), version)
+    changes = _sums(fresh, 1).unionByName(_sums(replaced, -1))
+    state.kpi_changes.write(changes.groupBy("date").agg(*[F.sum(c).alias(c) for c in KPI_SUMS]), version)
     if before_commit is not None:
-        before_commit(new_k, version)
-    state.runs.commit(version, meta)
+        before_commit(_kpi(state.kpi_changes.history(version, since)), version)
+    state.runs.commit(version, {**meta, "since": since, "step": version})
+
+
+def compact(state: ReportState) -> None:
+    """Write the current rows of all tables as one version, so that readers need no older one."""
+    prev, meta = state.committed()
+    if prev is None:
+        return
+    version = prev + 1
+    prepared = state.prepared.write(state.current_prepared(), version)
+    state.changed.write(prepared.select("order_id").distinct(), version)
+    state.orders.write(state.current_orders(), version)
+    state.deliveries.write(state.current_deliveries(), version)
+    sums = state._history(state.kpi_changes).groupBy("date").agg(*[F.sum(c).alias(c) for c in KPI_SUMS])
+    state.kpi_changes.write(sums.where(F.col("_orders") > 0), version)
+    state.runs.commit(version, {**meta, "since": version})
 
 
 def run_incremental(
@@ -164,8 +194,7 @@ def run_incremental(
         return state.current_kpi()
     upper = F.col("ingested_at") <= F.lit(cut).cast("timestamp_ntz")
     window = upper if prev_cut is None else (F.col("ingested_at") > F.lit(prev_cut).cast("timestamp_ntz")) & upper
-    version = 0 if prev is None else prev + 1
-    apply_step(state, orders_raw.where(window), deliveries_raw.where(window), version, {"cut": cut})
+    apply_step(state, orders_raw.where(window), deliveries_raw.where(window), {"cut": cut})
     return state.current_kpi()
 
 

@@ -3,11 +3,13 @@
 A state table lives in a folder: each version's rows in ``v=<n>/`` and, once
 those rows are completely written, a small commit record in
 ``_commits/<n>/`` carrying the version's metadata (for example the
-watermark of the run that wrote it). Readers see the highest committed
-version only. A writer that stops before its commit record leaves a
-half-written version folder that nobody reads; redoing the work writes the
-same version again, overwriting it. Nothing is deleted: older versions stay
-readable until an operator removes them.
+watermark of the run that wrote it). A writer that stops before its commit
+record leaves a half-written version folder that nobody reads; redoing the
+work writes the same version again, overwriting it. Nothing is deleted.
+
+A version can hold the whole table (``read``) or only the rows that a step
+changed (``history``), so that a small step writes little however large the
+table has become.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VERSION = "v"  # the column that tells which version a row of ``history`` was written in
+
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("meta", T.StringType())])
 
 
@@ -55,6 +59,13 @@ class VersionedTable:
             version = latest[0]
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
+    def history(self, version: int | None, since: int = 0) -> DataFrame:
+        """Rows of all versions from ``since`` to ``version``, with their version in ``v``; none for None."""
+        schema = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path).where(F.col(VERSION).between(since, version))
+
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as the rows of ``version`` (overwriting a half-written attempt).
 
@@ -68,3 +79,22 @@ class VersionedTable:
         """Make ``version`` the latest visible version."""
         record = self.spark.createDataFrame([(version, json.dumps(meta or {}))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{version}")
+
+
+def next_version(committed: tuple[int, dict] | None, stream: str | None, batch_id: int) -> int | None:
+    """The version for a numbered batch of ``stream``, or None if that batch is committed already.
+
+    Batch numbers only mean something within one stream. If another stream
+    wrote the table (its checkpoint folder was lost or replaced, so numbers
+    start again at 0), its batches would be taken for old ones; that is an
+    error, not a skip.
+    """
+    if committed is None:
+        return 0
+    version, meta = committed
+    if meta.get("stream") != stream:
+        raise ValueError(
+            f"the table was written by stream {meta.get('stream')}, not {stream}: "
+            "restore that stream's checkpoint, or start with an empty output folder"
+        )
+    return None if batch_id <= meta["batch"] else version + 1

@@ -1,14 +1,20 @@
 """Streaming queries: order state, prepared table and KPIs, DQ counts and orphans.
 
-* ``start_order_state``: the last-arrived row per order id, kept in Spark's
-  own state store by a streaming aggregation (``max_by`` on the offset) and
-  merged, per micro-batch, into a versioned current-state table.
+* ``start_order_state``: the last-arrived row per order id, merged per
+  micro-batch into a current-state table.
 * ``start_report``: both feeds as one stream; each micro-batch is applied by
-  the incremental step (``plantpulse.plans.incremental``), which upserts the
-  key state, rebuilds the prepared rows of the affected orders (updating or
-  withdrawing earlier output) and recomputes the affected KPI days.
-* ``start_dq_counts``: running per-order-id counts and the set of pending
-  orphan deliveries; an orphan is withdrawn once its order id is read.
+  the incremental step (``plantpulse.plans.incremental``), which rebuilds the
+  prepared rows of the affected orders (updating or withdrawing earlier
+  output) and adjusts the affected KPI days.
+* ``start_dq_counts``: running per-order-id counts and the deliveries whose
+  order id was not known on arrival; one of them stops being an orphan once
+  its order id is read.
+* ``start_closing_report``: daily KPIs that stay fixed once a day has closed
+  (``plantpulse.plans.closing``).
+
+Every micro-batch appends to its tables and names its stream in the commit
+record. A query whose checkpoint was lost or replaced stops with an error
+instead of taking new batches for old ones.
 
 Each ``start_*`` returns the running ``StreamingQuery``; the ``*_result``
 functions read the committed output.
@@ -22,22 +28,28 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.operators import quality as q
-from plantpulse.operators.merge import upsert_latest
 from plantpulse.operators.ordering import sort_report
-from plantpulse.plans import incremental
+from plantpulse.plans import current_state, incremental
 from plantpulse.plans import monitoring as mon
+from plantpulse.plans.closing import closing_time, kpi_at_closing
 from plantpulse.plans.jobs import ALERT_SCHEMA
+from plantpulse.plans.layers import KPI_COLUMNS, KPI_SCHEMA
 from plantpulse.sources.feeds import DELIVERIES_RAW, DELIVERIES_RAW_SCHEMA, ORDERS_RAW, ORDERS_RAW_SCHEMA
-from plantpulse.sources.versioned import VersionedTable
+from plantpulse.sources.versioned import VERSION, VersionedTable, next_version
 from plantpulse.streaming.sources import split_tagged, tagged_union
 
 
-def _start(df: DataFrame, fn, checkpoint: str, mode: str = "append", available_now: bool = True) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _stream_of(batch: DataFrame) -> str:
+    """The id that Spark keeps for the running query in its checkpoint folder."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 # -- order state ----------------------------------------------------------------
 
 
@@ -47,29 +59,16 @@ def order_state_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def start_order_state(orders: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the highest-offset row per non-null order id, continuously."""
-    spark = orders.sparkSession
-    table = order_state_table(spark, root)
-    cols = ORDERS_RAW_SCHEMA.fieldNames()
-    latest = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*cols), "feed_offset").alias("r"))
-        .select("r.*")
-    )
+    table = order_state_table(orders.sparkSession, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        committed = table.latest()
-        if committed is not None and committed[0] >= batch_id:
-            return
-        state = table.read(committed[0]) if committed is not None else None
-        table.write(upsert_latest(state, batch, "order_id"), batch_id)
-        table.commit(batch_id)
+        current_state.merge_batch(table, batch, "order_id", batch_id, _stream_of(batch))
 
-    return _start(latest, apply, checkpoint, "update", available_now)
+    return _start(orders, apply, checkpoint, available_now)
 
 
 def order_state_result(spark: SparkSession, root: str) -> DataFrame:
-    return order_state_table(spark, root).read()
+    return current_state.current_rows(order_state_table(spark, root), "order_id")
 
 
 # -- prepared table, KPIs and alerts -------------------------------------------------
@@ -101,10 +100,12 @@ def start_report(
         alerts.write(mon.volume_drop_alerts(kpi, threshold), version)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        o, d = split_tagged(batch)
-        incremental.apply_step(state, o, d, batch_id, {"batch": batch_id}, before_commit=write_alerts)
+        stream = _stream_of(batch)
+        if next_version(state.runs.latest(), stream, batch_id) is not None:
+            o, d = split_tagged(batch)
+            incremental.apply_step(state, o, d, {"stream": stream, "batch": batch_id}, before_commit=write_alerts)
 
-    return _start(tagged_union(orders, deliveries), apply, checkpoint, "append", available_now)
+    return _start(tagged_union(orders, deliveries), apply, checkpoint, available_now)
 
 
 def prepared_result(spark: SparkSession, root: str) -> DataFrame:
@@ -118,11 +119,11 @@ def kpi_result(spark: SparkSession, root: str) -> DataFrame:
 def alerts_result(spark: SparkSession, root: str) -> DataFrame:
     """The alert log as of the last committed micro-batch."""
     state = incremental.ReportState.at(spark, root)
-    version, _ = state.committed()
+    version, meta = state.committed()
     table = alert_table(spark, root)
     if version is None:
         return spark.createDataFrame([], table.schema)
-    return sort_report(table.read(version), "date")
+    return sort_report(table.read(meta["step"]), "date")
 
 
 # -- data-quality counts and orphans ------------------------------------------------
@@ -153,52 +154,53 @@ def start_dq_counts(
 
     Per order id (null as one id) the rows, missing-supplier rows and
     non-positive-quantity rows are summed; duplicates are rows minus ids.
-    Deliveries whose order id (null-safe) is not among the ids read so far
-    are pending orphans and leave the set when their order arrives.
+    A micro-batch appends its own counts, and those of its deliveries whose
+    order id (null-safe) is not among the ids read so far.
     """
     spark = orders.sparkSession
     keys, pending, runs = _dq_tables(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        committed = runs.latest()
-        if committed is not None and committed[0] >= batch_id:
+        stream = _stream_of(batch)
+        version = next_version(runs.latest(), stream, batch_id)
+        if version is None:
             return
-        prev = committed[0] if committed is not None else None
         o, d = split_tagged(batch)
         counts = o.groupBy("order_id").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("supplier_id").isNull()).alias("missing_supplier"),
             F.count_if(F.col("quantity") <= 0).alias("invalid_quantity"),
         )
-        if prev is not None:
-            counts = keys.read(prev).unionByName(counts)
-        merged = counts.groupBy("order_id").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "missing_supplier", "invalid_quantity")]
-        )
-        new_keys = keys.write(merged, batch_id)
-        waiting = d if prev is None else pending.read(prev).unionByName(d)
-        still = waiting.join(
-            new_keys.select(F.col("order_id").alias("__k")), F.col("order_id").eqNullSafe(F.col("__k")), "left_anti"
-        )
-        pending.write(still, batch_id)
-        runs.commit(batch_id)
+        keys.write(counts, version)
+        pending.write(_without_order(d, keys.history(version)), version)
+        runs.commit(version, {"stream": stream, "batch": batch_id})
+
+    return _start(tagged_union(orders, deliveries), apply, checkpoint, available_now)
+
 
-    return _start(tagged_union(orders, deliveries), apply, checkpoint, "append", available_now)
+def _without_order(deliveries: DataFrame, keys: DataFrame) -> DataFrame:
+    """Deliveries whose order id (null-safe) is not among ``keys``."""
+    known = keys.select(F.col("order_id").alias("__k"))
+    return deliveries.join(known, F.col("order_id").eqNullSafe(F.col("__k")), "left_anti")
+
+
+def _committed_version(runs: VersionedTable) -> int | None:
+    committed = runs.latest()
+    return None if committed is None else committed[0]
 
 
 def orphan_result(spark: SparkSession, root: str) -> DataFrame:
     keys, pending, runs = _dq_tables(spark, root)
-    committed = runs.latest()
-    if committed is None:
-        return spark.createDataFrame([], DELIVERIES_RAW_SCHEMA)
-    return pending.read(committed[0])
+    version = _committed_version(runs)
+    return _without_order(pending.history(version), keys.history(version)).drop(VERSION)
 
 
 def dq_counts_result(spark: SparkSession, root: str, run_time: str | None = None) -> DataFrame:
     """The four report checks from the running counts, stamped with ``run_time`` (default: now)."""
     keys, pending, runs = _dq_tables(spark, root)
-    committed = runs.latest()
-    key_counts = keys.read(committed[0]) if committed is not None else spark.createDataFrame([], _KEY_COUNTS)
+    key_counts = keys.history(_committed_version(runs)).groupBy("order_id").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "missing_supplier", "invalid_quantity")]
+    )
     totals = key_counts.agg(
         F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("_u"),
         F.coalesce(F.sum("missing_supplier"), F.lit(0)).alias("_r0"),
@@ -226,24 +228,27 @@ def dq_counts_result(spark: SparkSession, root: str, run_time: str | None = None
     return q.report([order_part, orphan_part], run_time)
 
 
-# -- daily KPIs with a lateness allowance --------------------------------------------
+# -- daily KPIs that close ------------------------------------------------------------
 
+_CLOSING_SCHEMA = T.StructType([*KPI_SCHEMA.fields, T.StructField("is_closed", T.BooleanType())])
 
-def within_allowance(feed: DataFrame, allowance_days: int) -> DataFrame:
-    """Rows that landed at most ``allowance_days`` after their source update time.
 
-    Lateness is judged per row (landing time minus update time), so the kept
-    rows do not depend on how the stream was cut into micro-batches. A row
-    whose update time does not parse cannot be judged and is kept.
-    """
-    from plantpulse.functions.time import parse_timestamp_exact
+def _closing_tables(spark: SparkSession, root: str) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
+    r = root.rstrip("/")
+    return (
+        VersionedTable(spark, f"{r}/orders", ORDERS_RAW_SCHEMA),
+        VersionedTable(spark, f"{r}/deliveries", DELIVERIES_RAW_SCHEMA),
+        VersionedTable(spark, f"{r}/daily_kpi", _CLOSING_SCHEMA),
+    )
 
-    updated = parse_timestamp_exact("updated_at")
-    late = F.timestamp_diff("MICROSECOND", updated, F.col("ingested_at")) > F.lit(allowance_days * 86_400_000_000)
-    return feed.where(~F.coalesce(late, F.lit(False)))
 
+def _last_landing(feed: DataFrame, before: str | None) -> str | None:
+    """The latest landing time of ``feed`` or ``before``, as text that sorts by time."""
+    seen = feed.agg(F.date_format(F.max("ingested_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()[0][0]
+    return max(filter(None, [before, seen]), default=None)
 
-def start_watermarked_report(
+
+def start_closing_report(
     orders: DataFrame,
     deliveries: DataFrame,
     root: str,
@@ -251,37 +256,54 @@ def start_watermarked_report(
     allowance_days: int = 7,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily KPIs that drop rows landing more than ``allowance_days`` late.
+    """Daily KPIs that no longer change once both feeds have passed a day's closing time.
 
-    The landing clock (latest ``ingested_at`` read) is committed with every
-    micro-batch; a day counts as closed once the clock passes the end of the
-    day plus the allowance, after which only late rows, which are dropped,
-    could still concern it.
+    Each micro-batch recomputes the days that were open before it and writes
+    them with ``is_closed``. A closed day is final and never computed again.
     """
     spark = orders.sparkSession
-    state = incremental.ReportState.at(spark, root)
+    kept_orders, kept_deliveries, kpi = _closing_tables(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        stream, committed = _stream_of(batch), kpi.latest()
+        version = next_version(committed, stream, batch_id)
+        if version is None:
+            return
+        before = committed[1] if committed else {"allowance_days": allowance_days}
+        if before["allowance_days"] != allowance_days:
+            raise ValueError(f"days were closed after {before['allowance_days']} days so far, not {allowance_days}")
         o, d = split_tagged(batch)
-        _, meta = state.committed()
-        seen = o.select("ingested_at").unionByName(d.select("ingested_at")).agg(F.max("ingested_at")).collect()[0][0]
-        clock = max(filter(None, [meta.get("clock"), seen.strftime("%Y-%m-%d %H:%M:%S.%f") if seen else None]), default=None)
-        incremental.apply_step(
-            state,
-            within_allowance(o, allowance_days),
-            within_allowance(d, allowance_days),
-            batch_id,
-            {"batch": batch_id, "clock": clock},
+        landed = [
+            _last_landing(kept_orders.write(o, version), before.get("orders_landed")),
+            _last_landing(kept_deliveries.write(d, version), before.get("deliveries_landed")),
+        ]
+        clock = min(landed) if all(landed) else None
+        days = kpi_at_closing(
+            kept_orders.history(version).drop(VERSION),
+            kept_deliveries.history(version).drop(VERSION),
+            allowance_days,
+            before.get("clock"),
+        )
+        closed = closing_time("date", allowance_days) <= F.lit(clock).cast("timestamp_ntz")
+        kpi.write(days.withColumn("is_closed", F.coalesce(closed, F.lit(False))), version)
+        kpi.commit(
+            version,
+            {
+                "stream": stream,
+                "batch": batch_id,
+                "allowance_days": allowance_days,
+                "orders_landed": landed[0],
+                "deliveries_landed": landed[1],
+                "clock": clock,
+            },
         )
 
-    return _start(tagged_union(orders, deliveries), apply, checkpoint, "append", available_now)
+    return _start(tagged_union(orders, deliveries), apply, checkpoint, available_now)
 
 
-def watermarked_kpi_result(spark: SparkSession, root: str, allowance_days: int = 7) -> DataFrame:
-    """KPI rows with ``is_closed``: true once the landing clock passed day end plus the allowance."""
-    state = incremental.ReportState.at(spark, root)
-    _, meta = state.committed()
-    clock = meta.get("clock")
-    closes = F.date_add(F.col("date"), 1 + allowance_days).cast("timestamp_ntz")
-    closed = F.lit(False) if clock is None else closes <= F.lit(clock).cast("timestamp_ntz")
-    return state.current_kpi().withColumn("is_closed", closed)
+def closing_kpi_result(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """All closed days and the open ones as of ``version`` (default: the last committed)."""
+    kpi = _closing_tables(spark, root)[2]
+    version = _committed_version(kpi) if version is None else version
+    shown = F.col("is_closed") | (F.col(VERSION) == F.lit(version))
+    return sort_report(kpi.history(version).where(shown).select(*KPI_COLUMNS, "is_closed"), "date")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from plantpulse.operators.merge import upsert_latest
+from plantpulse.operators.merge import latest_copies
 from plantpulse.plans import current_state
 from plantpulse.plans import diagnostics as diag
 from plantpulse.sources import feeds
@@ -23,19 +24,39 @@ def test_replayed_and_stale_batches_change_nothing(spark, small, scratch_dir):
     d = feeds.read_deliveries_raw(spark, small)
     table = VersionedTable(spark, f"{scratch_dir}/state", feeds.DELIVERIES_RAW_SCHEMA)
     current_state.merge_batch(table, d, "delivery_id", 0)
-    before = table.read()
+    before = current_state.current_rows(table, "delivery_id")
     # The same batch again under a new batch id, and an older copy of every row.
-    again = current_state.merge_batch(table, d, "delivery_id", 1)
+    current_state.merge_batch(table, d, "delivery_id", 1)
+    assert same_rows(before, current_state.current_rows(table, "delivery_id"))
     stale = d.withColumn("feed_offset", F.col("feed_offset") - 1_000_000).withColumn("order_id", F.lit("X"))
-    after = current_state.merge_batch(table, stale, "delivery_id", 2)
-    assert same_rows(before, again) and same_rows(before, after)
+    current_state.merge_batch(table, stale, "delivery_id", 2)
+    assert same_rows(before, current_state.current_rows(table, "delivery_id"))
     # A batch id already committed is skipped.
-    assert same_rows(current_state.merge_batch(table, stale, "delivery_id", 1), before)
+    current_state.merge_batch(table, stale, "delivery_id", 1)
+    assert table.latest()[0] == 2
+    current_state.compact(table, "delivery_id")
+    assert same_rows(before, current_state.current_rows(table, "delivery_id"))
+    assert same_rows(before, table.read())
 
 
-def test_upsert_prefers_stored_row_on_equal_offset(spark):
-    schema = "k string, feed_offset bigint, v string"
-    state = spark.createDataFrame([("a", 5, "stored")], schema)
-    batch = spark.createDataFrame([("a", 5, "incoming"), ("b", 1, "new"), (None, 9, "no key")], schema)
-    got = sorted(tuple(r) for r in upsert_latest(state, batch, "k").collect())
+def test_a_merge_writes_only_its_own_rows(spark, small, scratch_dir):
+    o = feeds.read_orders_raw(spark, small)
+    table = VersionedTable(spark, f"{scratch_dir}/state", feeds.ORDERS_RAW_SCHEMA)
+    current_state.merge_batch(table, o, "order_id", 0)
+    current_state.merge_batch(table, o.where("order_id IS NOT NULL").limit(1), "order_id", 1)
+    assert table.read(1).count() == 1
+
+
+def test_batches_of_another_stream_are_an_error(spark, small, scratch_dir):
+    o = feeds.read_orders_raw(spark, small)
+    table = VersionedTable(spark, f"{scratch_dir}/state", feeds.ORDERS_RAW_SCHEMA)
+    current_state.merge_batch(table, o, "order_id", 0, stream="first")
+    with pytest.raises(ValueError, match="written by stream first"):
+        current_state.merge_batch(table, o, "order_id", 0, stream="second")
+
+
+def test_the_row_merged_first_wins_on_equal_offset(spark):
+    schema = "k string, feed_offset bigint, row string, v bigint"
+    rows = [("a", 5, "stored", 0), ("a", 5, "incoming", 1), ("b", 1, "new", 1), (None, 9, "no key", 1)]
+    got = sorted(tuple(r) for r in latest_copies(spark.createDataFrame(rows, schema), "k").collect())
     assert got == [("a", 5, "stored"), ("b", 1, "new")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from plantpulse.plans import incremental, layers
 from plantpulse.sources import feeds
 from tests.compare import same_rows
@@ -25,6 +27,9 @@ def test_runs_in_any_split_equal_full(spark, odd, scratch_dir):
     # Repeating the last cut changes nothing.
     again = incremental.run_incremental(spark, o, d, root, cuts[-1])
     assert _same(again, full_kpi)
+    incremental.compact(state)
+    assert _same(state.current_kpi(), full_kpi)
+    assert _same(state.current_prepared(), full_prepared)
 
 
 def test_restart_after_stop_before_commit(spark, small, scratch_dir):
@@ -38,3 +43,23 @@ def test_restart_after_stop_before_commit(spark, small, scratch_dir):
     state.prepared.write(state.current_prepared().limit(1), 1)
     kpi = incremental.run_incremental(spark, o, d, root, cuts[1])
     assert _same(kpi, layers.daily_kpi(layers.prepared_from_raw(o, d)))
+
+
+def test_a_small_late_batch_writes_only_what_it_affects(spark, small, scratch_dir):
+    o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
+    state = incremental.ReportState.at(spark, f"{scratch_dir}/inc")
+    incremental.apply_step(state, o, d, {})
+    before = state.current_prepared()
+    order = before.where("delivery_id IS NOT NULL").orderBy("order_id").first()
+    # A correction that makes the order invalid, made up for the test.
+    late = o.where(F.col("order_id") == order["order_id"]).limit(1).withColumns(
+        {"feed_offset": F.lit(10**9).cast("bigint"), "quantity": F.lit(-1).cast("bigint")}
+    )
+    incremental.apply_step(state, late, d.limit(0), {})
+    assert state.orders.read(1).count() == 1
+    assert state.deliveries.read(1).count() == 0
+    assert state.prepared.read(1).count() == 0
+    assert [r["date"] for r in state.kpi_changes.read(1).collect()] == [order["order_day"]]
+    full = layers.prepared_from_raw(o.unionByName(late), d)
+    assert _same(state.current_prepared(), full)
+    assert _same(state.current_kpi(), layers.daily_kpi(full))

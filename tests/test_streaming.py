@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from plantpulse.plans import layers
@@ -60,16 +64,47 @@ def test_report_and_dq_streams_with_restart(spark, odd, scratch_dir):
     assert _same(sq.order_state_result(spark, f"{scratch_dir}/state"), want_state)
 
 
-def test_watermarked_kpi_drops_only_late_rows(spark, small, scratch_dir):
+def _closing_run(spark, orders, deliveries, folder, batches):
+    """Land the feeds in so many pieces and run the closing report over them."""
+    _land(orders, f"{folder}/orders", list(enumerate(offset_batches(orders, batches))))
+    _land(deliveries, f"{folder}/deliveries", list(enumerate(offset_batches(deliveries, batches))))
+    sq.start_closing_report(
+        order_stream(spark, f"{folder}/orders/*", 1),
+        delivery_stream(spark, f"{folder}/deliveries/*", 1),
+        f"{folder}/out",
+        f"{folder}/checkpoint",
+        allowance_days=2,
+    ).awaitTermination()
+    return f"{folder}/out"
+
+
+def test_closed_days_never_change(spark, small, scratch_dir):
     o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
-    land = f"{scratch_dir}/landing"
-    _land(o, f"{land}/orders", list(enumerate(offset_batches(o, 3))))
-    _land(d, f"{land}/deliveries", list(enumerate(offset_batches(d, 3))))
-    os_, ds = order_stream(spark, f"{land}/orders/*", 1), delivery_stream(spark, f"{land}/deliveries/*", 1)
-    sq.start_watermarked_report(os_, ds, f"{scratch_dir}/out", f"{scratch_dir}/ck", allowance_days=2).awaitTermination()
-    got = sq.watermarked_kpi_result(spark, f"{scratch_dir}/out", allowance_days=2)
-    kept_o, kept_d = sq.within_allowance(o, 2), sq.within_allowance(d, 2)
-    assert kept_o.count() < o.count()
-    want = layers.daily_kpi(layers.prepared_from_raw(kept_o, kept_d))
-    assert _same(got.drop("is_closed"), want)
-    assert got.where("is_closed").count() > 0
+    out = _closing_run(spark, o, d, f"{scratch_dir}/four", 4)
+    versions = [{r["date"]: r for r in sq.closing_kpi_result(spark, out, v).collect()} for v in range(4)]
+    for earlier, later in zip(versions, versions[1:]):
+        closed = {day: r for day, r in earlier.items() if r["is_closed"]}
+        assert closed and all(later[day] == r for day, r in closed.items())
+    # The cut into micro-batches does not matter.
+    other = _closing_run(spark, o, d, f"{scratch_dir}/two", 2)
+    assert _same(sq.closing_kpi_result(spark, other), sq.closing_kpi_result(spark, out))
+    # A closed day shows what a full report would have shown at its closing time.
+    days = sorted(day for day, r in versions[-1].items() if r["is_closed"])
+    for day in days[:: len(days) // 3]:
+        landed = F.col("ingested_at") < F.lit(str(day + timedelta(days=3))).cast("timestamp_ntz")
+        report = layers.daily_kpi(layers.prepared_from_raw(o.where(landed), d.where(landed)))
+        assert report.where(F.col("date") == day).first() == versions[-1][day][:5]
+
+
+def test_a_lost_checkpoint_is_an_error(spark, small, scratch_dir):
+    o = feeds.read_orders_raw(spark, small)
+    _land(o, f"{scratch_dir}/orders", list(enumerate(offset_batches(o, 1))))
+
+    def run(checkpoint):
+        stream = order_stream(spark, f"{scratch_dir}/orders/*")
+        sq.start_order_state(stream, f"{scratch_dir}/out", f"{scratch_dir}/{checkpoint}").awaitTermination()
+
+    run("first")
+    run("first")
+    with pytest.raises(StreamingQueryException, match="restore that stream's checkpoint"):
+        run("second")

@@ -110,3 +110,50 @@ def test_status_noise_variants_standardize(spark, orders):
     picked = changed.where(F.col("status").isin(dp.ORDER_STATUS_VARIANTS))
     assert picked.where(standardize_order_status("status") == "UNKNOWN").count() == 0
     assert picked.select("status").distinct().count() == 4
+
+
+@pytest.fixture(scope="module")
+def made_up_deliveries(spark):
+    """400 deliveries invented for the test; every fourth quantity is null, zero, positive or negative."""
+    quantity = F.element_at(F.array(F.lit(None).cast("bigint"), F.lit(0), F.lit(7), F.lit(-7)), (F.col("id") % 4 + 1).cast("int"))
+    return spark.range(400).select(
+        F.concat(F.lit("d"), "id").alias("delivery_id"),
+        F.col("id").alias("feed_offset"),
+        quantity.alias("delivered_quantity"),
+        F.lit("Late").alias("delivery_status"),
+    )
+
+
+def _by_offset(df):
+    return {r.feed_offset: r for r in df.collect()}
+
+
+def test_duplicate_deliveries_are_exact_copies_under_new_offsets(made_up_deliveries):
+    before = _by_offset(made_up_deliveries)
+    after = _by_offset(dp.inject_duplicate_deliveries(made_up_deliveries))
+    copies = [r for offset, r in after.items() if offset not in before]
+    assert len(after) == 410 and len(copies) == 10
+    assert {offset: after[offset] for offset in before} == before
+    originals = {r.delivery_id: r for r in before.values()}
+    assert all(r.feed_offset > 399 for r in copies)
+    assert all(r.delivered_quantity == originals[r.delivery_id].delivered_quantity for r in copies)
+    assert len({r.delivery_id for r in copies}) == 10
+
+
+def test_negative_deliveries_keep_null_and_zero(made_up_deliveries):
+    before = _by_offset(made_up_deliveries)
+    after = _by_offset(dp.inject_negative_delivered_quantities(made_up_deliveries, frac=1.0))
+    for offset, row in before.items():
+        old = row.delivered_quantity
+        assert after[offset].delivered_quantity == (None if old is None else -abs(old))
+    some = _by_offset(dp.inject_negative_delivered_quantities(made_up_deliveries))
+    assert len(some) == 400 and sum(some[k] != before[k] for k in before) <= 4
+
+
+def test_delivery_status_noise_touches_its_share_of_labels_only(made_up_deliveries):
+    before = _by_offset(made_up_deliveries)
+    after = _by_offset(dp.inject_delivery_status_noise(made_up_deliveries))
+    changed = [offset for offset in before if after[offset] != before[offset]]
+    assert len(changed) == 12
+    assert all(after[k].delivery_status in dp.DELIVERY_STATUS_VARIANTS for k in changed)
+    assert all(after[k].delivered_quantity == before[k].delivered_quantity for k in changed)

@@ -140,7 +140,7 @@ def delivery_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undelivered_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.undelivered_orders(_prepared(spark, folder))
+    return reports.undelivered_orders(clean_orders(spark, folder), clean_deliveries(spark, folder))
 
 
 def orders_with_reference_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.functions.time import day_of
 from plantpulse.operators.kpi import delivery_kpi_sums, delivery_kpis, kpis_from_sums
 from plantpulse.plans.layers import KPI_COLUMNS
 from plantpulse.operators.ordering import sort_report
@@ -75,10 +76,17 @@ def delivery_delay_histogram(prepared: DataFrame) -> DataFrame:
     )
 
 
-def undelivered_orders(prepared: DataFrame) -> DataFrame:
+def undelivered_orders(orders_clean: DataFrame, deliveries_clean: DataFrame) -> DataFrame:
     """Clean orders without any clean delivery of exactly equal order id text."""
-    return prepared.where(F.col("has_delivery") == 0).select(
-        "order_id", "plant_id", "supplier_id", "order_day", "expected_delivery_date", "quantity", "status"
+    delivered = deliveries_clean.select("order_id").distinct()
+    return orders_clean.join(delivered, "order_id", "left_anti").select(
+        "order_id",
+        "plant_id",
+        "supplier_id",
+        day_of("order_date").alias("order_day"),
+        "expected_delivery_date",
+        "quantity",
+        "status",
     )
 
 

@@ -37,6 +37,7 @@ from plantpulse.operators.kpi import KPI_SUMS, delivery_kpi_sums, kpis_from_sums
 from plantpulse.operators.merge import latest_copies
 from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
+from plantpulse.session import ensure_checkpoint_dir
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
 from plantpulse.sources.versioned import VERSION, VersionedTable
 
@@ -124,6 +125,7 @@ def apply_step(
     prev, before = state.committed()
     since = before.get("since", 0)
     version = 0 if prev is None else prev + 1
+    ensure_checkpoint_dir(state.orders.spark)
 
     new_o = state.orders.write(keep_last(orders_batch.where(F.col("order_id").isNotNull()), ["order_id"]), version)
     new_d = state.deliveries.write(
@@ -141,13 +143,10 @@ def apply_step(
     candidates = deliveries.join(affected, "order_id", "left_semi").select("delivery_id").distinct()
     orders_hit = latest_copies(orders.join(affected, "order_id", "left_semi"), "order_id")
     deliveries_hit = latest_copies(deliveries.join(candidates, "delivery_id", "left_semi"), "delivery_id")
-    fresh = state.prepared.write(
-        layers.prepared_orders(
-            layers.clean_orders(orders_hit),
-            layers.clean_deliveries(deliveries_hit.join(affected, "order_id", "left_semi")),
-        ),
-        version,
-    )
+    # The join reads both sides several times; the checkpoints keep it from repeating the search.
+    clean_o = layers.clean_orders(orders_hit).checkpoint()
+    clean_d = layers.clean_deliveries(deliveries_hit.join(affected, "order_id", "left_semi")).checkpoint()
+    fresh = state.prepared.write(layers.prepared_orders(clean_o, clean_d), version)
 
     replaced = _current(
         state.prepared.history(prev, since).join(affected, "order_id", "left_semi"),

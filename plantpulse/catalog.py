@@ -15,6 +15,7 @@ from plantpulse.functions.stamps import run_time_text
 from plantpulse.plans import current_state, incremental
 from plantpulse.plans import defect_presets as dp
 from plantpulse.plans import diagnostics as diag
+from plantpulse.plans import history
 from plantpulse.plans import jobs
 from plantpulse.plans import layers
 from plantpulse.plans import monitoring as mon
@@ -31,6 +32,10 @@ def _prepared(spark: SparkSession, folder: str) -> DataFrame:
     return layers.prepared_from_raw(*_feeds(spark, folder))
 
 
+def _delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.order_delivery_days(clean_orders(spark, folder), clean_deliveries(spark, folder))
+
+
 # -- layers -------------------------------------------------------------------
 
 
@@ -55,7 +60,7 @@ def prepared_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.daily_kpi(_prepared(spark, folder))
+    return layers.daily_kpi(_delivery_days(spark, folder))
 
 
 # -- monitoring -----------------------------------------------------------------
@@ -113,7 +118,7 @@ def calendar_day_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_kpi_by_plant(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_kpi_by_plant(_prepared(spark, folder), feeds.read_plants(spark, folder))
+    return reports.daily_kpi_by_plant(_delivery_days(spark, folder), feeds.read_plants(spark, folder))
 
 
 def volume_drop_alerts_by_plant(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,15 +129,15 @@ def volume_drop_alerts_by_plant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.supplier_delivery_performance(_prepared(spark, folder), feeds.read_suppliers(spark, folder))
+    return reports.supplier_delivery_performance(_delivery_days(spark, folder), feeds.read_suppliers(spark, folder))
 
 
 def material_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.material_delivery_performance(_prepared(spark, folder), feeds.read_materials(spark, folder))
+    return reports.material_delivery_performance(_delivery_days(spark, folder), feeds.read_materials(spark, folder))
 
 
 def approx_daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_daily_kpi(_prepared(spark, folder))
+    return reports.approx_daily_kpi(_delivery_days(spark, folder))
 
 
 def delivery_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,4 +337,26 @@ def inactive_supplier_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_kpi_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs per sales region of the ordering plant."""
-    return reports.daily_kpi_by_region(_prepared(spark, folder), feeds.read_plants(spark, folder))
+    return reports.daily_kpi_by_region(_delivery_days(spark, folder), feeds.read_plants(spark, folder))
+
+
+def order_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered, open and timely quantities of every clean order."""
+    return reports.order_fulfillment(_delivery_days(spark, folder))
+
+
+def supplier_lead_time_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each supplier's orders that promise less than the standard lead time."""
+    return reports.supplier_lead_time_adherence(
+        clean_orders(spark, folder), feeds.read_suppliers(spark, folder), feeds.read_materials(spark, folder)
+    )
+
+
+def order_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every order and when it held."""
+    return history.order_change_history(feeds.read_orders_raw(spark, folder))
+
+
+def feed_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of both feeds by what became of them."""
+    return history.feed_reconciliation_report(*_feeds(spark, folder))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-HOT_KEY_ROWS = 1_000_000  # right-side rows above which one key is joined without a shuffle
+#: Keys with the most right-side rows that are joined without a shuffle.
+HOT_KEYS = 10_000
 
 
 def left_join_suffixed(
@@ -15,47 +15,32 @@ def left_join_suffixed(
     on: str,
     suffixes: tuple[str, str] = ("_left", "_right"),
     left_unique: bool = False,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_keys: int = HOT_KEYS,
 ) -> DataFrame:
     """Left outer equi-join on one key column.
 
     The key appears once, first; other column names present on both sides
     get the suffixes. A left row with several matches fans out, one without
     any keeps null right columns, and right rows without a left match
-    vanish. No broadcast hint is given for either input: both grow with the
-    feeds, so the planner chooses from measured sizes.
+    vanish.
 
-    The join is planned as matched rows (inner join) plus the left rows
-    whose key has no right row (an anti-join against the right side's
-    per-key counts, which are partially aggregated). When ``left`` holds
-    each key at most once, keys with more than ``hot_key_rows`` right rows
-    are isolated: their right rows are joined in place against a broadcast
-    of their left rows, so no task receives all rows of a hot key. That
-    broadcast is bounded: there are at most ``right rows / hot_key_rows``
-    such keys, one left row each. All other keys use the ordinary shuffle
-    join.
+    When ``left`` holds each key at most once, the ``hot_keys`` keys with the
+    most right rows are joined in place against a broadcast of their left
+    rows, so no task receives all rows of a hot key. The broadcast holds at
+    most that many rows at every data size, and any other key has less than
+    one in ``hot_keys`` of the right rows.
     """
     clash = (set(left.columns) & set(right.columns)) - {on}
-    lsuf, rsuf = suffixes
-    left = left.withColumnsRenamed({c: c + lsuf for c in clash}) if clash else left
-    right = right.withColumnsRenamed({c: c + rsuf for c in clash}) if clash else right
-    left_rest = [c for c in left.columns if c != on]
-    right_types = [(c, t) for c, t in right.dtypes if c != on]
-    out_cols = [on, *left_rest, *[c for c, _ in right_types]]
-
-    counts = right.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
-    unmatched = left.join(counts.select(on), on=on, how="left_anti").select(
-        on, *left_rest, *[F.lit(None).cast(t).alias(c) for c, t in right_types]
-    )
+    left = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
+    right = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
     if not left_unique:
-        matched = left.join(right, on=on, how="inner").select(*out_cols)
-        return matched.unionByName(unmatched)
+        return left.join(right, on, "left")
 
-    hot = F.broadcast(counts.where(F.col("__n") > hot_key_rows).select(on))
-    normal = left.join(right.join(hot, on=on, how="left_anti"), on=on, how="inner").select(*out_cols)
-    hot_left = F.broadcast(left.join(hot, on=on, how="left_semi"))
-    hot_rows = right.join(hot, on=on, how="left_semi").join(hot_left, on=on, how="inner").select(*out_cols)
-    return normal.unionByName(hot_rows).unionByName(unmatched)
+    counts = right.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
+    hot = F.broadcast(counts.orderBy(F.desc("__n"), on).limit(hot_keys).select(on))
+    others = left.join(hot, on, "left_anti").join(right.join(hot, on, "left_anti"), on, "left")
+    hot_rows = right.join(F.broadcast(left.join(hot, on, "left_semi")), on)
+    return others.unionByName(hot_rows)
 
 
 def key_presence(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:

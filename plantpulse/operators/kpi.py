@@ -40,13 +40,17 @@ def delivery_kpi_sums(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
     Columns ``_orders``, ``_deliveries``, ``_rows``, ``_on_time``,
     ``_delay_sum`` and ``_delay_n``: summing them over finer groups gives
     those of a coarser group, because an order belongs to one group.
+    Rows may stand for several deliveries with one delay, as the column
+    ``deliveries`` then tells.
     """
+    many = F.col("deliveries" if "deliveries" in prepared.columns else "has_delivery")
+    delay = F.col("delivery_delay_days")
     per_order = prepared.groupBy("order_id", *by).agg(
-        F.count("delivery_id").alias("_deliveries"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("on_time_flag").alias("_on_time"),
-        F.sum("delivery_delay_days").alias("_delay_sum"),
-        F.count("delivery_delay_days").alias("_delay_n"),
+        F.sum(many).alias("_deliveries"),
+        F.sum(F.greatest(many, F.lit(1))).alias("_rows"),
+        F.sum(F.col("on_time_flag") * many).alias("_on_time"),
+        F.sum(delay * many).alias("_delay_sum"),
+        F.sum(F.when(delay.isNotNull(), many).otherwise(0)).alias("_delay_n"),
     )
     return per_order.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_orders"),

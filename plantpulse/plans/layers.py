@@ -12,8 +12,9 @@ whose only delivery is invalid counts as undelivered.
 Shuffle plan: orders shuffle once, on ``order_id``, for the dedupe, and the
 join reuses that partitioning. Deliveries shuffle on ``delivery_id`` for their
 dedupe and again on ``order_id`` for the join, except for hot order ids, which
-are joined in place (see ``prepared_orders``). The KPI steps then shuffle only
-per-order partial sums.
+are joined in place (see ``prepared_orders``). Reports that need no single
+deliveries count them by order and day before the join (see
+``order_delivery_days``), so a hot order id brings one row a day.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from plantpulse.functions.text import standardize_delivery_status, standardize_o
 from plantpulse.functions.time import day_of, delay_days, parse_date_exact, parse_timestamp_exact
 from plantpulse.operators.dedupe import keep_last
 from plantpulse.operators.filters import keep_positive, require_fields
-from plantpulse.operators.joins import HOT_KEY_ROWS, left_join_suffixed
+from plantpulse.operators.joins import left_join_suffixed
 from plantpulse.operators.kpi import delivery_kpis
 from plantpulse.operators.ordering import sort_report
 
@@ -77,8 +78,6 @@ KPI_COLUMNS = [
     "avg_delivery_delay_days",
 ]
 
-HOT_KEY_ROWS_CONF = "plantpulse.hotKeyRows"
-
 ORDER_REQUIRED = ["order_id", "order_date", "expected_delivery_date", "quantity"]
 DELIVERY_REQUIRED = ["delivery_id", "order_id", "delivery_date", "delivered_quantity"]
 
@@ -140,14 +139,10 @@ def prepared_orders(orders_clean: DataFrame, deliveries_clean: DataFrame) -> Dat
     Adds ``delivery_delay_days`` (floored days from the promised day to the
     delivery; null without one), ``on_time_flag`` (1 when the delay is at most
     0, else 0, also 0 without a delivery), ``has_delivery`` and ``order_day``.
-    Deliveries are credited to their order's day. Order ids with more
-    deliveries than the session setting ``plantpulse.hotKeyRows`` (default
-    one million) are joined without a shuffle (see ``left_join_suffixed``).
+    Deliveries are credited to their order's day. The order ids with the most
+    deliveries are joined without a shuffle (see ``left_join_suffixed``).
     """
-    hot_rows = int(orders_clean.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
-    joined = left_join_suffixed(
-        orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"), left_unique=True, hot_key_rows=hot_rows
-    )
+    joined = left_join_suffixed(orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"), left_unique=True)
     delay = delay_days("delivery_date", "expected_delivery_date")
     return joined.withColumns(
         {
@@ -159,6 +154,35 @@ def prepared_orders(orders_clean: DataFrame, deliveries_clean: DataFrame) -> Dat
     ).select(*PREPARED_COLUMNS)
 
 
+def order_delivery_days(orders_clean: DataFrame, deliveries_clean: DataFrame) -> DataFrame:
+    """Clean orders left-joined to their deliveries summed by delivery day.
+
+    One row per order and day with a delivery, or one row with 0 ``deliveries``.
+    A promised day starts at midnight, so all deliveries of a day have the same
+    delay, and KPIs come out as from the prepared table.
+    """
+    day = day_of("delivery_date").cast("timestamp_ntz")
+    days = deliveries_clean.groupBy("order_id", day.alias("delivery_day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("delivered_quantity").alias("delivered_quantity"),
+        F.max("delivery_date").alias("last_delivery_date"),
+    )
+    delay = delay_days("delivery_day", "expected_delivery_date")
+    return orders_clean.join(days, "order_id", "left").select(
+        "order_id",
+        "plant_id",
+        "supplier_id",
+        "material_id",
+        "quantity",
+        day_of("order_date").alias("order_day"),
+        F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
+        F.coalesce("delivered_quantity", F.lit(0)).alias("delivered_quantity"),
+        "last_delivery_date",
+        delay.alias("delivery_delay_days"),
+        F.when(delay <= 0, F.lit(1)).otherwise(F.lit(0)).alias("on_time_flag"),
+    )
+
+
 def daily_kpi(prepared: DataFrame) -> DataFrame:
     """One KPI row per order day present, sorted by date."""
     return (

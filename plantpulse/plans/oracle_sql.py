@@ -520,3 +520,74 @@ SELECT region, order_day AS date, total_orders, total_deliveries, on_time_delive
 FROM ({kpi_sql('region, order_day', "(SELECT p.*, pl.region FROM (" + PREPARED_ORDERS_SQL + ") p LEFT JOIN factory_plants pl ON pl.plant_id = p.plant_id WHERE p.order_day IS NOT NULL)")}) k
 ORDER BY region, date
 """
+
+ORDER_FULFILLMENT_SQL = f"""
+SELECT order_id, plant_id, supplier_id, order_day, quantity, CAST(sum(has_delivery) AS BIGINT) AS deliveries,
+       CAST(coalesce(sum(delivered_quantity), 0) AS BIGINT) AS delivered_quantity,
+       CAST(quantity - coalesce(sum(delivered_quantity), 0) AS BIGINT) AS open_quantity,
+       max(delivery_date) AS last_delivery_date,
+       CAST(coalesce(sum(delivered_quantity) FILTER (WHERE on_time_flag = 1), 0) >= quantity AS INTEGER) AS on_time_in_full
+FROM ({PREPARED_ORDERS_SQL}) p GROUP BY order_id, plant_id, supplier_id, order_day, quantity
+"""
+
+SUPPLIER_LEAD_TIME_ADHERENCE_SQL = f"""
+WITH o AS (
+  SELECT c.supplier_id, date_diff('day', CAST(order_date AS DATE), CAST(expected_delivery_date AS DATE)) AS promised,
+         m.lead_time_days AS standard
+  FROM ({CLEAN_ORDERS_SQL}) c LEFT JOIN factory_materials m ON m.material_id = c.material_id
+),
+k AS (
+  SELECT supplier_id, count(*) AS total_orders, count(standard) AS compared_orders,
+         count(*) FILTER (WHERE promised < standard) AS shorter_orders
+  FROM o GROUP BY supplier_id
+)
+SELECT k.supplier_id, s.supplier_name, total_orders, compared_orders, shorter_orders,
+       CASE WHEN compared_orders > 0 THEN round_even(shorter_orders / compared_orders * 10000.0, 0) / 10000.0 END AS shorter_share
+FROM k LEFT JOIN factory_suppliers s ON s.supplier_id = k.supplier_id
+"""
+
+ORDER_CHANGE_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT *, row(plant_id, supplier_id, material_id, order_date, expected_delivery_date, quantity, standard) AS v
+  FROM (
+    SELECT *, {ORDER_STATUS_SQL} AS standard, row_number() OVER (PARTITION BY feed_offset) AS copy
+    FROM ({SOURCE_ORDERS_SQL}) s WHERE order_id IS NOT NULL
+  ) WHERE copy = 1
+),
+c AS (
+  SELECT *, row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w AS starts
+  FROM m WINDOW w AS (PARTITION BY order_id ORDER BY feed_offset)
+)
+SELECT order_id, row_number() OVER w AS version, plant_id, supplier_id, material_id, order_date,
+       expected_delivery_date, quantity, standard AS status, ingested_at AS valid_from,
+       lead(ingested_at) OVER w AS valid_to, lead(feed_offset) OVER w IS NULL AS is_current
+FROM c WHERE starts WINDOW w AS (PARTITION BY order_id ORDER BY feed_offset)
+"""
+
+
+def _outcomes(table: str, key: str, rejects: str, outcomes: list[str], last: str) -> str:
+    """Rows of ``table`` by the first outcome that applies, with ``last`` for valid messages."""
+    names = ", ".join(f"('{o}')" for o in outcomes)
+    return f"""
+SELECT '{table}' AS table_name, n.outcome, count(r.outcome) AS rows
+FROM (VALUES {names}) n(outcome) LEFT JOIN (
+  SELECT CASE WHEN copy > 1 THEN 'replay' WHEN {key} IS NOT NULL AND feed_offset < newest THEN 'superseded'
+              WHEN feed_offset IN (SELECT feed_offset FROM ({rejects}) x) THEN 'rejected' ELSE {last} END AS outcome
+  FROM (SELECT *, row_number() OVER (PARTITION BY feed_offset) AS copy,
+               max(feed_offset) OVER (PARTITION BY {key}) AS newest FROM {table}) t
+) r ON r.outcome = n.outcome GROUP BY n.outcome
+"""
+
+
+FEED_RECONCILIATION_REPORT_SQL = (
+    _outcomes("factory_orders_raw", "order_id", ORDER_REJECTS_SQL, ["replay", "superseded", "rejected", "prepared"], "'prepared'")
+    + " UNION ALL "
+    + _outcomes(
+        "factory_deliveries_raw",
+        "delivery_id",
+        DELIVERY_REJECTS_SQL,
+        ["replay", "superseded", "rejected", "order_missing", "order_invalid", "prepared"],
+        "CASE WHEN order_id NOT IN (SELECT order_id FROM factory_orders_raw WHERE order_id IS NOT NULL) THEN 'order_missing' "
+        f"WHEN order_id NOT IN (SELECT order_id FROM ({CLEAN_ORDERS_SQL}) o) THEN 'order_invalid' ELSE 'prepared' END",
+    )
+)

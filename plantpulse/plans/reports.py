@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.functions.numeric import round_half_even
 from plantpulse.functions.time import day_of
 from plantpulse.operators.kpi import delivery_kpi_sums, delivery_kpis, kpis_from_sums
 from plantpulse.plans.layers import KPI_COLUMNS
@@ -155,3 +156,49 @@ def daily_kpi_by_region(prepared: DataFrame, plants: DataFrame) -> DataFrame:
     return kpi.select("region", F.col("order_day").alias("date"), *_KPI).transform(
         lambda df: sort_report(df, "region", "date")
     )
+
+
+def order_fulfillment(delivery_days: DataFrame) -> DataFrame:
+    """Units delivered against units ordered, for every clean order.
+
+    ``open_quantity`` is negative when more came than was ordered.
+    ``on_time_in_full`` is 1 when the deliveries up to the promised day reach
+    the ordered quantity. Takes the rows of ``layers.order_delivery_days``.
+    """
+    delivered, on_time = F.sum("delivered_quantity"), F.sum(F.col("delivered_quantity") * F.col("on_time_flag"))
+    return delivery_days.groupBy("order_id", "plant_id", "supplier_id", "order_day", "quantity").agg(
+        F.sum("deliveries").alias("deliveries"),
+        delivered.alias("delivered_quantity"),
+        (F.col("quantity") - delivered).alias("open_quantity"),
+        F.max("last_delivery_date").alias("last_delivery_date"),
+        (on_time >= F.col("quantity")).cast("int").alias("on_time_in_full"),
+    )
+
+
+def supplier_lead_time_adherence(orders_clean: DataFrame, suppliers: DataFrame, materials: DataFrame) -> DataFrame:
+    """Per supplier id, how many orders promise less time than the material's standard lead time.
+
+    Both times are whole calendar days. Orders of materials without a standard
+    lead time count in ``total_orders`` only. Orders are counted by supplier,
+    material and promised days before the materials are joined.
+    """
+    promised = F.datediff("expected_delivery_date", "order_date").alias("promised")
+    orders = orders_clean.groupBy("supplier_id", "material_id", promised).agg(F.count(F.lit(1)).alias("n"))
+    standard = F.col("lead_time_days")
+
+    def count(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    counted = (
+        orders.join(materials.select("material_id", "lead_time_days"), "material_id", "left")
+        .groupBy("supplier_id")
+        .agg(
+            F.sum("n").alias("total_orders"),
+            count(standard.isNotNull()).alias("compared_orders"),
+            count(F.col("promised") < standard).alias("shorter_orders"),
+        )
+    )
+    share = round_half_even(F.try_divide(F.col("shorter_orders"), F.col("compared_orders")), 4)
+    return counted.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left").select(
+        "supplier_id", "supplier_name", "total_orders", "compared_orders", "shorter_orders", share.alias("shorter_share")
+    )

@@ -78,6 +78,10 @@ CASES = [
     ("feed_health_daily", catalog.feed_health_daily, o.FEED_HEALTH_DAILY_SQL, None),
     ("inactive_supplier_orders", catalog.inactive_supplier_orders, o.INACTIVE_SUPPLIER_ORDERS_SQL, None),
     ("daily_kpi_by_region", catalog.daily_kpi_by_region, o.DAILY_KPI_BY_REGION_SQL, None),
+    ("order_fulfillment", catalog.order_fulfillment, o.ORDER_FULFILLMENT_SQL, None),
+    ("supplier_lead_time_adherence", catalog.supplier_lead_time_adherence, o.SUPPLIER_LEAD_TIME_ADHERENCE_SQL, None),
+    ("order_change_history", catalog.order_change_history, o.ORDER_CHANGE_HISTORY_SQL, None),
+    ("feed_reconciliation_report", catalog.feed_reconciliation_report, o.FEED_RECONCILIATION_REPORT_SQL, None),
 ]
 
 

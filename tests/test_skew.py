@@ -82,7 +82,7 @@ def test_hot_key_isolation_in_left_join(spark, feeds):
     left = spark.createDataFrame([(k, f"v{k}") for k in ["ORDHOT", "ORD00001", "ORD99999", None]], "order_id string, v string")
     right = spark.createDataFrame([(r[1], r[0]) for r in deliveries], "order_id string, delivery_id string")
     plain = left_join_suffixed(left, right, "order_id")
-    isolated = left_join_suffixed(left, right, "order_id", left_unique=True, hot_key_rows=10)
+    isolated = left_join_suffixed(left, right, "order_id", left_unique=True, hot_keys=1)
     want = []
     for k, v in [("ORDHOT", "vORDHOT"), ("ORD00001", "vORD00001"), ("ORD99999", "vORD99999"), (None, "vNone")]:
         hits = [r[0] for r in deliveries if k is not None and r[1] == k]
@@ -92,16 +92,19 @@ def test_hot_key_isolation_in_left_join(spark, feeds):
     assert sorted(map(tuple, isolated.collect()), key=key) == sorted(want, key=key)
 
 
-def test_hot_key_threshold_from_session(spark, feeds):
+def test_kpis_from_delivery_days_equal_those_from_single_deliveries(feeds):
     from plantpulse.plans import layers
 
     _, _, o, d = feeds
-    base = layers.daily_kpi(layers.prepared_from_raw(o, d)).collect()
-    spark.conf.set(layers.HOT_KEY_ROWS_CONF, "5")
-    try:
-        plan = layers.prepared_from_raw(o, d)
-        isolated = layers.daily_kpi(plan).collect()
-        assert plan.where("order_id = 'ORDHOT'").count() > 0
-    finally:
-        spark.conf.unset(layers.HOT_KEY_ROWS_CONF)
-    assert base == isolated
+    orders, deliveries = layers.clean_orders(o), layers.clean_deliveries(d)
+    by_row = layers.daily_kpi(layers.prepared_orders(orders, deliveries)).collect()
+    assert by_row == layers.daily_kpi(layers.order_delivery_days(orders, deliveries)).collect()
+    assert by_row[0].total_deliveries > 1
+
+
+def test_order_versions_do_not_depend_on_the_blocks(feeds):
+    from plantpulse.plans.history import order_change_history
+
+    _, _, o, _ = feeds
+    whole, split = (sorted(map(str, order_change_history(o, bits).collect())) for bits in (30, 3))
+    assert whole == split and len(whole) > 700

@@ -105,14 +105,19 @@ def report_job(
     prepared_out: str,
     kpi_out: str,
     fmt: str = "parquet",
+    out_fmt: str | None = None,
 ) -> DataFrame:
-    """Raw feeds in; prepared table and daily KPI table written; the KPI table returned."""
+    """Raw feeds in; prepared table and daily KPI table written; the KPI table returned.
+
+    Outputs have the feeds' format unless ``out_fmt`` names another.
+    """
     orders_raw, deliveries_raw = read_feeds(spark, orders_path, deliveries_path, fmt)
     prepared = layers.prepared_from_raw(orders_raw, deliveries_raw)
-    _write(prepared, prepared_out, fmt)
-    written = _read(spark, prepared_out, layers.PREPARED_SCHEMA, fmt)
-    _write(layers.daily_kpi(written), kpi_out, fmt, ["date"])
-    return sort_report(_read(spark, kpi_out, KPI_SCHEMA, fmt), "date")
+    out_fmt = out_fmt or fmt
+    _write(prepared, prepared_out, out_fmt)
+    written = _read(spark, prepared_out, layers.PREPARED_SCHEMA, out_fmt)
+    _write(layers.daily_kpi(written), kpi_out, out_fmt, ["date"])
+    return sort_report(_read(spark, kpi_out, KPI_SCHEMA, out_fmt), "date")
 
 
 def monitoring_job(

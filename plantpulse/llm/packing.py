@@ -142,20 +142,22 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     fits = F.col("length").between(1, capacity)
     carried = F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")])
     rows = pieces.select(carried.alias("row"), F.when(fits, F.col("length")).cast("long").alias("size"))
-    numbered = StructType([*rows.schema]).add("task", "integer").add("nth", "long")
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the sizes go to Python, since the rows may hold long lists of ids.
+    @F.arrow_udf("struct<task: int, nth: long>")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         task, before = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            sizes = batch.column(1).fill_null(0).to_numpy(zero_copy_only=False)
+            sizes = batch.fill_null(0).to_numpy(zero_copy_only=False)
             order = np.argsort(sizes, kind="stable")
             found, first, many = np.unique(sizes[order], return_index=True, return_counts=True)
             nth = np.empty(len(sizes), np.int64)
             nth[order] = np.arange(len(sizes)) - np.repeat(first - before[found], many)
             before[found] += many
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(sizes), task, np.int32)), pa.array(nth)], names=numbered.names)
+            yield pa.StructArray.from_arrays([pa.array(np.full(len(sizes), task, np.int32)), pa.array(nth)], names=["task", "nth"])
 
-    numbers = settle(rows.mapInArrow(number, numbered), "packing")
+    numbered = rows.withColumn("number", number.asNondeterministic()("size"))
+    numbers = settle(numbered, "packing").select("row", "size", "number.task", "number.nth")
     counts = numbers.where("size is not null").groupBy("size", "task").agg(F.count("*").alias("many"))
     plan = BinPlan({r["size"]: r["many"] for r in counts.groupBy("size").agg(F.sum("many").alias("many")).collect()}, capacity)
     runs = np.array(sorted(plan.runs) or [(0, 0, 0, 0)], np.int64)
@@ -163,17 +165,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     earlier = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("size", "task", F.coalesce(F.sum("many").over(earlier), F.lit(0)).alias("before"))
     ranked = numbers.join(before, ["size", "task"], "left").select("row", "size", (F.col("before") + F.col("nth")).alias("rank"))
-    places = StructType([ranked.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
         lengths, first, sequence, offset = shared.value.T
-        keys = (lengths << NUMBER_BITS) + first
-        for batch in batches:
-            none = batch.column(1).is_null().to_numpy(zero_copy_only=False)
-            size, rank = (batch.column(i).fill_null(0).to_numpy(zero_copy_only=False) for i in (1, 2))
-            at = np.maximum(np.searchsorted(keys, (size << NUMBER_BITS) + rank, "right") - 1, 0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sequence[at] + rank - first[at], mask=none), pa.array(offset[at], mask=none)], names=places.names
-            )
+        none = sizes.is_null().to_numpy(zero_copy_only=False)
+        size, rank = (a.fill_null(0).to_numpy(zero_copy_only=False) for a in (sizes, ranks))
+        at = np.maximum(np.searchsorted((lengths << NUMBER_BITS) + first, (size << NUMBER_BITS) + rank, "right") - 1, 0)
+        places = [pa.array(sequence[at] + rank - first[at], mask=none), pa.array(offset[at], mask=none)]
+        return pa.StructArray.from_arrays(places, names=["sequence_id", "offset"])
 
-    return ranked.mapInArrow(place, places).select("row.*", "sequence_id", "offset")
+    return ranked.withColumn("place", place("size", "rank")).select("row.*", "place.sequence_id", "place.offset")

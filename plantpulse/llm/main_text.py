@@ -48,20 +48,33 @@ COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 
 
 class Blocks(HTMLParser):
-    """Collects ``(branch, in article, text)`` for every text block outside declared clutter."""
+    """Collects ``(branch, marks, text)`` for every text block outside declared clutter.
+
+    An article inside clutter belongs to it, such as a teaser in a sidebar, but an
+    advert whose end is missing does not hold the article behind it. Which of the two
+    it is shows only later, so ``marks`` numbers the clutter elements before the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: (element, branch, is clutter, is comments, in article) of the open block elements.
-        self.open: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
-        self.blocks: list[tuple[str, bool, str]] = []
+        #: (element, branch, own number as clutter or 0, {clutter around: is before an article}, is comments, in article) of the open elements.
+        self.open: list[tuple[str, str, int, dict[int, bool], bool, bool]] = [("", "", 0, {}, False, False)]
+        self.blocks: list[tuple[str, dict[int, bool], str]] = []
+        self.marked = 0
+        #: Numbers of the clutter elements without an end tag.
+        self.unended: set[int] = set()
         self.text: list[str] = []
 
     def end_block(self) -> None:
         words = " ".join("".join(self.text).split())
         self.text.clear()
         if words:
-            self.blocks.append((self.open[-1][1], self.open[-1][4], words))
+            self.blocks.append((self.open[-1][1], self.open[-1][3], words))
+
+    def leave(self, k: int) -> None:
+        """Close the elements from place ``k`` on, of which none has an end tag."""
+        self.unended.update(x[2] for x in self.open[k:])
+        del self.open[k:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" or tag == "hr":
@@ -76,16 +89,20 @@ class Blocks(HTMLParser):
             self.end_block()
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open[-1][0] == tag:
             self.open.pop()  # these end where the next one starts
-        _, branch, clutter, comments, article = self.open[-1]
+        _, branch, _, marks, comments, article = self.open[-1]
+        clutter = False
         comments = comments or bool(COMMENTS.search(names))
         if tag in ("article", "main") and not comments and not NOT_ARTICLE.search(names):
-            clutter, article = False, True  # whatever was left open before it has ended
+            marks, article = dict.fromkeys(marks, True), True
         elif tag == "header":
-            clutter = clutter or not article
+            clutter = not article
         elif tag not in ("html", "body"):
-            clutter = clutter or hidden or tag in NEVER or bool(names and NOT_ARTICLE.search(names))
+            clutter = hidden or tag in NEVER or bool(names and NOT_ARTICLE.search(names))
+        if clutter:
+            self.marked += 1
+            marks = marks | {self.marked: False}
         name = re.sub(r"\d+", "0", f"{tag}.{names}" if names else tag)
-        self.open.append((tag, f"{branch}/{name}" if len(self.open) < 40 else branch, clutter, comments, article))
+        self.open.append((tag, f"{branch}/{name}" if len(self.open) < 40 else branch, self.marked if clutter else 0, marks, comments, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,24 +112,25 @@ class Blocks(HTMLParser):
             self.end_block()
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self.leave(k + 1)
+                self.open.pop()
                 return
             if tag in INLINE and self.open[k][0] not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if all(self.open[-1][3].values()):
             self.text.append(data)
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """``(branch, text)`` of a page's blocks; only those in its articles if it marks any."""
+    """``(branch, text)`` of a page's blocks outside declared clutter."""
     parser = Blocks()
     parser.feed((html or "").replace("\0", ""))
     parser.close()
     parser.end_block()
-    marked = any(article for _, article, _ in parser.blocks)
-    return [(branch, text) for branch, article, text in parser.blocks if article or not marked]
+    parser.leave(1)
+    return [(branch, text) for branch, marks, text in parser.blocks if parser.unended.issuperset(marks)]
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ def test_article_text():
     assert main_text.page_blocks(None) == main_text.page_blocks("<p>") == []
 
 
+def test_teasers_do_not_replace_the_main_text():
+    for box in ("<aside>%s</aside>", "<nav>%s</nav>", "<div class=related>%s</div>"):
+        page = "<div><p>Main text of the page</p></div>" + box % "<article><h2>Teaser</h2></article>"
+        assert [t for _, t in main_text.page_blocks(page)] == ["Main text of the page"]
+    page = "<p>Before</p><article><p>Inside</p></article>"
+    assert [t for _, t in main_text.page_blocks(page)] == ["Before", "Inside"]
+
+
 def test_branches_that_repeat_on_a_site_are_cut(spark):
     page = "<div class=k>Same on all pages</div><div class=t>Text %d</div>"
     rows = [(i, "http://a.org/", page % i, "old") for i in range(8)] + [(8, "http://b.org/", page % 1, "old"), (9, None, None, "old")]

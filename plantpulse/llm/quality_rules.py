@@ -106,7 +106,9 @@ def good_chance(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
     Starts from the belief that a text is bad if any rule calls it so, since a
     defect seldom shows in more than one of them. Each round estimates, for good
     and for bad texts, how often each rule casts each vote, and from that the
-    chances. Only cast votes count as evidence; to abstain says nothing.
+    chances. Only cast votes count as evidence; to abstain says nothing. Both classes
+    are held equally likely beforehand: where bad texts are few, their estimated share
+    would outweigh the one rule that sees a defect, and they would all pass as good.
     """
     if not counts:
         return {}
@@ -123,8 +125,7 @@ def good_chance(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
         # Votes for a class must not speak against it, or the classes could trade places.
         trust = np.log(chance[0] / chance[1])
         trust = np.stack([np.maximum(trust[0], 0), np.minimum(trust[1], 0)])
-        prior = np.log((of_class[0].sum() + 1) / (of_class[1].sum() + 1))
-        now = 1 / (1 + np.exp(-np.clip(prior + np.einsum("vr,vpr->p", trust, cast), -50, 50)))
+        now = 1 / (1 + np.exp(-np.clip(np.einsum("vr,vpr->p", trust, cast), -50, 50)))
         if np.abs(now - good).max() < 1e-6:
             break
         good = now

@@ -114,6 +114,14 @@ def test_verdicts_agree_with_labels(spark, root):
     assert np.mean([a == b for a, b in seen]) > 0.97
 
 
+def test_rare_defects_that_one_rule_sees_are_held_out():
+    for percent in (1, 5, 15):
+        for shares in ((80, 20), (99, 1), (30, 20, 15, 10, 10, 5, 5, 5)):
+            counts = {"+" * 8: 100 * (100 - percent)} | {"+" * i + "-" + "+" * (7 - i): percent * n for i, n in enumerate(shares)}
+            chance = quality_rules.good_chance(counts)
+            assert chance.pop("+" * 8) > 0.5 > max(chance.values())
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, "", 5), (None, "word", 5)], "doc_id long, text string, n_words int")
     assert [r.kept for r in quality_rules.judge_quality(docs).collect()] == [False] * 3

@@ -9,7 +9,7 @@ itself. From one share on a term is generalised to a placeholder, and a term
 that never occurs without the entity is removed.
 
 Repeated text is no evidence: a term counts only if it accompanies the entity in
-several surroundings, none of which makes up most of the cases.
+several surroundings, and all copies of a passage together weigh as much as one.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from plantpulse.llm.bloom import BloomFilter
 from plantpulse.llm.tables import settle, whole_text
 
-#: Characters on either side of an entity that make up its surroundings.
-NEAR_CHARS = 80
+#: Between paragraphs. The terms of its paragraph are those near an entity.
+BLANK_LINE = r"\n[^\S\n]*+\n"
+#: Hashes that describe a surrounding. Copies share most of them, whatever single words other surroundings have in common.
+HASHES = 5
 #: Surroundings in which a term must accompany an entity to count as evidence.
 SURROUNDINGS = 3
 #: Share of an entity's information from which a term is generalised.
@@ -95,28 +97,48 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[F.when(_may_hold(text, k), find_spans(text, F.lit(k.pattern), k.name, k.valid)).otherwise(none) for k in KINDS])
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``(term, share)``: terms that carry at least ``GENERALISE`` of an entity's information.
+def _least_hash(terms: Column, seed: int) -> Column:
+    return F.coalesce(F.array_min(F.transform(terms, lambda t: F.xxhash64(t, F.lit(seed)))), F.lit(0))
 
-    ``found`` has the spans of all entities and their ``text``.
-    """
-    span = F.col("span")
-    before = F.substring(F.col("text"), F.greatest(span["start"] - NEAR_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(NEAR_CHARS)))
-    after = F.substring(F.col("text"), span["end"] + 1, F.lit(NEAR_CHARS))
-    near = F.array_distinct(F.concat(F.regexp_extract_all(before, F.lit(rf"(?<!^){TERM}"), F.lit(0)), F.regexp_extract_all(after, F.lit(rf"{TERM}(?!$)"), F.lit(0))))
-    cases = found.select("text", F.explode("spans").alias("span")).select(F.lower(span["value"]).alias("entity"), near.alias("terms"))
-    # The smallest hash of the words around is mostly equal for slightly changed copies of one passage.
-    around = F.array_min(F.transform("terms", lambda t: F.xxhash64(t)))
-    pairs = cases.select("entity", around.alias("around"), F.explode("terms").alias("term")).groupBy("entity", "term", "around").count()
-    pairs = pairs.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.max("count").alias("most"))
-    pairs = settle(pairs.where(F.col("together") >= SURROUNDINGS * F.col("most")), "term_pairs")
-    entities = cases.groupBy("entity").agg(F.count("*").alias("cases"))
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """``(id, entities, terms, hashes)`` of the paragraphs with entities; the terms are sorted."""
+    parts = F.split("text", BLANK_LINE, -1)
+    # A signature is the same under every letter, so the paragraph before it belongs to its surroundings.
+    parts = F.zip_with(parts, F.concat(F.array(F.lit("")), parts), lambda part, before: F.struct(part.alias("text"), before.alias("before")))
+    held = F.greatest(*[_may_hold(F.col("text"), k) for k in KINDS])
+    found = docs.where(held).select(F.explode(parts).alias("part")).select("part.*").where(held)
+    rest = F.col("text")
+    for k in KINDS:
+        found = found.withColumn("rest", F.when(_may_hold(rest, k), _replace(rest, F.lit(k.pattern), k.valid, lambda m: F.lit(" "))).otherwise(rest))
+        rest = F.col("rest")
+    entities = F.array_distinct(F.transform(base_spans(F.col("text")), lambda span: F.lower(span["value"])))
+    found = found.select(entities.alias("entities"), F.array_sort(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0))).alias("terms"), "before")
+    around = F.concat("terms", F.regexp_extract_all("before", F.lit(TERM), F.lit(0)))
+    hashes = F.array(*[_least_hash(around, i) for i in range(HASHES)])
+    return found.where(F.size("entities") > 0).select(F.monotonically_increasing_id().alias("id"), "entities", "terms", hashes.alias("hashes"))
+
+
+def revealing_terms(docs: DataFrame) -> DataFrame:
+    """``(term, share)``: terms that carry at least ``GENERALISE`` of an entity's information."""
+    passages = settle(_passages(docs), "passages")
+    hashes = passages.select("id", F.explode("entities").alias("entity"), "hashes").select("id", "entity", F.posexplode("hashes").alias("place", "hash"))
+    alike = hashes.groupBy("entity", "place", "hash").agg(F.count("*").alias("alike"))
+    cases = hashes.join(alike, ["entity", "place", "hash"]).groupBy("id", "entity").agg(F.sort_array(F.collect_list("alike")).alias("alike"))
+    cases = settle(cases.select("id", "entity", (1 / F.get("alike", F.lit(HASHES // 2))).alias("weight")), "entity_cases")
+    first = F.transform("terms", lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get("terms", i - 1))).alias("first")))
+    pairs = passages.select("id", F.explode(first).alias("t")).join(cases, "id").groupBy("entity", F.col("t.term").alias("term"))
+    pairs = pairs.agg(F.sum(F.when(F.col("t.first"), F.col("weight"))).alias("together"), F.count("*").alias("near"))
+    # Weights are fractions, whose sum can fall just short.
+    pairs = settle(pairs.where(F.col("together") > SURROUNDINGS - 0.01), "term_pairs")
+    entities = cases.groupBy("entity").agg(F.sum("weight").alias("cases"))
     terms = BloomFilter(pairs.select(F.col("term").alias("entry")))
     words = docs.select(F.explode(terms.possible(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
     total = docs.count()
     known = pairs.join(entities, "entity").join(words.groupBy("term").agg(F.count("*").alias("uses")), "term")
     alone = F.log(F.least(F.col("cases") / F.lit(total + 1.0), F.lit(0.999)))
-    share = 1 - F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))) / alone
+    elsewhere = F.greatest(F.col("uses") - F.col("near"), F.lit(0))
+    share = 1 - F.log(F.col("together") / (F.col("together") + elsewhere)) / alone
     return known.groupBy("term").agg(F.max(share).alias("share")).where(F.col("share") >= GENERALISE)
 
 
@@ -130,8 +152,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     carried = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("spans", "clean_text")])
     rows = docs.select(carried.alias("row"), "doc_id", whole_text())
     texts = rows.select("doc_id", "text")
-    found = texts.where(F.greatest(*[_may_hold(F.col("text"), k) for k in KINDS])).select("text", base_spans(F.col("text")).alias("spans"))
-    terms = settle(revealing_terms(texts, found), "revealing_terms")
+    terms = settle(revealing_terms(texts), "revealing_terms")
     filter_ = BloomFilter(terms.select(F.col("term").alias("entry")))
     uses = texts.select("doc_id", F.explode(F.array_distinct(filter_.possible(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))))).alias("term"))
     uses = uses.join(terms, "term").groupBy(F.col("doc_id").alias("with_terms"))

@@ -98,6 +98,26 @@ def test_terms_that_reveal_an_entity(spark):
     assert not found[100].spans and found[100].clean_text == found[100].text
 
 
+def test_copies_and_constant_neighbours_hide_no_name(spark):
+    """The names and addresses are made up for the test."""
+    draw = random.Random(3)
+
+    def filler(n: int = 20) -> str:
+        return " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+
+    passage = f"{filler()} Brown br@mail.example.com {filler()}"
+    texts = [f"{filler()} Brown br@mail.example.com {filler()}" for _ in range(9)] + [passage] * 100
+    texts += [f"Torres: to@mail.example.com {filler()}" for _ in range(9)]
+    texts += [f"{filler(40)}\n\nOdalys Wren\n{'- ' * 60}\now@mail.example.com" for _ in range(9)]
+    copied = f"{filler()} Marlow ma@mail.example.com {filler()}".split()
+    for i in range(40):  # each copy has one word of its own
+        texts.append(" ".join(filler(1) if k == i and "Marlow" not in w and "@" not in w else w for k, w in enumerate(copied)))
+    texts += [filler() for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {s.value for r in disclosure.find_personal_data(docs).collect() for s in r.spans if s.kind == "term"}
+    assert found == {"Brown", "Torres", "Odalys", "Wren"}
+
+
 def test_quality_features():
     assert quality_rules.measure("a b c a b c\n\n a\n a\n#|")[:5] == (9, 10, 2, 1, 7)
     assert quality_rules.measure("")[:5] == (0, 0, 0, 0, 0)

@@ -12,6 +12,7 @@ like a notice.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -43,6 +44,10 @@ NOT_ARTICLE = re.compile(
     r"complementary|contentinfo|alert|dialog)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Classes that tell how a page is laid out, not what the element holds.
+LAYOUT = re.compile(r"(?<![^\s])(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
+#: Share of a page's text from which an element is taken for its frame, whatever its class says.
+FRAME = 2 / 3
 #: Those that hold readers' comments, in which even articles are not the page's own.
 COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 
@@ -61,6 +66,8 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, str, int, dict[int, bool], bool, bool]] = [("", "", 0, {}, False, False)]
         self.blocks: list[tuple[str, dict[int, bool], str]] = []
         self.marked = 0
+        #: Numbers of the clutter elements that may turn out to be the page's frame.
+        self.frames: set[int] = set()
         #: Numbers of the clutter elements without an end tag.
         self.unended: set[int] = set()
         self.text: list[str] = []
@@ -91,16 +98,19 @@ class Blocks(HTMLParser):
             self.open.pop()  # these end where the next one starts
         _, branch, _, marks, comments, article = self.open[-1]
         clutter = False
-        comments = comments or bool(COMMENTS.search(names))
-        if tag in ("article", "main") and not comments and not NOT_ARTICLE.search(names):
+        kinds = LAYOUT.sub("", names)
+        comments = comments or bool(COMMENTS.search(kinds))
+        if tag in ("article", "main") and not comments and not NOT_ARTICLE.search(kinds):
             marks, article = dict.fromkeys(marks, True), True
         elif tag == "header":
             clutter = not article
         elif tag not in ("html", "body"):
-            clutter = hidden or tag in NEVER or bool(names and NOT_ARTICLE.search(names))
+            clutter = hidden or tag in NEVER or bool(NOT_ARTICLE.search(kinds))
         if clutter:
             self.marked += 1
             marks = marks | {self.marked: False}
+            if not comments and (tag == "form" or tag not in NEVER):
+                self.frames.add(self.marked)
         name = re.sub(r"\d+", "0", f"{tag}.{names}" if names else tag)
         self.open.append((tag, f"{branch}/{name}" if len(self.open) < 40 else branch, self.marked if clutter else 0, marks, comments, article))
 
@@ -119,7 +129,7 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if all(self.open[-1][3].values()):
+        if all(before or mark in self.frames for mark, before in self.open[-1][3].items()):
             self.text.append(data)
 
 
@@ -130,7 +140,16 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     parser.close()
     parser.end_block()
     parser.leave(1)
-    return [(branch, text) for branch, marks, text in parser.blocks if parser.unended.issuperset(marks)]
+    blocks = [(branch, {m for m, before in marks.items() if not (before and m in parser.unended)}, text) for branch, marks, text in parser.blocks]
+    blocks = [b for b in blocks if b[1] <= parser.frames]
+    held: Counter[int] = Counter()
+    for _, marks, text in blocks:
+        held.update(dict.fromkeys(marks, len(text)))
+    least = FRAME * sum(len(text) for _, _, text in blocks)
+    # Beside an article of its own, a long list of other articles is no frame.
+    article = any(not marks and re.search(r"/(?:article|main)(?:[./]|$)", branch) for branch, marks, _ in blocks)
+    frames = set() if article else {m for m, size in held.items() if size >= least}
+    return [(branch, text) for branch, marks, text in blocks if marks <= frames]
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:

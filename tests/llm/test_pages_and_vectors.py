@@ -53,6 +53,14 @@ def test_teasers_do_not_replace_the_main_text():
     assert [t for _, t in main_text.page_blocks(page)] == ["Before", "Inside"]
 
 
+def test_frames_named_after_their_layout_keep_their_text():
+    for frame in ("class='content has-sidebar'", "id=main-content class=no-sidebar", "class='sidebar-left page'"):
+        page = f"<div {frame}><p>The whole text of this page</p><div class=share>Send</div></div>"
+        assert [t for _, t in main_text.page_blocks(page)] == ["The whole text of this page"]
+    page = "<article>Short</article><div class=related>A long list of what else there is to read</div>"
+    assert [t for _, t in main_text.page_blocks(page)] == ["Short"]
+
+
 def test_branches_that_repeat_on_a_site_are_cut(spark):
     page = "<div class=k>Same on all pages</div><div class=t>Text %d</div>"
     rows = [(i, "http://a.org/", page % i, "old") for i in range(8)] + [(8, "http://b.org/", page % 1, "old"), (9, None, None, "old")]

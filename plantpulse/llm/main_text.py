@@ -2,11 +2,11 @@
 
 The pages of a site are merged into one tree of layout branches (element names
 with their classes and ids). A branch whose blocks say the same on page after
-page carries no content: the entropy of its texts over the pages, averaged over
-its blocks, is its unimportance. Such branches are cut from every page of the
-site, as are those that the markup itself declares to be menus, forms, adverts
-and the like. Equal pages count once, so copies do not make an article look
-like a notice.
+page carries no content. Its importance is what a page adds to it: a text counts
+the less, the more evenly it is spread over the pages. Unimportant branches are cut
+from every page of the site, as are those that the markup itself declares to be
+menus, forms, adverts and the like. Equal pages count once and each text of a branch
+counts once, so copies and new versions do not make an article look like a notice.
 """
 
 from __future__ import annotations
@@ -161,17 +161,21 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 blocks = page_blocks(html)
                 page = xxhash.xxh64_intdigest("\n".join(t for _, t in blocks)) >> 1
-                rows += {(host, page, branch, xxhash.xxh64_intdigest(text) >> 1) for branch, text in blocks}
-            columns = list(zip(*rows)) or [(), (), (), ()]
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "branch", "text"])
-
-    blocks = settle(pages.select("host", "html").mapInArrow(features, "host string, page long, branch string, text long"), "page_blocks")
+                found = {(branch, xxhash.xxh64_intdigest(text) >> 1) for branch, text in blocks}
+                size = Counter(branch for branch, _ in found)
+                rows += [(host, page, branch, text, 1 / size[branch]) for branch, text in found]
+            columns = list(zip(*rows)) or [(), (), (), (), ()]
+            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "branch", "text", "part"])
+
+    blocks = settle(pages.select("host", "html").mapInArrow(features, "host string, page long, branch string, text long, part double"), "page_blocks")
     sites = blocks.groupBy("host", "page").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    texts = blocks.distinct().groupBy("host", "branch", "text").agg(F.count("*").alias("uses"))
-    # A text that stands on n of m pages has the entropy log n / log m, weighted here by its uses.
-    sums = texts.groupBy("host", "branch").agg(F.sum(F.col("uses") * F.log("uses")).alias("entropy"), F.sum("uses").alias("uses"))
-    low = sums.join(sites, "host").where((F.col("uses") >= LEAST_PAGES) & (1 - F.col("entropy") / F.col("uses") / F.log("pages") < IMPORTANCE))
+    once = blocks.groupBy("host", "page", "branch", "text").agg(F.min("part").alias("part"))
+    texts = once.groupBy("host", "branch", "text").agg(F.count("*").alias("uses"), F.sum("part").alias("part"))
+    # A text that stands on n of m pages has the entropy log n / log m. The parts of a branch add up to its pages.
+    sums = texts.groupBy("host", "branch").agg(F.count("*").alias("texts"), F.sum(F.log("uses")).alias("entropy"), F.sum("part").alias("seen"))
+    new = F.col("texts") - F.col("entropy") / F.log("pages")
+    low = sums.join(sites, "host").where((F.col("seen") > LEAST_PAGES - 0.5) & (new / F.col("seen") < IMPORTANCE))
     return low.groupBy("host").agg(F.collect_set("branch").alias("branches"))
 
 

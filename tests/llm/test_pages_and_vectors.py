@@ -69,6 +69,17 @@ def test_branches_that_repeat_on_a_site_are_cut(spark):
     assert found[3] == "Text 3" and found[8] == "Same on all pages Text 1" and found[9] == "" and found[12] == "Same on all pages Text 5"
 
 
+def test_versions_of_one_article_do_not_condemn_a_site(spark):
+    def page(story: str, edit: int) -> str:
+        return "".join(f"<p>{story} {k if k != edit else f'edited {edit}'}</p>" for k in range(10)) + "<div>Notice</div>"
+
+    pages = [page("Story", k) for k in range(5)] + [page("Other", 10)]
+    rows = spark.createDataFrame([(i, "http://a.org/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
+    assert found[5] == " ".join(f"Other {k}" for k in range(10))
+    assert found[0] == " ".join(["Story edited 0"] + [f"Story {k}" for k in range(1, 10)])
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES", 30)
     monkeypatch.setattr(vector_search, "QUERIES", 5)

@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 from plantpulse.llm.tables import settle
 from plantpulse.llm.url_filter import host_and_path
 
-#: Different pages that a site must have before repetition says anything.
-LEAST_PAGES = 6
+#: Pages with new text that every branch is credited with. The fewer pages have it, the more they must repeat themselves.
+CREDIT = 1.5
 #: Branches of less importance (0: the same on every page, 1: new on every page) are cut.
 IMPORTANCE = 0.4
 
@@ -169,13 +169,13 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "branch", "text", "part"])
 
     blocks = settle(pages.select("host", "html").mapInArrow(features, "host string, page long, branch string, text long, part double"), "page_blocks")
-    sites = blocks.groupBy("host", "page").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    sites = blocks.groupBy("host", "page").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
     once = blocks.groupBy("host", "page", "branch", "text").agg(F.min("part").alias("part"))
     texts = once.groupBy("host", "branch", "text").agg(F.count("*").alias("uses"), F.sum("part").alias("part"))
     # A text that stands on n of m pages has the entropy log n / log m. The parts of a branch add up to its pages.
     sums = texts.groupBy("host", "branch").agg(F.count("*").alias("texts"), F.sum(F.log("uses")).alias("entropy"), F.sum("part").alias("seen"))
     new = F.col("texts") - F.col("entropy") / F.log("pages")
-    low = sums.join(sites, "host").where((F.col("seen") > LEAST_PAGES - 0.5) & (new / F.col("seen") < IMPORTANCE))
+    low = sums.join(sites, "host").where((new + CREDIT) / (F.col("seen") + CREDIT) < IMPORTANCE)
     return low.groupBy("host").agg(F.collect_set("branch").alias("branches"))
 
 

@@ -69,6 +69,14 @@ def test_branches_that_repeat_on_a_site_are_cut(spark):
     assert found[3] == "Text 3" and found[8] == "Same on all pages Text 1" and found[9] == "" and found[12] == "Same on all pages Text 5"
 
 
+def test_small_sites_lose_their_notices_too(spark):
+    page = "<div class=k>Same on all pages</div><div class=t>Text %d</div>"
+    rows = spark.createDataFrame([(i, f"http://{n}.org/", page % i) for n in (1, 3, 5) for i in range(n)], "page_id long, url string, html string")
+    found = {(r.url, r.page_id): r.text for r in main_text.extract_main_text(rows).collect()}
+    assert found["http://1.org/", 0] == "Same on all pages Text 0"
+    assert [found[f"http://{n}.org/", 2] for n in (3, 5)] == ["Text 2"] * 2
+
+
 def test_versions_of_one_article_do_not_condemn_a_site(spark):
     def page(story: str, edit: int) -> str:
         return "".join(f"<p>{story} {k if k != edit else f'edited {edit}'}</p>" for k in range(10)) + "<div>Notice</div>"

@@ -13,4 +13,7 @@ names. :mod:`plantpulse.llm.queries` applies them to the tables of a folder.
 - ``quality_rules``: quality verdicts from voting rules
 - ``vector_search``: exact top-k inner-product search
 - ``token_files``: compressed token files with random access
+- ``exact_duplicates``: equal texts by radix tries
+- ``manifest``: one hash for a dataset, and a proof for every row
+- ``whitening``: principal components of vectors with unit variance
 """

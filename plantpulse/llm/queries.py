@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm import bpe_codec, disclosure, main_text, near_duplicates, packing, quality_rules, token_counts, token_files, url_filter, vector_search
+from plantpulse.llm import (
+    bpe_codec,
+    disclosure,
+    exact_duplicates,
+    main_text,
+    manifest,
+    near_duplicates,
+    packing,
+    quality_rules,
+    token_counts,
+    token_files,
+    url_filter,
+    vector_search,
+    whitening,
+)
 from plantpulse.llm.words import read_tokenizer
 from plantpulse.session import new_work_dir
 
@@ -104,3 +118,39 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum, read back from compressed token files."""
     manifest = token_files.write_token_files(_table(spark, folder, "documents"), new_work_dir(spark, "tokens"), read_tokenizer())
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one of its equals stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
+
+
+#: The columns that a document's hash covers, in order.
+HASHED = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's hash, its proof in the manifest, and whether a changed copy would be found out.
+
+    The copies of half of the documents, by a checksum of the id, lack all line breaks.
+    """
+    docs = _table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copies = docs.select("*", manifest.digest_of(*HASHED).alias("leaf")).withColumn("text", F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    leaves = copies.select("doc_id", "source", "leaf", manifest.digest_of(*HASHED).alias("received"))
+    written = manifest.write_manifest(leaves, "source", "doc_id", "leaf")
+    proofs = written.proofs().select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(written.root).alias("root"),
+        manifest.path_digest("path").alias("proof_sha256"),
+        manifest.folded("received", "path").alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every vector."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), components=16, scale=64, offset=1_000_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))

@@ -16,6 +16,7 @@ sorted file each.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,20 @@ def read_feeds(
     )
 
 
+def csv_intake_job(
+    spark: SparkSession, orders_path: str | Sequence[str], deliveries_path: str | Sequence[str], orders_out: str, deliveries_out: str
+) -> tuple[DataFrame, DataFrame]:
+    """CSV exports of both feeds in; typed feed tables written and returned.
+
+    Values go by each file's own header, so exports of different systems can be
+    loaded together. A file that lacks a column stops the job before it writes.
+    """
+    feeds = [(read_csv(spark, orders_path, ORDERS_RAW_SCHEMA), orders_out), (read_csv(spark, deliveries_path, DELIVERIES_RAW_SCHEMA), deliveries_out)]
+    for rows, out in feeds:
+        _write(rows, out, "parquet")
+    return _read(spark, orders_out, ORDERS_RAW_SCHEMA, "parquet"), _read(spark, deliveries_out, DELIVERIES_RAW_SCHEMA, "parquet")
+
+
 def report_job(
     spark: SparkSession,
     orders_path: str,

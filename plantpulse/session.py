@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on. Timestamps are zone-less, but a fixed UTC
 # session zone keeps any zoned conversion reproducible; AQE re-plans joins and
@@ -93,6 +93,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back, so that the work behind it runs once."""
+    path = f"{new_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: register the shared folder if needed."""
     if not spark.sparkContext.getCheckpointDir():

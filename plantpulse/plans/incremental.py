@@ -14,13 +14,15 @@ arrived since the last committed step and:
    day's KPIs follow from the total of its changes, however old the day is.
 
 A step therefore writes its own rows and the affected ones only, while all
-others stay where they are. The result after any sequence of steps equals a
+others stay where they are. It reads little too: all tables are laid out by id,
+deliveries by their own with an index of those of each order, so a step reads only
+the buckets of the ids it deals with. Steps are merged level by level as
+they add up. The result after any sequence of steps equals a
 full recomputation over all rows seen. Every step ends with one commit record
 holding its watermark; a step that stops before that record is redone whole,
-so no row is lost or applied twice. ``compact`` folds the steps into one, to
-keep reading fast. The same step serves the scheduled incremental job (rows
-selected by landing time) and the streaming queries (rows of one
-micro-batch). Steps on one state folder must not run concurrently.
+so no row is lost or applied twice. The same step serves the scheduled
+incremental job (rows selected by landing time) and the streaming queries (rows
+of one micro-batch). Steps on one state folder must not run concurrently.
 """
 
 from __future__ import annotations
@@ -37,12 +39,14 @@ from plantpulse.operators.kpi import KPI_SUMS, delivery_kpi_sums, kpis_from_sums
 from plantpulse.operators.merge import latest_copies
 from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
+from plantpulse.plans.current_state import BUCKETS
 from plantpulse.session import ensure_checkpoint_dir
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
-from plantpulse.sources.versioned import VERSION, VersionedTable
+from plantpulse.sources.versioned import VERSION, VersionedTable, full_level, with_merged
 
 _RUN_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 _CHANGED_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())])
+_LINK_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("delivery_id", T.StringType())])
 _SUMS_SCHEMA = T.StructType(
     [T.StructField("date", T.DateType()), *[T.StructField(c, T.LongType()) for c in KPI_SUMS]]
 )
@@ -54,21 +58,26 @@ class ReportState:
 
     orders: VersionedTable
     deliveries: VersionedTable
+    links: VersionedTable
     changed: VersionedTable
     prepared: VersionedTable
     kpi_changes: VersionedTable
     runs: VersionedTable
 
     @staticmethod
-    def at(spark: SparkSession, root: str) -> "ReportState":
+    def at(spark: SparkSession, root: str, buckets: int = BUCKETS) -> "ReportState":
+        """The state under ``root``; a state that has steps already keeps its own number of buckets."""
         r = root.rstrip("/")
+        runs = VersionedTable(spark, f"{r}/runs", _RUN_SCHEMA)
+        n = (runs.latest() or (None, {}))[1].get("buckets", buckets)
         return ReportState(
-            VersionedTable(spark, f"{r}/orders", ORDERS_RAW_SCHEMA),
-            VersionedTable(spark, f"{r}/deliveries", DELIVERIES_RAW_SCHEMA),
-            VersionedTable(spark, f"{r}/changed_orders", _CHANGED_SCHEMA),
-            VersionedTable(spark, f"{r}/prepared", layers.PREPARED_SCHEMA),
+            VersionedTable(spark, f"{r}/orders", ORDERS_RAW_SCHEMA, "order_id", n),
+            VersionedTable(spark, f"{r}/deliveries", DELIVERIES_RAW_SCHEMA, "delivery_id", n),
+            VersionedTable(spark, f"{r}/deliveries_of_orders", _LINK_SCHEMA, "order_id", n),
+            VersionedTable(spark, f"{r}/changed_orders", _CHANGED_SCHEMA, "order_id", n),
+            VersionedTable(spark, f"{r}/prepared", layers.PREPARED_SCHEMA, "order_id", n),
             VersionedTable(spark, f"{r}/kpi_changes", _SUMS_SCHEMA),
-            VersionedTable(spark, f"{r}/runs", _RUN_SCHEMA),
+            runs,
         )
 
     def committed(self) -> tuple[int | None, dict]:
@@ -76,21 +85,22 @@ class ReportState:
         latest = self.runs.latest()
         return (None, {}) if latest is None else latest
 
-    def _history(self, table: VersionedTable) -> DataFrame:
-        version, meta = self.committed()
-        return table.history(version, meta.get("since", 0))
+    def live(self) -> list[int]:
+        """The versions that hold the state as of the last commit."""
+        return [v for v, _ in self.committed()[1].get("live", [])]
 
     def current_orders(self) -> DataFrame:
-        return latest_copies(self._history(self.orders), "order_id")
+        return latest_copies(self.orders.rows(self.live()), "order_id")
 
     def current_deliveries(self) -> DataFrame:
-        return latest_copies(self._history(self.deliveries), "delivery_id")
+        return latest_copies(self.deliveries.rows(self.live()), "delivery_id")
 
     def current_prepared(self) -> DataFrame:
-        return _current(self._history(self.prepared), self._history(self.changed))
+        live = self.live()
+        return _current(self.prepared.rows(live), self.changed.rows(live))
 
     def current_kpi(self) -> DataFrame:
-        return _kpi(self._history(self.kpi_changes))
+        return _kpi(self.kpi_changes.rows(self.live()))
 
 
 def _current(prepared: DataFrame, changed: DataFrame) -> DataFrame:
@@ -123,55 +133,69 @@ def apply_step(
     outputs derived from it (for example an alert log) under that version.
     """
     prev, before = state.committed()
-    since = before.get("since", 0)
     version = 0 if prev is None else prev + 1
+    live = [*before.get("live", []), [version, 0]]
+    now = [v for v, _ in live]
     ensure_checkpoint_dir(state.orders.spark)
 
     new_o = state.orders.write(keep_last(orders_batch.where(F.col("order_id").isNotNull()), ["order_id"]), version)
     new_d = state.deliveries.write(
         keep_last(deliveries_batch.where(F.col("delivery_id").isNotNull()), ["delivery_id"]), version
     )
-    orders, deliveries = state.orders.history(version, since), state.deliveries.history(version, since)
+    state.links.write(new_d.where(F.col("order_id").isNotNull()), version)
 
     # All copies of the batch's deliveries, so both the old and the new order of a moved one.
-    named = deliveries.join(new_d.select("delivery_id"), "delivery_id", "left_semi").select("order_id")
+    named = state.deliveries.rows(now, near=new_d).join(new_d.select("delivery_id"), "delivery_id", "left_semi")
     affected = state.changed.write(
-        new_o.select("order_id").unionByName(named).where(F.col("order_id").isNotNull()).distinct(), version
+        new_o.select("order_id").unionByName(named.select("order_id")).where(F.col("order_id").isNotNull()).distinct(), version
     )
 
     # A delivery's last copy may name another order than an earlier one did: choose it before the order filter.
-    candidates = deliveries.join(affected, "order_id", "left_semi").select("delivery_id").distinct()
-    orders_hit = latest_copies(orders.join(affected, "order_id", "left_semi"), "order_id")
-    deliveries_hit = latest_copies(deliveries.join(candidates, "delivery_id", "left_semi"), "delivery_id")
+    candidates = state.links.rows(now, near=affected).join(affected, "order_id", "left_semi").select("delivery_id")
+    candidates = candidates.distinct().checkpoint()
+    orders = state.orders.rows(now, near=affected).join(affected, "order_id", "left_semi")
+    deliveries = state.deliveries.rows(now, near=candidates).join(candidates, "delivery_id", "left_semi")
     # The join reads both sides several times; the checkpoints keep it from repeating the search.
-    clean_o = layers.clean_orders(orders_hit).checkpoint()
-    clean_d = layers.clean_deliveries(deliveries_hit.join(affected, "order_id", "left_semi")).checkpoint()
+    clean_o = layers.clean_orders(latest_copies(orders, "order_id")).checkpoint()
+    deliveries_hit = latest_copies(deliveries, "delivery_id").join(affected, "order_id", "left_semi")
+    clean_d = layers.clean_deliveries(deliveries_hit).checkpoint()
     fresh = state.prepared.write(layers.prepared_orders(clean_o, clean_d), version)
 
     replaced = _current(
-        state.prepared.history(prev, since).join(affected, "order_id", "left_semi"),
-        state.changed.history(prev, since).join(affected, "order_id", "left_semi"),
+        state.prepared.rows(now[:-1], near=affected).join(affected, "order_id", "left_semi"),
+        state.changed.rows(now[:-1], near=affected).join(affected, "order_id", "left_semi"),
     )
     changes = _sums(fresh, 1).unionByName(_sums(replaced, -1))
     state.kpi_changes.write(changes.groupBy("date").agg(*[F.sum(c).alias(c) for c in KPI_SUMS]), version)
     if before_commit is not None:
-        before_commit(_kpi(state.kpi_changes.history(version, since)), version)
-    state.runs.commit(version, {**meta, "since": since, "step": version})
+        before_commit(_kpi(state.kpi_changes.rows(now)), version)
+    state.runs.commit(version, {**meta, "live": live, "step": version, "buckets": state.orders.buckets})
+    while count := full_level(state.committed()[1]["live"]):
+        _merge_steps(state, count)
+
+
+def _merge_steps(state: ReportState, count: int) -> None:
+    """Write what the newest ``count`` live versions say together as one version.
+
+    Orders without prepared rows stay noted as changed: they may have rows in an older version.
+    """
+    last, meta = state.committed()
+    version, merged = last + 1, [v for v, _ in meta["live"][-count:]]
+    changed = state.changed.rows(merged)
+    state.prepared.write(_current(state.prepared.rows(merged), changed), version)
+    state.changed.write(changed.select("order_id").distinct(), version)
+    state.orders.write(latest_copies(state.orders.rows(merged), "order_id"), version)
+    deliveries = state.deliveries.write(latest_copies(state.deliveries.rows(merged), "delivery_id"), version)
+    state.links.write(deliveries.where(F.col("order_id").isNotNull()), version)
+    sums = state.kpi_changes.rows(merged).groupBy("date").agg(*[F.sum(c).alias(c) for c in KPI_SUMS])
+    state.kpi_changes.write(sums, version)
+    state.runs.commit(version, {**meta, "live": with_merged(meta["live"], count, version)})
 
 
 def compact(state: ReportState) -> None:
     """Write the current rows of all tables as one version, so that readers need no older one."""
-    prev, meta = state.committed()
-    if prev is None:
-        return
-    version = prev + 1
-    prepared = state.prepared.write(state.current_prepared(), version)
-    state.changed.write(prepared.select("order_id").distinct(), version)
-    state.orders.write(state.current_orders(), version)
-    state.deliveries.write(state.current_deliveries(), version)
-    sums = state._history(state.kpi_changes).groupBy("date").agg(*[F.sum(c).alias(c) for c in KPI_SUMS])
-    state.kpi_changes.write(sums.where(F.col("_orders") > 0), version)
-    state.runs.commit(version, {**meta, "since": version})
+    if live := state.live():
+        _merge_steps(state, len(live))
 
 
 def run_incremental(
@@ -180,13 +204,14 @@ def run_incremental(
     deliveries_raw: DataFrame,
     root: str,
     cut: str,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """One scheduled run: rows landed after the last committed cut and up to ``cut``.
 
     ``cut`` is a landing time as ``yyyy-MM-dd HH:mm:ss[.ffffff]``. A cut not
     after the committed one changes nothing. Returns the current KPI table.
     """
-    state = ReportState.at(spark, root)
+    state = ReportState.at(spark, root, buckets)
     prev, meta = state.committed()
     prev_cut = meta.get("cut")
     if prev_cut is not None and cut <= prev_cut:

@@ -54,7 +54,7 @@ def _stream_of(batch: DataFrame) -> str:
 
 
 def order_state_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/order_state", ORDERS_RAW_SCHEMA)
+    return current_state.state_table(spark, f"{root.rstrip('/')}/order_state", ORDERS_RAW_SCHEMA, "order_id")
 
 
 def start_order_state(orders: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -85,6 +85,7 @@ def start_report(
     checkpoint: str,
     available_now: bool = True,
     threshold: float = -0.4,
+    buckets: int = current_state.BUCKETS,
 ) -> StreamingQuery:
     """Keep the prepared table, the daily KPIs and the alert log current from both feed streams.
 
@@ -93,7 +94,7 @@ def start_report(
     rows arrive is withdrawn, and a new breach is added.
     """
     spark = orders.sparkSession
-    state = incremental.ReportState.at(spark, root)
+    state = incremental.ReportState.at(spark, root, buckets)
     alerts = alert_table(spark, root)
 
     def write_alerts(kpi: DataFrame, version: int) -> None:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
+from plantpulse.sources.versioned import VersionedTable
 
 _T0 = datetime(2024, 1, 10, 0, 0, 0)
 
@@ -51,3 +54,13 @@ def deliveries_df(spark: SparkSession, rows=DELIVERY_ROWS) -> DataFrame:
         (did, oid, dd, q, st, dd, off, _T0 + timedelta(seconds=off)) for off, did, oid, dd, q, st in rows
     ]
     return spark.createDataFrame(data, DELIVERIES_RAW_SCHEMA)
+
+
+def spoil_other_buckets(table: VersionedTable, keys: DataFrame) -> None:
+    """Make all files of a state table unreadable but those that may hold ``keys``, to show that no others are read."""
+    needed = {f"bucket={r[0]}" for r in keys.select(table._bucket()).collect()}
+    files = [f for f in Path(table.path).glob("v=*/bucket=*/*.parquet") if f.parent.name not in needed]
+    assert files
+    for file in files:
+        file.write_text("not a table")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from plantpulse.plans import incremental, layers
-from plantpulse.sources import feeds
+from plantpulse.sources import feeds, versioned
 from tests.compare import same_rows
+from tests.fixtures import spoil_other_buckets
 
 
 def _same(a, b):
@@ -63,3 +64,35 @@ def test_a_small_late_batch_writes_only_what_it_affects(spark, small, scratch_di
     full = layers.prepared_from_raw(o.unionByName(late), d)
     assert _same(state.current_prepared(), full)
     assert _same(state.current_kpi(), layers.daily_kpi(full))
+
+
+def test_a_small_batch_reads_only_the_buckets_it_affects(spark, small, scratch_dir):
+    o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
+    state = incremental.ReportState.at(spark, f"{scratch_dir}/inc", buckets=64)
+    incremental.apply_step(state, o, d, {})
+    order = state.current_prepared().where("delivery_id IS NOT NULL").orderBy("order_id").first()["order_id"]
+    kpi_before = state.current_kpi().collect()
+    # A second delivery of one order, made up for the test.
+    late = d.where(F.col("order_id") == order).limit(1).withColumns(
+        {"delivery_id": F.lit("DEL-late"), "feed_offset": F.lit(10**9).cast("bigint"), "delivered_quantity": F.lit(1).cast("bigint"), "delivery_date": F.lit("2024-12-01 00:00:00")}
+    )
+    full = layers.daily_kpi(layers.prepared_from_raw(o, d.unionByName(late))).collect()
+    orders = spark.createDataFrame([(order,)], "order_id string")
+    deliveries = d.where(F.col("order_id") == order).select("delivery_id").unionByName(late.select("delivery_id"))
+    for table in (state.orders, state.links, state.changed, state.prepared):
+        spoil_other_buckets(table, orders)
+    spoil_other_buckets(state.deliveries, deliveries)
+    incremental.apply_step(incremental.ReportState.at(spark, f"{scratch_dir}/inc"), o.limit(0), late, {})
+    assert state.current_kpi().collect() == full != kpi_before
+
+
+def test_steps_are_merged_as_they_add_up(spark, small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "LEVEL_SIZE", 2)
+    o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
+    root = f"{scratch_dir}/inc"
+    for cut in incremental.landing_cuts(o, d, 5):
+        incremental.run_incremental(spark, o, d, root, cut)
+    state = incremental.ReportState.at(spark, root)
+    assert [level for _, level in state.committed()[1]["live"]] == [2, 0]
+    assert _same(state.current_prepared(), layers.prepared_from_raw(o, d))
+    assert _same(state.current_kpi(), layers.daily_kpi(layers.prepared_from_raw(o, d)))

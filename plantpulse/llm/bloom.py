@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 64-bit blocks of a filter (64 KB, part of the plan). A longer list only lets more misses through to the join behind it.
-BLOCKS = 1 << 13
+#: Entries for each 64-bit block of a filter. Fewer than one miss in a hundred then passes.
+ENTRIES_IN_BLOCK = 4
+#: Blocks of the largest filter (8 MB, sent along with the plan). A list of more than
+#: four million entries lets more misses through to the join behind the filter.
+MOST_BLOCKS = 1 << 20
 #: Bits that an entry sets in its block.
 BITS = 4
 
@@ -24,13 +27,14 @@ class BloomFilter:
     """Holds the values of the string column ``entry``."""
 
     def __init__(self, entries: DataFrame) -> None:
-        value = F.xxhash64("entry")
-        filled = entries.groupBy(F.pmod(value, F.lit(BLOCKS)).alias("at")).agg(F.bit_or(_mask(value)).alias("mask"))
+        value, size = F.xxhash64("entry"), min(MOST_BLOCKS, 1 + entries.count() // ENTRIES_IN_BLOCK)
+        self.size = F.lit(size)
+        filled = entries.groupBy(F.pmod(value, self.size).alias("at")).agg(F.bit_or(_mask(value)).alias("mask"))
         masks = {r["at"]: r["mask"] for r in filled.collect()}
-        self.blocks = F.split(F.lit(",".join(str(masks.get(i, 0)) for i in range(BLOCKS))), ",").cast("array<bigint>")
+        self.blocks = F.split(F.lit(",".join(str(masks.get(i, 0)) for i in range(size))), ",").cast("array<bigint>")
 
     def possible(self, values: Column) -> Column:
         """Those of an array of strings that may be entries; none that is one is missing."""
         hashed = F.transform(values, lambda v: F.struct(v.alias("v"), F.xxhash64(v).alias("h")))
-        held = F.filter(hashed, lambda x: F.bitwise_not(F.get(self.blocks, F.pmod(x["h"], F.lit(BLOCKS)).cast("int"))).bitwiseAND(_mask(x["h"])) == 0)
+        held = F.filter(hashed, lambda x: F.bitwise_not(F.get(self.blocks, F.pmod(x["h"], self.size).cast("int"))).bitwiseAND(_mask(x["h"])) == 0)
         return F.transform(held, lambda x: x["v"])

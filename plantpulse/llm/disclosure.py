@@ -57,6 +57,9 @@ def _luhn(match: Column) -> Column:
     return F.length(_digits(match)).between(13, 19) & F.call_function("luhn_check", _digits(match))
 
 
+#: Matches of a text that are placed together.
+GROUP = 256
+
 #: Possessive quantifiers and the look-behinds keep the search linear in long runs; they change no match.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), "@"),
@@ -67,7 +70,11 @@ KINDS = (
 
 
 def find_spans(text: Column, pattern: Column, name: str, valid=lambda m: F.lit(True)) -> Column:
-    """Matches of a pattern as ``(kind, start, end, value)``, in code points, from the text between them."""
+    """Matches of a pattern as ``(kind, start, end, value)``, in code points, from the text between them.
+
+    Matches are placed in groups and the groups one after another, so that no
+    array grows match by match, however many a text holds.
+    """
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
     nothing = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
 
@@ -78,7 +85,20 @@ def find_spans(text: Column, pattern: Column, name: str, valid=lambda m: F.lit(T
         keep = step["match"].isNotNull() & valid(step["match"])
         return F.struct(end.alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add)["spans"]
+    def place(done: Column, group: Column) -> Column:
+        def move(s: Column) -> Column:
+            return F.struct(s["kind"].alias("kind"), (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value"))
+
+        return F.struct((done["at"] + group["at"]).alias("at"), F.array_append(done["groups"], F.transform(group["spans"], move)).alias("groups"))
+
+    def groups(all_steps: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_steps), F.lit(1)), F.lit(GROUP))
+        return F.transform(firsts, lambda i: F.aggregate(F.slice(all_steps, i, F.lit(GROUP)), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add))
+
+    # The array around the steps gives them a name, so that the text is searched once.
+    placed = F.transform(F.array(steps), groups)[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<kind:string,start:int,end:int,value:string>>>").alias("groups"))
+    return F.flatten(F.aggregate(placed, start, place)["groups"])
 
 
 def _replace(text: Column, pattern: Column, valid, placeholder) -> Column:

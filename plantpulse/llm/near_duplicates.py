@@ -30,8 +30,6 @@ from plantpulse.llm.tables import settle
 BLOCK = 4096
 #: Rows that a task compares together.
 ROWS_AT_ONCE = 100_000
-#: Stands above every document id, for fingerprints whose documents have none.
-WITHOUT_ID = 1 << 62
 
 
 def fingerprint(text: str, words: int) -> int:
@@ -140,20 +138,18 @@ def new_links(group: np.ndarray, prints: np.ndarray, kinds: np.ndarray, bits: in
 
 
 def fingerprint_classes(prints: DataFrame, bits: int) -> DataFrame:
-    """``(fingerprint, root)``: fingerprints linked by steps of at most ``bits`` bits share their root.
+    """``(fingerprint, class, root)``: fingerprints linked by steps of at most ``bits`` bits share their class.
 
-    The root is the smallest ``doc_id`` that a class reaches. A class without
-    any document id has a number from ``WITHOUT_ID`` on.
+    A class is named after one of its fingerprints. Its root is the smallest
+    ``doc_id`` that it reaches, null if none of its documents has an id.
     """
-    stand_in = F.xxhash64("fingerprint").bitwiseAND(F.lit(WITHOUT_ID - 1)) + F.lit(WITHOUT_ID)
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
-    nodes = settle(nodes.select("fingerprint", F.coalesce("node", stand_in).alias("node")), "fingerprints")
-    rows = nodes.select("node", "fingerprint", F.inline(bucket_keys(bits)))
+    nodes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("lowest")), "fingerprints")
+    rows = nodes.select("fingerprint", F.inline(bucket_keys(bits)))
     large = rows.groupBy("kind", "key").count().where(F.col("count") > BLOCK).select("kind", "key", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     rows = rows.join(large, ["kind", "key"], "left").withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1))))
     others = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)
     cells = F.transform(others, lambda x: F.least("own", x) * F.coalesce("blocks", F.lit(1)) + F.greatest("own", x))
-    rows = rows.select("kind", "key", F.explode(cells).alias("cell"), "node", "fingerprint")
+    rows = rows.select("kind", "key", F.explode(cells).alias("cell"), "fingerprint")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -169,14 +165,15 @@ def fingerprint_classes(prints: DataFrame, bits: int) -> DataFrame:
 
     def linked(table: np.ndarray) -> pa.RecordBatch:
         new = (table[1:, :3] != table[:-1, :3]).any(axis=1)
-        pairs = list(new_links(np.concatenate([[0], np.cumsum(new)])[: len(table)], table[:, 4].view(np.uint64), table[:, 0], bits)) if len(table) else []
+        pairs = list(new_links(np.concatenate([[0], np.cumsum(new)])[: len(table)], table[:, 3].view(np.uint64), table[:, 0], bits)) if len(table) else []
         a, b = np.array(pairs, np.int64).reshape(-1, 2).T
         return pa.RecordBatch.from_arrays([pa.array(table[a, 3]), pa.array(table[b, 3])], names=["a", "b"])
 
     dealt = rows.repartition("kind", "key", "cell").sortWithinPartitions("kind", "key", "cell")
     roots = component_roots(dealt.mapInArrow(link, "a long, b long"))
-    classes = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
-    return settle(classes, "classes")
+    named = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    named = settle(named.select("fingerprint", F.coalesce("root", "fingerprint").alias("class"), "lowest"), "classes")
+    return named.drop("lowest").join(named.groupBy("class").agg(F.min("lowest").alias("root")), "class").select("fingerprint", "class", "root")
 
 
 def near_duplicates(docs: DataFrame, words: int, bits: int) -> DataFrame:
@@ -188,7 +185,7 @@ def near_duplicates(docs: DataFrame, words: int, bits: int) -> DataFrame:
     """
     prints = settle(with_fingerprints(docs.select("doc_id", "text"), words).drop("text"), "simhash")
     joined = prints.join(fingerprint_classes(prints, bits), "fingerprint", "left")
-    return joined.select("doc_id", "fingerprint", F.when(F.col("root") < WITHOUT_ID, F.col("root")).alias("component_id"))
+    return joined.select("doc_id", "fingerprint", F.col("root").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, words: int, bits: int) -> DataFrame:
@@ -197,5 +194,5 @@ def one_of_each(docs: DataFrame, words: int, bits: int) -> DataFrame:
     rows = settle(rows.withColumn("place", F.monotonically_increasing_id()), "simhash")
     prints = rows.select("place", "doc_id", "fingerprint")
     named = prints.join(fingerprint_classes(prints, bits), "fingerprint")
-    first = named.where((F.col("doc_id") == F.col("root")) | ((F.col("root") >= WITHOUT_ID) & F.col("doc_id").isNull()))
-    return rows.join(first.groupBy("root").agg(F.min("place").alias("place")), "place", "left_semi").select("row.*")
+    first = named.where(F.col("doc_id").eqNullSafe(F.col("root")))
+    return rows.join(first.groupBy("class").agg(F.min("place").alias("place")), "place", "left_semi").select("row.*")

@@ -18,7 +18,7 @@ from plantpulse.llm.bloom import BloomFilter
 from plantpulse.llm.tables import settle
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Ends the entry of a whole address; it occurs in no host or path.
+#: Stands before the query in the entry of a whole address; it occurs in no host or path.
 WHOLE = "?"
 
 
@@ -30,6 +30,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
+def whole_address(url: Column) -> Column:
+    """An address without scheme, default port and fragment, always with ``?`` before its query."""
+    host, path = host_and_path(url)
+    query = F.regexp_extract(url, "^[^?#]*\\?([^#]*)", 1)
+    return F.concat(F.regexp_replace(host, ":(80|443)$", ""), path, F.lit(WHOLE), F.coalesce(query, F.lit("")))
+
+
 def _entries(rules: DataFrame, blocked: DataFrame | None) -> DataFrame:
     """``entry, labels, chars, host_chars, verdict``; whole addresses have no shape."""
     entries = rules.where("host is not null and path is not null").select(
@@ -40,8 +47,7 @@ def _entries(rules: DataFrame, blocked: DataFrame | None) -> DataFrame:
         "verdict",
     )
     if blocked is not None:
-        host, path = host_and_path(F.col("url"))
-        whole = blocked.select(F.concat(host, path, F.lit(WHOLE)).alias("entry")).where(F.col("entry") != WHOLE)
+        whole = blocked.where(F.contains("url", F.lit("://"))).select(whole_address(F.col("url")).alias("entry"))
         none = F.lit(None).cast("int")
         entries = entries.union(whole.select("entry", none, none, none, F.lit("block")))
     return entries.groupBy("entry", "labels", "chars", "host_chars").agg(F.min("verdict").alias("verdict"))
@@ -51,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = N
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` of their ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block);
-    ``blocked`` has ``url``, and query and fragment do not count. The rule with
+    ``blocked`` has ``url``; scheme, default port and fragment do not count. The rule with
     the longest text that fits decides, of equal ones that with the longer
     host. Where none fits, ``rule`` is null and an address is blocked if it is
     on the list. Rows stay apart even if they are equal. Columns with the four
@@ -61,14 +67,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = N
     shapes = [(r["labels"], r["chars"]) for r in entries.where("labels is not null").select("labels", "chars").distinct().collect()]
     host, path = host_and_path(F.col("url"))
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    rows = pages.select(F.struct(*kept).alias("page"), host.alias("host"), path.alias("path"))
+    rows = pages.select(F.struct(*kept).alias("page"), host.alias("host"), path.alias("path"), whole_address(F.col("url")).alias("address"))
     starts = [F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, chars)) for labels, chars in shapes]
-    candidates = F.array_distinct(F.array(F.concat("host", "path", F.lit(WHOLE)), *starts))
-    rows = rows.withColumn("possible", BloomFilter(entries).possible(candidates))
+    candidates = F.array_distinct(F.array("address", *starts))
+    rows = rows.withColumn("possible", BloomFilter(entries).possible(F.array_compact(candidates))).drop("address")
     hits = rows.where(F.size("possible") > 0).withColumn("row", F.monotonically_increasing_id())
     found = hits.select("row", "page", "host", "path", F.explode("possible").alias("entry")).join(entries, "entry", "left")
     rule = F.when(F.col("chars").isNotNull(), F.struct(F.length("entry").alias("length"), "host_chars", "entry", "verdict"))
-    listed = F.col("entry").endswith(WHOLE) & F.col("verdict").isNotNull()
+    listed = F.contains("entry", F.lit(WHOLE)) & F.col("verdict").isNotNull()
     judged = found.groupBy("row").agg(*[F.first(c).alias(c) for c in ("page", "host", "path")], F.max(rule).alias("best"), F.max(listed).alias("listed"))
     verdict = F.coalesce("best.verdict", F.when(F.col("listed"), F.lit("block")).otherwise(F.lit("allow")))
     judged = judged.select("page.*", "host", "path", F.col("best.entry").alias("rule"), verdict.alias("verdict"))

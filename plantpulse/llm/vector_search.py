@@ -8,6 +8,7 @@ its full score. Each block keeps its best k, and the best of those are merged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from plantpulse.llm.tables import settle
 
 #: Rows in a block of candidates, and in one of queries.
 CANDIDATES, QUERIES = 8192, 1024
+#: The largest component and score.
+MOST = 2**63 - 1
 
 
 class Postings:
@@ -50,8 +53,9 @@ def _as_matrix(vectors: list[bytes]) -> np.ndarray:
 
 
 def _fitting(a: np.ndarray, b: np.ndarray) -> type:
+    """The type that holds every score; Python's own numbers if no other does."""
     most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    return np.int32 if most < 2**31 else np.int64
+    return np.int32 if most < 2**31 else np.int64 if most < 2**62 else object
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, scale: int) -> DataFrame:
@@ -61,10 +65,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, scale: int) -> DataFra
     All rows but the query's own are candidates, those with the same ``vec_id``
     too. Equal scores go to the smaller ``vec_id``. Rows with a null id, or whose
     ``embedding`` is null or holds null or non-finite components, take no part.
+    Numbers that no long can hold become the nearest that one can: components
+    before scores are taken, and scores before they are compared.
     """
     x = F.col("embedding")
-    sound = F.col("vec_id").isNotNull() & x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & (F.abs(v.cast("double")) < 2.0**50 / scale))
-    rows = vectors.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(scale * v.cast("double"))).alias("x"), is_query.alias("is_query"))
+    sound = F.col("vec_id").isNotNull() & x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & (F.abs(v.cast("double")) < math.inf))
+
+    def whole(v: Column) -> Column:
+        scaled = scale * v.cast("double")
+        return F.when(scaled >= 2.0**63, F.lit(MOST)).when(scaled <= -(2.0**63), F.lit(-MOST)).otherwise(F.floor(scaled))
+
+    rows = vectors.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, whole).alias("x"), is_query.alias("is_query"))
 
     def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,8 +92,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, scale: int) -> DataFra
     entry = F.struct("vec_id", "row", "x")
     candidates = packed.groupBy(deal(total["all"], CANDIDATES).alias("block")).agg(F.collect_list(entry).alias("candidates"))
     queries = packed.where("is_query").groupBy(deal(total["queries"], QUERIES).alias("part")).agg(F.collect_list(entry).alias("queries"))
-    parts = F.sequence(F.lit(0).cast("long"), F.lit(max(1, -(-total["queries"] // QUERIES)) - 1).cast("long"))
-    pairs = candidates.withColumn("part", F.explode(parts)).join(queries, "part").select("candidates", "queries")
+
+    def every(size: int, each: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, -(-size // each)) - 1).cast("long")))
+
+    # Every block meets every part in a place of its own, so tasks grow with both.
+    candidates = candidates.withColumn("part", every(total["queries"], QUERIES))
+    queries = queries.withColumn("block", every(total["all"], CANDIDATES))
+    pairs = candidates.join(queries, ["block", "part"]).select("candidates", "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +115,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, scale: int) -> DataFra
                 postings, wanted = Postings(block.astype(kind)), wanted.astype(kind)
                 out: list[tuple] = []
                 for query, query_id, row in zip(wanted, asked.field(0).to_pylist(), asked.field(1).to_pylist()):
-                    scores = postings.scores(query).astype(np.int64)
+                    scores = np.clip(postings.scores(query), -MOST, MOST).astype(np.int64)
                     scores[own == row] = np.iinfo(np.int64).min
                     best = np.arange(len(scores))
                     if len(scores) > k:

@@ -8,6 +8,7 @@ import re
 import duckdb
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from plantpulse.llm import components, disclosure, near_duplicates, quality_rules
 
@@ -41,6 +42,14 @@ def test_linked_fingerprints_share_a_class(spark, monkeypatch):
     assert [found[p] for p in signed] == root
 
 
+def test_document_ids_of_any_size(spark):
+    # Ids as a 64-bit hash makes them; the first two texts are one group.
+    ids = [2**63 - 1, 2**62 + 5, -(2**63), 2**62 + 7]
+    texts = ["a b c d e f", "a b c d e f", "other words that stand here", "something else again, and more"]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"), 4, 4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**{i: i for i in ids}, 2**63 - 1: 2**62 + 5}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(3, text, 1), (2, text + " end", 1), (2, text + " end", 1), (None, text, 1), (9, "other words here now", 1), (5, None, 1), (4, "", 1), (None, "without an id", 1)]
@@ -84,6 +93,13 @@ def test_forms_of_personal_data(spark):
     assert found[4].clean_text == "é漢字 [EMAIL] 😀 [EMAIL]" and found[6].clean_text == ""
 
 
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses.
+    text = " ".join(f"{'é' * (i % 3)} a{i}@b.org" for i in range(100_000))
+    spans = spark.createDataFrame([(text,)], "text string").select(F.explode(disclosure.base_spans(F.col("text"))).alias("s")).select("s.*")
+    assert [(r.start, r.end) for r in spans.where("kind = 'email'").collect()] == [m.span() for m in re.finditer(r"\S+@b.org", text)]
+
+
 def test_terms_that_reveal_an_entity(spark):
     draw = random.Random(2)
 

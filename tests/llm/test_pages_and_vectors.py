@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from plantpulse.llm import main_text, url_filter, vector_search
+from plantpulse.llm import bloom, main_text, url_filter, vector_search
 
 RULES = [("org", "/", "allow"), ("bad.org", "/", "block"), ("bad.org", "/ok", "allow"), ("x.com", "", "block")]
 
@@ -20,18 +20,28 @@ def test_longest_rule_wins(spark):
         "http://notbad.org": ("notbad.org", "", None, "allow"),
         "http://x.com?z=/": ("x.com", "", "x.com", "block"),
         "http://xx.com/": ("xx.com", "/", None, "allow"),
-        "http://spam.net/a?utm=1": ("spam.net", "/a", None, "block"),
+        "http://spam.net:80/a": ("spam.net:80", "/a", None, "block"),
+        "http://spam.net/a?utm=1": ("spam.net", "/a", None, "allow"),
+        "http://view.net/?id=1": ("view.net", "/", None, "block"),
+        "http://view.net/?id=2": ("view.net", "/", None, "allow"),
         "http://spam.net/a/b": ("spam.net", "/a/b", None, "allow"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, 1) for u in [*urls, "http://a.org/x"]], "url string, rule int")
-    blocked = spark.createDataFrame([("https://SPAM.net/a#x",), (None,), ("junk",)], "url string")
+    blocked = spark.createDataFrame([("https://SPAM.net/a#x",), ("http://view.net/?id=1",), (None,), ("junk",)], "url string")
     judged = url_filter.judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string"), blocked).collect()
     assert len(judged) == len(urls) + 1
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in judged} == urls
 
 
+def test_long_lists_let_few_misses_through(spark):
+    entries = spark.range(1_000_000).select(F.concat(F.lit("host"), F.col("id").cast("string")).alias("entry"))
+    listed = bloom.BloomFilter(entries)
+    hits = spark.range(100_000).select(*[F.size(listed.possible(F.array(F.concat(F.lit(p), F.col("id").cast("string"))))).alias(p) for p in ("host", "miss")])
+    assert tuple(hits.agg(F.sum("host"), F.sum("miss") < 2000).first()) == (100_000, True)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="home"><header>Site</header><nav><a>Menu</a></nav>
 <div class="cookie-notice">We use cookies</div><div class="ad">Buy<article><h1>Head&amp;line %d</h1><p>First <b>bold</b>word &lt;x&gt;
  text %d<br>more<p>Second<script>var t="</p>";</script><form>Mail <input></form><aside>Side</aside></article>
@@ -104,3 +114,20 @@ def test_search_equals_brute_force(spark, monkeypatch):
             want += [(i, k + 1, j, -s) for k, (s, j) in enumerate(best)]
     assert found == sorted(want)
     assert vector_search.nearest(df.limit(0), F.lit(True), 3, 64).count() == 0
+
+
+def test_large_components(spark):
+    values = [2.0**40, -(2.0**45), 3.0, 2.0**62, 1e300, -1e300, 0.5]
+    rows = [(i, [values[i % 7], values[i * 3 % 7], 1.0]) for i in range(40)]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 7, 5, 64).collect()
+    most = 2**63 - 1
+
+    def held(x):
+        return max(-most, min(most, x))
+
+    whole = [[held(math.floor(64 * x)) for x in v] for _, v in rows]
+    want = []
+    for i in range(7):
+        best = sorted((-held(sum(a * b for a, b in zip(whole[i], v))), j) for j, v in enumerate(whole) if j != i)[:5]
+        want += [(i, k + 1, j, -s) for k, (s, j) in enumerate(best)]
+    assert sorted(map(tuple, found)) == want

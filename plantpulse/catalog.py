@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.functions.stamps import run_time_text
-from plantpulse.plans import current_state, incremental
+from plantpulse.plans import backlog, current_state, incremental
 from plantpulse.plans import defect_presets as dp
 from plantpulse.plans import diagnostics as diag
 from plantpulse.plans import history
 from plantpulse.plans import jobs
 from plantpulse.plans import layers
 from plantpulse.plans import monitoring as mon
-from plantpulse.plans import reports
+from plantpulse.plans import reports, revisions, supply_base
 from plantpulse.session import new_work_dir
 from plantpulse.sources import feeds
 
@@ -360,3 +360,31 @@ def order_change_history(spark: SparkSession, folder: str) -> DataFrame:
 def feed_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows of both feeds by what became of them."""
     return history.feed_reconciliation_report(*_feeds(spark, folder))
+
+
+def dashboard_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
+    """KPIs by plant, supplier and material, each by day, by month and in all; the written table."""
+    return jobs.dashboard_job(spark, *_feed_paths(folder), new_work_dir(spark, "dashboard_kpi_job") + "/kpi")
+
+
+def active_suppliers_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers and materials ordered in the 30 days up to each day."""
+    return supply_base.active_in_period(supply_base.daily_id_sketches(clean_orders(spark, folder)))
+
+
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting and overdue orders and open units per plant at the end of each day."""
+    return backlog.daily_order_backlog(_delivery_days(spark, folder))
+
+
+def key_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that match nothing as typed, after writing both feeds with the clear cases repaired."""
+    reference = {"plant_id": feeds.read_plants, "supplier_id": feeds.read_suppliers, "material_id": feeds.read_materials}
+    out = new_work_dir(spark, "key_repair_job")
+    known = {column: read(spark, folder) for column, read in reference.items()}
+    return jobs.key_repair_job(*_feeds(spark, folder), known, f"{out}/orders", f"{out}/deliveries")
+
+
+def kpi_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a day's published KPIs by late or corrected messages."""
+    return revisions.kpi_revision_history(*_feeds(spark, folder))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ from plantpulse.functions.stamps import run_time_text
 from plantpulse.operators.alerts import ALERT_COLUMNS
 from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
-from plantpulse.plans.layers import KPI_SCHEMA
 from plantpulse.plans import monitoring as mon
+from plantpulse.plans.dashboard import dashboard_kpi
+from plantpulse.plans.key_repair import repaired, unmatched_ids
+from plantpulse.plans.layers import KPI_SCHEMA
+from plantpulse.session import stored
 from plantpulse.sources.csv import read_csv, read_feed_csv, write_csv, write_report_csv
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
 
@@ -55,6 +59,17 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+DASHBOARD_SCHEMA = T.StructType(
+    [
+        T.StructField("scope", T.StringType()),
+        T.StructField("member_id", T.StringType()),
+        T.StructField("grain", T.StringType()),
+        T.StructField("period_start", T.DateType()),
+        *KPI_SCHEMA.fields[1:],
+    ]
+)
+
+
 @dataclass(frozen=True)
 class Outputs:
     """Locations of the four outputs of a daily run."""
@@ -135,6 +150,30 @@ def report_job(
     return sort_report(_read(spark, kpi_out, KPI_SCHEMA, out_fmt), "date")
 
 
+def dashboard_job(spark: SparkSession, orders_path: str, deliveries_path: str, out: str, fmt: str = "parquet") -> DataFrame:
+    """Raw feeds in; the KPI table of all dashboard levels written and returned."""
+    orders_raw, deliveries_raw = read_feeds(spark, orders_path, deliveries_path, fmt)
+    days = layers.order_delivery_days(layers.clean_orders(orders_raw), layers.clean_deliveries(deliveries_raw))
+    _write(dashboard_kpi(days), out, fmt)
+    return _read(spark, out, DASHBOARD_SCHEMA, fmt)
+
+
+def key_repair_job(
+    orders_raw: DataFrame, deliveries_raw: DataFrame, reference: dict[str, DataFrame], orders_out: str, deliveries_out: str
+) -> DataFrame:
+    """Write both feeds with mistyped ids repaired; return the list of ids that match nothing.
+
+    ``reference`` holds the table of known ids for each id column of the orders.
+    """
+    links = [(deliveries_raw, orders_raw, "order_id"), *[(orders_raw, table, column) for column, table in reference.items()]]
+    ids = reduce(DataFrame.unionByName, [unmatched_ids(*link) for link in links])
+    ids = stored(ids, "unmatched_ids")
+    orders = reduce(lambda feed, column: repaired(feed, ids, column), reference, orders_raw)
+    _write(orders, orders_out, "parquet")
+    _write(repaired(deliveries_raw, ids, "order_id"), deliveries_out, "parquet")
+    return ids
+
+
 def monitoring_job(
     spark: SparkSession,
     orders_path: str,

@@ -103,6 +103,16 @@ def source_deliveries(deliveries_raw: DataFrame) -> DataFrame:
     )
 
 
+def valid_orders(orders_raw: DataFrame) -> DataFrame:
+    """The typed rows that hold every required value and a positive quantity."""
+    return require_fields(keep_positive(source_orders(orders_raw), "quantity"), ORDER_REQUIRED)
+
+
+def valid_deliveries(deliveries_raw: DataFrame) -> DataFrame:
+    """The typed rows that hold every required value and a positive quantity."""
+    return require_fields(keep_positive(source_deliveries(deliveries_raw), "delivered_quantity"), DELIVERY_REQUIRED)
+
+
 def clean_orders(orders_raw: DataFrame) -> DataFrame:
     """Last-arrived copy per order id, kept only if valid, status standardized.
 
@@ -115,8 +125,7 @@ def clean_orders(orders_raw: DataFrame) -> DataFrame:
     the null group from forming one hot partition.
     """
     latest = keep_last(orders_raw.where(F.col("order_id").isNotNull()), ["order_id"])
-    valid = require_fields(keep_positive(source_orders(latest), "quantity"), ORDER_REQUIRED)
-    return valid.withColumn("status", standardize_order_status("status")).select(*CLEAN_ORDER_COLUMNS)
+    return valid_orders(latest).withColumn("status", standardize_order_status("status")).select(*CLEAN_ORDER_COLUMNS)
 
 
 def clean_deliveries(deliveries_raw: DataFrame) -> DataFrame:
@@ -127,8 +136,7 @@ def clean_deliveries(deliveries_raw: DataFrame) -> DataFrame:
     the order exists.
     """
     latest = keep_last(deliveries_raw.where(F.col("delivery_id").isNotNull()), ["delivery_id"])
-    valid = require_fields(keep_positive(source_deliveries(latest), "delivered_quantity"), DELIVERY_REQUIRED)
-    return valid.withColumn("delivery_status", standardize_delivery_status("delivery_status")).select(
+    return valid_deliveries(latest).withColumn("delivery_status", standardize_delivery_status("delivery_status")).select(
         *CLEAN_DELIVERY_COLUMNS
     )
 
@@ -174,6 +182,7 @@ def order_delivery_days(orders_clean: DataFrame, deliveries_clean: DataFrame) ->
         "supplier_id",
         "material_id",
         "quantity",
+        "expected_delivery_date",
         day_of("order_date").alias("order_day"),
         F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
         F.coalesce("delivered_quantity", F.lit(0)).alias("delivered_quantity"),

@@ -591,3 +591,53 @@ FEED_RECONCILIATION_REPORT_SQL = (
         f"WHEN order_id NOT IN (SELECT order_id FROM ({CLEAN_ORDERS_SQL}) o) THEN 'order_invalid' ELSE 'prepared' END",
     )
 )
+
+_KPI_OF_ROWS = """count(DISTINCT order_id) AS total_orders, count(DISTINCT delivery_id) AS total_deliveries,
+       round_even(avg(on_time_flag) * 1e4, 0) / 1e4 + 0.0 AS on_time_delivery_rate,
+       round_even(avg(delivery_delay_days) * 1e2, 0) / 1e2 + 0.0 AS avg_delivery_delay_days"""
+
+DASHBOARD_KPI_SQL = f"WITH p AS ({PREPARED_ORDERS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{scope}' AS scope, {member} AS member_id, '{grain}' AS grain, CAST({period} AS DATE) AS period_start, {_KPI_OF_ROWS} FROM p GROUP BY ALL"
+    for scope, member in [("all", "CAST(NULL AS VARCHAR)"), ("plant", "plant_id"), ("supplier", "supplier_id"), ("material", "material_id")]
+    for grain, period in [("all", "NULL"), ("month", "date_trunc('month', order_day)"), ("day", "order_day")]
+)
+
+ACTIVE_SUPPLIERS_30_DAYS_SQL = f"""
+WITH o AS (SELECT CAST(order_date AS DATE) AS day, supplier_id, material_id FROM ({CLEAN_ORDERS_SQL}) c),
+     d AS (SELECT DISTINCT day AS date FROM o)
+SELECT date, count(*) AS total_orders, CAST(count(DISTINCT supplier_id) AS DOUBLE) AS active_suppliers,
+       CAST(count(DISTINCT material_id) AS DOUBLE) AS active_materials
+FROM d JOIN o ON o.day BETWEEN d.date - 29 AND d.date GROUP BY date
+"""
+
+DAILY_ORDER_BACKLOG_SQL = f"""
+WITH p AS MATERIALIZED ({PREPARED_ORDERS_SQL}),
+     o AS (SELECT DISTINCT order_id, plant_id, quantity, order_day, CAST(expected_delivery_date AS DATE) AS due FROM p),
+     d AS (SELECT order_id, delivered_quantity AS units, greatest(CAST(delivery_date AS DATE), order_day) AS came FROM p WHERE has_delivery = 1),
+     days AS (SELECT DISTINCT order_day AS date FROM o),
+     plants AS (SELECT DISTINCT plant_id FROM o),
+     states AS (SELECT o.order_id, plant_id, quantity, due, date, count(came) AS deliveries, coalesce(sum(units), 0) AS delivered
+                FROM o JOIN days ON order_day <= date LEFT JOIN d ON d.order_id = o.order_id AND came <= date GROUP BY ALL)
+SELECT plants.plant_id, days.date, count(*) FILTER (deliveries = 0) AS waiting_orders,
+       count(*) FILTER (deliveries = 0 AND due < days.date) AS overdue_orders,
+       CAST(coalesce(sum(greatest(quantity - delivered, 0)), 0) AS BIGINT) AS open_units
+FROM plants CROSS JOIN days LEFT JOIN states ON states.plant_id IS NOT DISTINCT FROM plants.plant_id AND states.date = days.date
+GROUP BY ALL
+"""
+
+UNMATCHED_IDS_SQL = f"""
+WITH received AS (SELECT 'order_id' AS link, order_id AS id FROM factory_deliveries_raw
+                  UNION ALL SELECT 'plant_id', plant_id FROM factory_orders_raw
+                  UNION ALL SELECT 'supplier_id', supplier_id FROM factory_orders_raw
+                  UNION ALL SELECT 'material_id', material_id FROM factory_orders_raw),
+     known AS (SELECT DISTINCT 'order_id' AS link, order_id AS id FROM factory_orders_raw WHERE order_id IS NOT NULL
+               UNION ALL SELECT 'plant_id', plant_id FROM factory_plants
+               UNION ALL SELECT 'supplier_id', supplier_id FROM factory_suppliers
+               UNION ALL SELECT 'material_id', material_id FROM factory_materials),
+     lost AS (SELECT link, id, count(*) AS n FROM received r WHERE id IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM known k WHERE k.link = r.link AND k.id = r.id) GROUP BY ALL)
+SELECT lost.link, lost.id AS received_id, CASE WHEN count(k.id) = 1 THEN min(k.id) END AS matched_id,
+       count(k.id) AS candidates, n AS rows
+FROM lost LEFT JOIN known k ON k.link = lost.link AND {_norm('k.id')} = {_norm('lost.id')}
+GROUP BY lost.link, lost.id, n
+"""

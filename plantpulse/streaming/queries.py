@@ -35,7 +35,7 @@ from plantpulse.plans.closing import closing_time, kpi_at_closing
 from plantpulse.plans.jobs import ALERT_SCHEMA
 from plantpulse.plans.layers import KPI_COLUMNS, KPI_SCHEMA
 from plantpulse.sources.feeds import DELIVERIES_RAW, DELIVERIES_RAW_SCHEMA, ORDERS_RAW, ORDERS_RAW_SCHEMA
-from plantpulse.sources.versioned import VERSION, VersionedTable, next_version
+from plantpulse.sources.versioned import VERSION, VersionedTable, full_level, next_version, with_merged
 from plantpulse.streaming.sources import split_tagged, tagged_union
 
 
@@ -142,7 +142,7 @@ _KEY_COUNTS = T.StructType(
 def _dq_tables(spark: SparkSession, root: str) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
     r = root.rstrip("/")
     return (
-        VersionedTable(spark, f"{r}/order_key_counts", _KEY_COUNTS),
+        VersionedTable(spark, f"{r}/order_key_counts", _KEY_COUNTS, "order_id", current_state.BUCKETS),
         VersionedTable(spark, f"{r}/pending_orphans", DELIVERIES_RAW_SCHEMA),
         VersionedTable(spark, f"{r}/dq_runs", T.StructType([T.StructField("version", T.LongType())])),
     )
@@ -156,16 +156,19 @@ def start_dq_counts(
     Per order id (null as one id) the rows, missing-supplier rows and
     non-positive-quantity rows are summed; duplicates are rows minus ids.
     A micro-batch appends its own counts, and those of its deliveries whose
-    order id (null-safe) is not among the ids read so far.
+    order id (null-safe) is not among the ids read so far. The ids are laid out
+    by value and merged level by level, so a batch looks only where its own can be.
     """
     spark = orders.sparkSession
     keys, pending, runs = _dq_tables(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stream = _stream_of(batch)
-        version = next_version(runs.latest(), stream, batch_id)
+        committed = runs.latest()
+        version = next_version(committed, stream, batch_id)
         if version is None:
             return
+        live = [*(committed[1]["live"] if committed else []), [version, 0]]
         o, d = split_tagged(batch)
         counts = o.groupBy("order_id").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -173,12 +176,28 @@ def start_dq_counts(
             F.count_if(F.col("quantity") <= 0).alias("invalid_quantity"),
         )
         keys.write(counts, version)
-        pending.write(_without_order(d, keys.history(version)), version)
-        runs.commit(version, {"stream": stream, "batch": batch_id})
+        pending.write(_without_order(d, keys.rows([v for v, _ in live], near=d)), version)
+        meta = {"stream": stream, "batch": batch_id, "live": live}
+        runs.commit(version, meta)
+        while count := full_level(meta["live"]):
+            version, merged = version + 1, [v for v, _ in meta["live"][-count:]]
+            keys.write(_summed(keys.rows(merged)), version)
+            pending.write(pending.rows(merged), version)
+            meta = {**meta, "live": with_merged(meta["live"], count, version)}
+            runs.commit(version, meta)
 
     return _start(tagged_union(orders, deliveries), apply, checkpoint, available_now)
 
 
+def _summed(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in ("rows", "missing_supplier", "invalid_quantity")])
+
+
+def _live_versions(runs: VersionedTable) -> list[int]:
+    committed = runs.latest()
+    return [v for v, _ in committed[1]["live"]] if committed else []
+
+
 def _without_order(deliveries: DataFrame, keys: DataFrame) -> DataFrame:
     """Deliveries whose order id (null-safe) is not among ``keys``."""
     known = keys.select(F.col("order_id").alias("__k"))
@@ -192,16 +211,14 @@ def _committed_version(runs: VersionedTable) -> int | None:
 
 def orphan_result(spark: SparkSession, root: str) -> DataFrame:
     keys, pending, runs = _dq_tables(spark, root)
-    version = _committed_version(runs)
-    return _without_order(pending.history(version), keys.history(version)).drop(VERSION)
+    live = _live_versions(runs)
+    return _without_order(pending.rows(live), keys.rows(live)).drop(VERSION)
 
 
 def dq_counts_result(spark: SparkSession, root: str, run_time: str | None = None) -> DataFrame:
     """The four report checks from the running counts, stamped with ``run_time`` (default: now)."""
     keys, pending, runs = _dq_tables(spark, root)
-    key_counts = keys.history(_committed_version(runs)).groupBy("order_id").agg(
-        *[F.sum(c).alias(c) for c in ("rows", "missing_supplier", "invalid_quantity")]
-    )
+    key_counts = _summed(keys.rows(_live_versions(runs)))
     totals = key_counts.agg(
         F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("_u"),
         F.coalesce(F.sum("missing_supplier"), F.lit(0)).alias("_r0"),

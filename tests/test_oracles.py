@@ -81,6 +81,10 @@ CASES = [
     ("order_fulfillment", catalog.order_fulfillment, o.ORDER_FULFILLMENT_SQL, None),
     ("supplier_lead_time_adherence", catalog.supplier_lead_time_adherence, o.SUPPLIER_LEAD_TIME_ADHERENCE_SQL, None),
     ("order_change_history", catalog.order_change_history, o.ORDER_CHANGE_HISTORY_SQL, None),
+    ("dashboard_kpi_job", catalog.dashboard_kpi_job, o.DASHBOARD_KPI_SQL, None),
+    ("active_suppliers_30_days", catalog.active_suppliers_30_days, o.ACTIVE_SUPPLIERS_30_DAYS_SQL, None),
+    ("daily_order_backlog", catalog.daily_order_backlog, o.DAILY_ORDER_BACKLOG_SQL, None),
+    ("key_repair_job", catalog.key_repair_job, o.UNMATCHED_IDS_SQL, None),
     ("feed_reconciliation_report", catalog.feed_reconciliation_report, o.FEED_RECONCILIATION_REPORT_SQL, None),
 ]
 

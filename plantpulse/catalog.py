@@ -141,7 +141,7 @@ def approx_daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.delivery_delay_histogram(_prepared(spark, folder))
+    return reports.delivery_delay_histogram(_delivery_days(spark, folder))
 
 
 def undelivered_orders(spark: SparkSession, folder: str) -> DataFrame:

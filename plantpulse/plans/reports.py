@@ -67,12 +67,12 @@ def approx_daily_kpi(prepared: DataFrame) -> DataFrame:
     )
 
 
-def delivery_delay_histogram(prepared: DataFrame) -> DataFrame:
-    """Matched deliveries per whole-day delay value."""
+def delivery_delay_histogram(delivery_days: DataFrame) -> DataFrame:
+    """Matched deliveries per whole-day delay value, from the rows of ``layers.order_delivery_days``."""
     return (
-        prepared.where(F.col("has_delivery") == 1)
+        delivery_days.where(F.col("deliveries") > 0)
         .groupBy(F.col("delivery_delay_days").alias("delay_days"))
-        .agg(F.count(F.lit(1)).alias("deliveries"))
+        .agg(F.sum("deliveries").alias("deliveries"))
         .transform(lambda df: sort_report(df, "delay_days"))
     )
 

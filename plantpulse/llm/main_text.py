@@ -5,16 +5,18 @@ with their classes and ids). A branch whose blocks say the same on page after
 page carries no content. Its importance is what a page adds to it: a text counts
 the less, the more evenly it is spread over the pages. Unimportant branches are cut
 from every page of the site, as are those that the markup itself declares to be
-menus, forms, adverts and the like. Equal pages count once and each text of a branch
+menus, forms, adverts and the like. A branch without text of its own goes when all
+below it goes, so only branches with text need weighing. Equal pages count once and each text of a branch
 counts once, so copies and new versions do not make an article look like a notice.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -51,21 +53,58 @@ FRAME = 2 / 3
 #: Those that hold readers' comments, in which even articles are not the page's own.
 COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 
+#: What is kept of every text on a page to weigh the branches of a site.
+BLOCKS = pa.schema(
+    {"host": pa.string(), "copy": pa.int64(), "page": pa.int64(), "branch": pa.int64(), "text": pa.int64(), "part": pa.float64()}
+)
+
+
+class Element(NamedTuple):
+    """An open element. Clutter elements are numbered from 1; 0 stands for none."""
+
+    tag: str
+    branch: int
+    #: Its own number, if it is clutter.
+    clutter: int = 0
+    #: The innermost clutter element around its text.
+    mark: int = 0
+    #: The innermost clutter element around the article that it belongs to.
+    before: int = 0
+    #: Whether its text may be the page's own.
+    open: bool = True
+    comments: bool = False
+    article: bool = False
+
+
+class Block(NamedTuple):
+    """A run of text without a block border, and where it stands."""
+
+    branch: int
+    mark: int
+    before: int
+    text: str
+    #: Whether an element made for articles holds it.
+    article: bool
+
 
 class Blocks(HTMLParser):
-    """Collects ``(branch, marks, text)`` for every text block outside declared clutter.
+    """Collects the text blocks of a page outside declared clutter.
 
     An article inside clutter belongs to it, such as a teaser in a sidebar, but an
     advert whose end is missing does not hold the article behind it. Which of the two
-    it is shows only later, so ``marks`` numbers the clutter elements before the article.
+    it is shows only later, so a block keeps the clutter before its article apart.
+    All steps take the same time at any depth.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: (element, branch, own number as clutter or 0, {clutter around: is before an article}, is comments, in article) of the open elements.
-        self.open: list[tuple[str, str, int, dict[int, bool], bool, bool]] = [("", "", 0, {}, False, False)]
-        self.blocks: list[tuple[str, dict[int, bool], str]] = []
-        self.marked = 0
+        self.open = [Element("", 0)]
+        #: Places of the open elements, by name, and of those that are not inline.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.outer = [0]
+        self.blocks: list[Block] = []
+        #: For every clutter element, the next one around it.
+        self.around = [0]
         #: Numbers of the clutter elements that may turn out to be the page's frame.
         self.frames: set[int] = set()
         #: Numbers of the clutter elements without an end tag.
@@ -76,12 +115,20 @@ class Blocks(HTMLParser):
         words = " ".join("".join(self.text).split())
         self.text.clear()
         if words:
-            self.blocks.append((self.open[-1][1], self.open[-1][3], words))
+            last = self.open[-1]
+            self.blocks.append(Block(last.branch, last.mark, last.before, words, bool(self.places["article"] or self.places["main"])))
+
+    def pop(self) -> Element:
+        last = self.open.pop()
+        self.places[last.tag].pop()
+        if last.tag not in INLINE:
+            self.outer.pop()
+        return last
 
     def leave(self, k: int) -> None:
         """Close the elements from place ``k`` on, of which none has an end tag."""
-        self.unended.update(x[2] for x in self.open[k:])
-        del self.open[k:]
+        while len(self.open) > k:
+            self.unended.add(self.pop().clutter)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" or tag == "hr":
@@ -94,25 +141,28 @@ class Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-        if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open[-1][0] == tag:
-            self.open.pop()  # these end where the next one starts
-        _, branch, _, marks, comments, article = self.open[-1]
-        clutter = False
+        if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open[-1].tag == tag:
+            self.pop()  # these end where the next one starts
+        _, branch, _, mark, before, is_open, comments, article = self.open[-1]
+        clutter = 0
         kinds = LAYOUT.sub("", names)
         comments = comments or bool(COMMENTS.search(kinds))
         if tag in ("article", "main") and not comments and not NOT_ARTICLE.search(kinds):
-            marks, article = dict.fromkeys(marks, True), True
-        elif tag == "header":
-            clutter = not article
-        elif tag not in ("html", "body"):
-            clutter = hidden or tag in NEVER or bool(NOT_ARTICLE.search(kinds))
-        if clutter:
-            self.marked += 1
-            marks = marks | {self.marked: False}
+            before, is_open, article = mark, True, True
+        elif (not article) if tag == "header" else tag not in ("html", "body") and (hidden or tag in NEVER or bool(NOT_ARTICLE.search(kinds))):
+            clutter = len(self.around)
+            self.around.append(mark)
+            mark = clutter
             if not comments and (tag == "form" or tag not in NEVER):
-                self.frames.add(self.marked)
-        name = re.sub(r"\d+", "0", f"{tag}.{names}" if names else tag)
-        self.open.append((tag, f"{branch}/{name}" if len(self.open) < 40 else branch, self.marked if clutter else 0, marks, comments, article))
+                self.frames.add(clutter)
+            else:
+                is_open = False
+        # A branch is known by the hash of its own name and the branch above.
+        branch = xxhash.xxh64_intdigest(re.sub(r"\d+", "0", f"{tag}.{names}") + f"/{branch}") >> 1
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.outer.append(len(self.open))
+        self.open.append(Element(tag, branch, clutter, mark, before, is_open, comments, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -120,63 +170,80 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                self.leave(k + 1)
-                self.open.pop()
-                return
-            if tag in INLINE and self.open[k][0] not in INLINE:
-                return
+        places = self.places.get(tag)
+        if places and (tag not in INLINE or places[-1] > self.outer[-1]):
+            self.leave(places[-1] + 1)
+            self.pop()
 
     def handle_data(self, data: str) -> None:
-        if all(before or mark in self.frames for mark, before in self.open[-1][3].items()):
+        if self.open[-1].open:
             self.text.append(data)
 
+    def outside(self, blocks: list[Block], allowed: set[int]) -> list[Block]:
+        """The blocks that no clutter holds but that of ``allowed``."""
+        held, held_before = [0], [0]
+        for mark, around in enumerate(self.around[1:], 1):
+            held.append(held[around] + (mark not in allowed))
+            held_before.append(held_before[around] + (mark not in allowed and mark not in self.unended))
+        return [b for b in blocks if held[b.mark] == held[b.before] and not held_before[b.before]]
+
+    def sizes(self, blocks: list[Block]) -> list[int]:
+        """For every clutter element, the length of the text that it holds."""
+        inner, before = [0] * len(self.around), [0] * len(self.around)
+        for b in blocks:
+            inner[b.mark] += len(b.text)
+            inner[b.before] -= len(b.text)
+            before[b.before] += len(b.text)
+        for mark in range(len(self.around) - 1, 0, -1):
+            inner[self.around[mark]] += inner[mark]
+            before[self.around[mark]] += before[mark]
+        return [i + (0 if mark in self.unended else b) for mark, (i, b) in enumerate(zip(inner, before))]
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
+
+def page_blocks(html: str | None) -> list[tuple[int, str]]:
     """``(branch, text)`` of a page's blocks outside declared clutter."""
     parser = Blocks()
     parser.feed((html or "").replace("\0", ""))
     parser.close()
     parser.end_block()
     parser.leave(1)
-    blocks = [(branch, {m for m, before in marks.items() if not (before and m in parser.unended)}, text) for branch, marks, text in parser.blocks]
-    blocks = [b for b in blocks if b[1] <= parser.frames]
-    held: Counter[int] = Counter()
-    for _, marks, text in blocks:
-        held.update(dict.fromkeys(marks, len(text)))
-    least = FRAME * sum(len(text) for _, _, text in blocks)
+    blocks = parser.outside(parser.blocks, parser.frames)
+    own = parser.outside(blocks, set())
     # Beside an article of its own, a long list of other articles is no frame.
-    article = any(not marks and re.search(r"/(?:article|main)(?:[./]|$)", branch) for branch, marks, _ in blocks)
-    frames = set() if article else {m for m, size in held.items() if size >= least}
-    return [(branch, text) for branch, marks, text in blocks if marks <= frames]
+    if len(own) < len(blocks) and not any(b.article for b in own):
+        least = FRAME * sum(len(b.text) for b in blocks)
+        own = parser.outside(blocks, {mark for mark, size in enumerate(parser.sizes(blocks)) if size >= least})
+    return [(b.branch, b.text) for b in own]
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """``(host, branches)``: the branches of each site that repeat themselves from page to page."""
+    """``(host, copy, branches)``: for pages that hold any, their branches that repeat themselves all over the site.
+
+    ``pages`` has the columns ``host``, ``copy`` (the same for equal pages) and ``html``.
+    """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for host, copy, html in zip(*[c.to_pylist() for c in batch.columns]):
                 blocks = page_blocks(html)
                 page = xxhash.xxh64_intdigest("\n".join(t for _, t in blocks)) >> 1
                 found = {(branch, xxhash.xxh64_intdigest(text) >> 1) for branch, text in blocks}
                 size = Counter(branch for branch, _ in found)
-                rows += [(host, page, branch, text, 1 / size[branch]) for branch, text in found]
-            columns = list(zip(*rows)) or [(), (), (), (), ()]
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "branch", "text", "part"])
+                rows += [(host, copy, page, branch, text, 1 / size[branch]) for branch, text in found]
+            columns = list(zip(*rows)) or [()] * len(BLOCKS)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, BLOCKS.types)], schema=BLOCKS)
 
-    blocks = settle(pages.select("host", "html").mapInArrow(features, "host string, page long, branch string, text long, part double"), "page_blocks")
+    kinds = "host string, copy long, page long, branch long, text long, part double"
+    blocks = settle(pages.select("host", "copy", "html").mapInArrow(features, kinds), "page_blocks")
     sites = blocks.groupBy("host", "page").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
     once = blocks.groupBy("host", "page", "branch", "text").agg(F.min("part").alias("part"))
     texts = once.groupBy("host", "branch", "text").agg(F.count("*").alias("uses"), F.sum("part").alias("part"))
     # A text that stands on n of m pages has the entropy log n / log m. The parts of a branch add up to its pages.
     sums = texts.groupBy("host", "branch").agg(F.count("*").alias("texts"), F.sum(F.log("uses")).alias("entropy"), F.sum("part").alias("seen"))
     new = F.col("texts") - F.col("entropy") / F.log("pages")
-    low = sums.join(sites, "host").where((new + CREDIT) / (F.col("seen") + CREDIT) < IMPORTANCE)
-    return low.groupBy("host").agg(F.collect_set("branch").alias("branches"))
+    low = sums.join(sites, "host").where((new + CREDIT) / (F.col("seen") + CREDIT) < IMPORTANCE).select("host", "branch")
+    return blocks.select("host", "copy", "branch").join(low, ["host", "branch"]).groupBy("host", "copy").agg(F.collect_set("branch").alias("branches"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -187,9 +254,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``text`` is replaced.
     """
     host, _ = host_and_path(F.col("url"))
-    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != "text"]).alias("page"), host.alias("host"), "html")
+    page = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != "text"])
+    rows = pages.select(page.alias("page"), host.alias("host"), F.xxhash64("html").alias("copy"), "html")
     low = settle(unimportant_branches(rows), "page_branches")
-    joined = rows.join(low, "host", "left").select("page", "html", "branches")
+    joined = rows.join(low, ["host", "copy"], "left").select("page", "html", "branches")
     schema = StructType([joined.schema["page"]]).add("text", "string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -87,6 +88,28 @@ def test_small_sites_lose_their_notices_too(spark):
     assert [found[f"http://{n}.org/", 2] for n in (3, 5)] == ["Text 2"] * 2
 
 
+def test_deep_pages_keep_their_branches_apart(spark):
+    deep = "<div>" * 60 + "<div class=k>Same on all pages</div><div class=t>Text %d</div>"
+    rows = spark.createDataFrame([(i, "http://a.org/", deep % i) for i in range(6)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()} == {i: f"Text {i}" for i in range(6)}
+
+
+def test_a_hundred_thousand_nested_elements():
+    for start, end in (("<div class=ad>x", ""), ("<div class=k>", "</b>"), ("<span class=k>y", "</i>")):
+        began = time.monotonic()
+        assert main_text.page_blocks(start * 100_000 + "z" + end * 100_000)
+        assert time.monotonic() - began < 60
+
+
+def test_menus_and_adverts_without_telling_names(spark):
+    page = (
+        "<div class=a1><ul><li>Home</li><li>About us</li><li>Contact</li></ul></div><div class=b2><p>Buy one of %d</p></div>"
+        "<div class=c3><h1>Title %d</h1><p>First %d</p><p>Second %d</p></div><div class=d4>All rights reserved</div>"
+    )
+    rows = spark.createDataFrame([(i, "http://a.org/", page % (i % 2, i, i, i)) for i in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()} == {i: f"Title {i} First {i} Second {i}" for i in range(12)}
+
+
 def test_versions_of_one_article_do_not_condemn_a_site(spark):
     def page(story: str, edit: int) -> str:
         return "".join(f"<p>{story} {k if k != edit else f'edited {edit}'}</p>" for k in range(10)) + "<div>Notice</div>"

@@ -8,7 +8,7 @@ late rows land.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plantpulse.functions.text import UNKNOWN, standardize_delivery_status, standardize_order_status
@@ -227,28 +227,27 @@ def delivery_rejects(deliveries_raw: DataFrame) -> DataFrame:
 # -- feed health over time -------------------------------------------------------
 
 
-def feed_health_daily(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
-    """Per landing day and feed: rows landed and rows failing each row-level rule.
+def landed_row_flags(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
+    """Every raw row of both feeds as its landing time, its feed and the row-level rules it fails.
 
     A row fails ``missing_id`` without its key, ``invalid_quantity`` with a
     quantity at most 0, ``bad_time`` when its main time (order or delivery
     time) is missing or does not parse, and ``unknown_status`` when its
-    label standardizes to UNKNOWN. Replays count, as they landed. One
-    aggregation per feed over the landing date, map-side combined.
+    label standardizes to UNKNOWN.
     """
 
-    def health(df: DataFrame, table: str, key: str, qty: str, time_col: str, status: Column) -> DataFrame:
-        return df.groupBy(F.to_date("ingested_at").alias("landing_date")).agg(
+    def flags(df: DataFrame, table: str, key: str, qty: str, time_col: str, status: Column) -> DataFrame:
+        return df.select(
+            "ingested_at",
             F.lit(table).alias("table_name"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(key).isNull()).alias("missing_id_rows"),
-            F.count_if(F.col(qty) <= 0).alias("invalid_quantity_rows"),
-            F.count_if(parse_timestamp_exact(time_col).isNull()).alias("bad_time_rows"),
-            F.count_if(status == UNKNOWN).alias("unknown_status_rows"),
+            F.col(key).isNull().alias("missing_id"),
+            (F.col(qty) <= 0).alias("invalid_quantity"),
+            parse_timestamp_exact(time_col).isNull().alias("bad_time"),
+            (status == UNKNOWN).alias("unknown_status"),
         )
 
-    o = health(orders_raw, ORDERS_RAW, "order_id", "quantity", "order_date", standardize_order_status("status"))
-    d = health(
+    o = flags(orders_raw, ORDERS_RAW, "order_id", "quantity", "order_date", standardize_order_status("status"))
+    d = flags(
         deliveries_raw,
         DELIVERIES_RAW,
         "delivery_id",
@@ -256,12 +255,20 @@ def feed_health_daily(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataF
         "delivery_date",
         standardize_delivery_status("delivery_status"),
     )
-    return o.unionByName(d).select(
-        "landing_date",
-        "table_name",
-        "rows",
-        "missing_id_rows",
-        "invalid_quantity_rows",
-        "bad_time_rows",
-        "unknown_status_rows",
-    )
+    return o.unionByName(d)
+
+
+def health_counts(flagged: GroupedData) -> DataFrame:
+    """Rows landed, and rows failing each rule, per group of ``landed_row_flags``."""
+    rules = ("missing_id", "invalid_quantity", "bad_time", "unknown_status")
+    return flagged.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(r)).alias(f"{r}_rows") for r in rules])
+
+
+def feed_health_daily(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
+    """Per landing day and feed: rows landed and rows failing each row-level rule.
+
+    Replays count, as they landed. One aggregation over both feeds, map-side
+    combined.
+    """
+    landed = landed_row_flags(orders_raw, deliveries_raw)
+    return health_counts(landed.groupBy(F.to_date("ingested_at").alias("landing_date"), "table_name"))

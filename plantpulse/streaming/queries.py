@@ -11,10 +11,13 @@
   its order id is read.
 * ``start_closing_report``: daily KPIs that stay fixed once a day has closed
   (``plantpulse.plans.closing``).
+* ``start_feed_health``: rows landed and rows failing each rule per landing
+  day, written once when the day closes.
 
-Every micro-batch appends to its tables and names its stream in the commit
-record. A query whose checkpoint was lost or replaced stops with an error
-instead of taking new batches for old ones.
+Feed health is counted in Spark's own state store behind a watermark. In all
+other queries, every micro-batch appends to its tables and names its stream in
+the commit record; a query whose checkpoint was lost or replaced stops with an
+error instead of taking new batches for old ones.
 
 Each ``start_*`` returns the running ``StreamingQuery``; the ``*_result``
 functions read the committed output.
@@ -31,6 +34,7 @@ from plantpulse.operators import quality as q
 from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import current_state, incremental
 from plantpulse.plans import monitoring as mon
+from plantpulse.plans import diagnostics as diag
 from plantpulse.plans.closing import closing_time, kpi_at_closing
 from plantpulse.plans.jobs import ALERT_SCHEMA
 from plantpulse.plans.layers import KPI_COLUMNS, KPI_SCHEMA
@@ -325,3 +329,45 @@ def closing_kpi_result(spark: SparkSession, root: str, version: int | None = Non
     version = _committed_version(kpi) if version is None else version
     shown = F.col("is_closed") | (F.col(VERSION) == F.lit(version))
     return sort_report(kpi.history(version).where(shown).select(*KPI_COLUMNS, "is_closed"), "date")
+
+
+# -- feed health ----------------------------------------------------------------------
+
+_HEALTH_SCHEMA = (
+    "landing_date date, table_name string, rows bigint, missing_id_rows bigint, "
+    "invalid_quantity_rows bigint, bad_time_rows bigint, unknown_status_rows bigint"
+)
+
+
+def start_feed_health(
+    orders: DataFrame,
+    deliveries: DataFrame,
+    root: str,
+    checkpoint: str,
+    allowance: str = "1 day",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Rows landed and rows failing each rule, per landing day and feed, for closed days.
+
+    A day closes once both feeds have passed its end by ``allowance``. Its
+    counts are then written once and leave the state, so the state holds open
+    days only, and a row that turns up later changes nothing. Days are those of
+    the landing times as written, which takes a session in UTC.
+    """
+
+    def timed(feed: DataFrame) -> DataFrame:
+        # A watermark for each feed: the slower one decides when a day closes.
+        return feed.withColumn("ingested_at", F.col("ingested_at").cast("timestamp")).withWatermark("ingested_at", allowance)
+
+    landed = diag.landed_row_flags(timed(orders), timed(deliveries))
+    counts = diag.health_counts(landed.groupBy(F.window("ingested_at", "1 day").alias("day"), "table_name"))
+    closed = counts.withColumn("landing_date", F.to_date("day.start")).drop("day")
+    writer = closed.writeStream.outputMode("append").format("parquet").option("path", f"{root.rstrip('/')}/feed_health")
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def feed_health_result(spark: SparkSession, root: str) -> DataFrame:
+    """The counts of all closed days."""
+    return spark.read.schema(_HEALTH_SCHEMA).parquet(f"{root.rstrip('/')}/feed_health")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from plantpulse.plans import diagnostics as diag
 from plantpulse.plans import layers
 from plantpulse.plans import monitoring as mon
 from plantpulse.plans.current_state import offset_batches
@@ -108,3 +109,33 @@ def test_a_lost_checkpoint_is_an_error(spark, small, scratch_dir):
     run("first")
     with pytest.raises(StreamingQueryException, match="restore that stream's checkpoint"):
         run("second")
+
+
+def test_feed_health_of_closed_days_stays_and_leaves_the_state(spark, small, scratch_dir):
+    o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
+
+    def run():
+        query = sq.start_feed_health(
+            order_stream(spark, f"{scratch_dir}/orders/*", 1),
+            delivery_stream(spark, f"{scratch_dir}/deliveries/*", 1),
+            f"{scratch_dir}/out",
+            f"{scratch_dir}/checkpoint",
+        )
+        query.awaitTermination()
+        return {tuple(r) for r in sq.feed_health_result(spark, f"{scratch_dir}/out").collect()}, query.lastProgress
+
+    o_ranges, d_ranges = (list(enumerate(offset_batches(f, 4))) for f in (o, d))
+    _land(o, f"{scratch_dir}/orders", o_ranges[:2])
+    _land(d, f"{scratch_dir}/deliveries", d_ranges[:2])
+    first, _ = run()
+    _land(o, f"{scratch_dir}/orders", o_ranges[2:])
+    _land(d, f"{scratch_dir}/deliveries", d_ranges[2:])
+    closed, progress = run()
+    want = {tuple(r) for r in diag.feed_health_daily(o, d).collect()}
+    still_open = want - closed
+    assert first and first < closed < want
+    assert min(r[0] for r in still_open) > max(r[0] for r in closed)
+    assert progress["stateOperators"][0]["numRowsTotal"] == len(still_open)
+    # Rows of a closed day that turn up again, as a late file would bring them.
+    o.where(F.to_date("ingested_at") == min(r[0] for r in closed)).write.parquet(f"{scratch_dir}/orders/late")
+    assert run()[0] == closed

@@ -1,10 +1,10 @@
 """How published daily KPIs changed afterwards.
 
 KPIs are published on the first of every month, from all messages landed before.
-Instead of computing every publication anew, each order is looked at only in the
-publications for which something about it changed. What it added to a day until
-then is taken back, what it adds from then on is put in, and running totals of
-these changes give every day's KPIs in every publication.
+Instead of computing every publication anew, each copy of an order meets the
+deliveries that counted at the same time. What they add to a day is put in when
+both count for the first time and taken back when one of them is replaced, and
+running totals of these changes give every day's KPIs in every publication.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.time import day_of, delay_days
 from plantpulse.operators.dedupe import keep_last
-from plantpulse.operators.kpi import KPI_COLUMNS, KPI_SUMS, delivery_kpi_sums, kpis_from_sums
+from plantpulse.operators.kpi import KPI_COLUMNS, KPI_SUMS, kpis_from_sums
 from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
 
@@ -26,8 +26,14 @@ def _versions(feed: DataFrame, key: str) -> DataFrame:
     return keep_last(landed, [key, "published_on"]).withColumn("until", F.lead("published_on").over(following))
 
 
-def _in_force(at: Column) -> Column:
-    return (F.col("published_on") <= at) & (F.col("until").isNull() | (at < F.col("until")))
+def _changes(rows: DataFrame, keys: list[str], **sums: Column) -> DataFrame:
+    """``sums`` put in at ``published_on`` and taken back at ``until``, in total for each of ``keys`` and publication."""
+
+    def change(at: str, sign: int) -> Column:
+        return F.struct(F.col(at).alias("at"), *[(value.cast("bigint") * sign).alias(name) for name, value in sums.items()])
+
+    both = rows.select(*keys, F.inline(F.array(change("published_on", 1), change("until", -1)))).where(F.col("at").isNotNull())
+    return both.groupBy(*keys, "at").agg(*[F.sum(name).alias(name) for name in sums])
 
 
 def kpi_revision_history(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
@@ -40,33 +46,38 @@ def kpi_revision_history(orders_raw: DataFrame, deliveries_raw: DataFrame) -> Da
     day = day_of("delivery_date").cast("timestamp_ntz").alias("delivery_day")
     days = deliveries.groupBy("order_id", day, "published_on", "until").agg(F.count(F.lit(1)).alias("deliveries"))
 
-    changes = orders.select("order_id", F.col("published_on").alias("at"))
-    for column in ("published_on", "until"):
-        changes = changes.union(days.select("order_id", column))
-    following = Window.partitionBy("order_id").orderBy("at")
-    changes = changes.where(F.col("at").isNotNull()).distinct().withColumn("next", F.lead("at").over(following))
-
     valid = layers.valid_orders(orders).select("order_id", "published_on", "until", "expected_delivery_date", day_of("order_date").alias("date"))
-    known = changes.join(valid, "order_id").where(_in_force(F.col("at"))).drop("published_on", "until")
-    delivered = changes.select("order_id", "at").join(days, "order_id").where(_in_force(F.col("at"))).drop("published_on", "until")
-    delay = delay_days("delivery_day", "expected_delivery_date")
-    rows = known.join(delivered, ["order_id", "at"], "left").select(
+    one = F.lit(1)
+    # An order without deliveries counts as one row.
+    placed = _changes(valid, ["date"], _orders=one, _rows=one)
+
+    o, d = valid.alias("o"), days.alias("d")
+    together = o.join(d, "order_id").select(
         "order_id",
-        F.col("order_id").alias("order"),
-        "at",
-        "next",
         "date",
-        F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
-        delay.alias("delivery_delay_days"),
-        F.when(delay <= 0, F.lit(1)).otherwise(F.lit(0)).alias("on_time_flag"),
+        F.col("o.published_on").alias("copy"),
+        F.greatest("o.published_on", "d.published_on").alias("published_on"),
+        F.least("o.until", "d.until").alias("until"),
+        "deliveries",
+        delay_days("delivery_day", "expected_delivery_date").alias("delay"),
     )
-    sums = delivery_kpi_sums(rows, ["order", "at", "next", "date"]).na.fill(0, KPI_SUMS)
-
-    def change(at: str, sign: int) -> Column:
-        return F.struct(F.col(at).alias("published_on"), *[(F.col(c) * sign).alias(c) for c in KPI_SUMS])
+    together = together.where(F.col("until").isNull() | (F.col("published_on") < F.col("until")))
+    many, delay = F.col("deliveries"), F.col("delay")
+    delivered = _changes(
+        together,
+        ["order_id", "copy", "date"],
+        _deliveries=many,
+        _on_time=F.when(delay <= 0, many).otherwise(0),
+        _delay_sum=F.coalesce(delay * many, F.lit(0)),
+        _delay_n=F.when(delay.isNotNull(), many).otherwise(0),
+    )
+    so_far = F.sum("_deliveries").over(Window.partitionBy("order_id", "copy").orderBy("at"))
+    before = so_far - F.col("_deliveries")
+    bare = (so_far == 0).cast("bigint") - (before == 0).cast("bigint")
+    delivered = delivered.withColumn("_rows", F.col("_deliveries") + bare)
 
-    by_day = sums.select("date", F.inline(F.array(change("at", 1), change("next", -1)))).where(F.col("published_on").isNotNull())
-    by_day = by_day.groupBy("date", "published_on").agg(*[F.sum(c).alias(c) for c in KPI_SUMS])
+    by_day = placed.unionByName(delivered.drop("order_id", "copy"), allowMissingColumns=True).withColumnRenamed("at", "published_on")
+    by_day = by_day.groupBy("date", "published_on").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_SUMS])
     until_now = Window.partitionBy("date").orderBy("published_on")
     totals = by_day.select("date", "published_on", *[F.sum(c).over(until_now).alias(c) for c in KPI_SUMS])
     figures = F.struct(*KPI_COLUMNS)

@@ -52,6 +52,12 @@ def test_a_day_that_loses_its_orders_and_gets_one_back(spark):
     assert revisions.kpi_revision_history(o.limit(0), d).count() == 0
 
 
+def test_revisions_join_orders_and_deliveries_once(spark, small, capsys):
+    revisions.kpi_revision_history(feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)).explain()
+    # Every further join sorts all orders once more within the same task.
+    assert capsys.readouterr().out.count("Join ") == 1
+
+
 def test_sketches_of_many_ids_stay_close(spark):
     day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 40).cast("int")).cast("timestamp_ntz")
     orders = spark.range(400_000).select(day.alias("order_date"), (F.col("id") % 90_001).cast("string").alias("supplier_id"), F.lit(None).cast("string").alias("material_id"))

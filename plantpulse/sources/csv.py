@@ -137,7 +137,7 @@ def read_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
         F.last(last, ignorenulls=True).over(in_file).alias("opened_before"),
         F.coalesce(F.sum("lines").over(in_all), F.lit(0)).alias("lines_before"),
     )
-    placed = lines.join(blocks, ["file", "block"]).withColumns(
+    placed = lines.join(F.broadcast(blocks), ["file", "block"]).withColumns(
         {"continued": F.col("inside") != F.col("starts_inside"), "place": F.col("lines_before") + F.col("line")}
     )
     is_header = (F.col("block") == 0) & (F.col("line") == 0)
@@ -206,7 +206,7 @@ def read_csv(
             raise ValueError(f"some of the files have a column {arrival[0]}, and others have none")
 
     text = F.when(F.col("returns"), F.regexp_replace("text", "\r$", "")).otherwise(F.col("text"))
-    rows = records.where(~F.col("is_header")).join(files.select("file", "at", "returns"), "file").withColumn("text", text)
+    rows = records.where(~F.col("is_header")).join(F.broadcast(files.select("file", "at", "returns")), "file").withColumn("text", text)
     values = rows.where(F.length("text") > 0).select("place", "at", _fields("text", width).alias("values"))
     columns = []
     for i, field in enumerate(schema.fields):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantpulse.sources.csv import NA_TOKENS, read_csv, write_csv
-from plantpulse.sources.feeds import ORDERS_RAW_SCHEMA
+from plantpulse.sources.feeds import ORDERS_RAW_SCHEMA, read_orders_raw
 
 
 def test_round_trip_keeps_text_and_maps_tokens(spark, scratch_dir):
@@ -34,6 +34,18 @@ def test_round_trip_keeps_text_and_maps_tokens(spark, scratch_dir):
         assert got[i].ingested_at == datetime(2024, 1, 1, 0, 0, i, 123456)
 
 
+def test_large_files_are_loaded_without_a_shuffle(spark, small, scratch_dir, capsys):
+    write_csv(read_orders_raw(spark, small), f"{scratch_dir}/landing")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        read_csv(spark, f"{scratch_dir}/landing", ORDERS_RAW_SCHEMA).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_bad_numbers_become_null(spark, scratch_dir):
     path = f"{scratch_dir}/bad.csv"
     with open(path, "w") as fh:

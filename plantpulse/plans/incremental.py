@@ -157,8 +157,8 @@ def apply_step(
     deliveries = state.deliveries.rows(now, near=candidates).join(candidates, "delivery_id", "left_semi")
     # The join reads both sides several times; the checkpoints keep it from repeating the search.
     clean_o = layers.clean_orders(latest_copies(orders, "order_id")).checkpoint()
-    deliveries_hit = latest_copies(deliveries, "delivery_id").join(affected, "order_id", "left_semi")
-    clean_d = layers.clean_deliveries(deliveries_hit).checkpoint()
+    clean_d = layers.clean_deliveries(latest_copies(deliveries, "delivery_id"))
+    clean_d = clean_d.join(affected, "order_id", "left_semi").checkpoint()
     fresh = state.prepared.write(layers.prepared_orders(clean_o, clean_d), version)
 
     replaced = _current(

@@ -101,13 +101,14 @@ class VersionedTable:
         """Write ``df`` as the rows of ``version`` (overwriting a half-written attempt).
 
         Returns the written rows read back, so later steps do not recompute
-        ``df``'s lineage. The version is not visible until ``commit``.
+        ``df``'s lineage. Every task writes its own file into each bucket, so
+        rows are not shuffled for it. The version is not visible until ``commit``.
         """
         df, path = df.select(*self.schema.fieldNames()), f"{self.path}/v={version}"
         if self.key is None:
             df.write.mode("overwrite").parquet(path)
         else:
-            df.withColumn(_BUCKET, self._bucket()).repartition(_BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(path)
+            df.withColumn(_BUCKET, self._bucket()).write.mode("overwrite").partitionBy(_BUCKET).parquet(path)
         return self.read(version)
 
     def commit(self, version: int, meta: dict | None = None) -> None:

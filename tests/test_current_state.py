@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantpulse.operators.merge import latest_copies
 from plantpulse.plans import current_state
@@ -78,3 +79,10 @@ def test_a_lookup_reads_only_the_files_of_its_ids(spark, small, scratch_dir):
     spoil_other_buckets(table, wanted)
     want = diag.dedupe_orders_keep_last(o.join(wanted, "order_id"))
     assert same_rows(current_state.current_rows(table, "order_id", wanted), want)
+
+
+def test_rows_are_written_by_the_tasks_that_hold_them(spark, scratch_dir):
+    table = current_state.state_table(spark, f"{scratch_dir}/t", T.StructType([T.StructField("id", T.StringType())]), "id", buckets=2)
+    written = table.write(spark.range(0, 3000, 1, 3).select(F.col("id").cast("string")), 0)
+    assert written.count() == 3000
+    assert len(written.inputFiles()) == 3 * 2

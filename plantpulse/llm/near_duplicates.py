@@ -21,7 +21,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plantpulse.llm.components import component_roots
 from plantpulse.llm.tables import settle
@@ -54,16 +53,13 @@ def fingerprint(text: str, words: int) -> int:
 
 def with_fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """``docs`` with a column ``fingerprint`` (long, the 64 bits). A null text counts as empty."""
-    rows = docs.drop("fingerprint")
-    schema = StructType([*rows.schema]).add("fingerprint", "long")
-    at = rows.columns.index("text")
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = np.array([fingerprint(t or "", words) for t in batch.column(at).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints.view(np.int64))], names=schema.names)
+    # Only the text goes to Python, and only the fingerprint comes back, whatever else the rows hold.
+    @F.arrow_udf("long")
+    def of_text(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py() or "", words) for t in texts], np.uint64).view(np.int64))
 
-    return rows.mapInArrow(add, schema)
+    return docs.drop("fingerprint").select("*", of_text.asNondeterministic()("text").alias("fingerprint"))
 
 
 def segments(bits: int) -> list[tuple[int, int]]:

@@ -11,13 +11,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plantpulse.llm.tables import settle
 
@@ -85,19 +83,16 @@ def measure(text: str) -> tuple[int, int, int, int, int, str]:
 def with_votes(docs: DataFrame) -> DataFrame:
     """``docs`` with the features of its ``text`` and the string ``votes``. A null text has no words."""
     rows = docs.drop(*FEATURES, "votes")
-    at = rows.columns.index("text")
-    schema = StructType([*rows.schema])
-    for name in FEATURES:
-        schema.add(name, "long")
-    schema.add("votes", "string")
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(zip(*(measure(t or "") for t in batch.column(at).to_pylist()))) or [()] * 6
-            new = [pa.array(c, pa.int64()) for c in found[:5]] + [pa.array(found[5], pa.string())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=schema.names)
-
-    return rows.mapInArrow(add, schema)
+
+    # Only the text goes to Python, and only numbers and votes come back, whatever else the rows hold.
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in FEATURES)}, votes: string>")
+    def measured(texts: pa.Array) -> pa.Array:
+        found = list(zip(*(measure(t.as_py() or "") for t in texts))) or [()] * 6
+        new = [pa.array(c, pa.int64()) for c in found[:5]] + [pa.array(found[5], pa.string())]
+        return pa.StructArray.from_arrays(new, names=[*FEATURES, "votes"])
+
+    found = rows.select("*", measured.asNondeterministic()("text").alias("__measured"))
+    return found.select(*[F.col(f"`{c}`") for c in rows.columns], "__measured.*")
 
 
 def good_chance(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:

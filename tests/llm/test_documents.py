@@ -140,6 +140,14 @@ def test_quality_features():
     assert quality_rules.repeated_words(list("ababab")) == 6
 
 
+def test_only_texts_are_sent_to_python(spark):
+    # Arrow has no form for an interval of months, so rows that hold one cannot be sent.
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), F.expr("make_interval(1)").alias("age"))
+    assert [tuple(r) for r in quality_rules.with_votes(docs).select("n_words", "word_chars").collect()] == [(2, 8)] * 3
+    prints = near_duplicates.with_fingerprints(docs, 4).where("age is not null").select("fingerprint").distinct()
+    assert prints.count() == 1
+
+
 def test_verdicts_agree_with_labels(spark, root):
     """The estimate sees no labels; all labelled texts are held out."""
     folder = f"{root}/sf0.01"

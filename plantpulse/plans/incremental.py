@@ -3,7 +3,7 @@
 Instead of recomputing everything, each step takes only the feed rows that
 arrived since the last committed step and:
 
-1. appends their last copy per order id and per delivery id to the kept feeds;
+1. appends those with an order id or a delivery id to the kept feeds;
 2. finds the affected orders: order ids of new order rows, plus the old and
    new order ids of every delivery id that received a row (a resend can move
    a delivery to another order), and notes them as changed in this step;
@@ -34,7 +34,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpulse.operators.dedupe import keep_last
 from plantpulse.operators.kpi import KPI_SUMS, delivery_kpi_sums, kpis_from_sums
 from plantpulse.operators.merge import latest_copies
 from plantpulse.operators.ordering import sort_report
@@ -44,6 +43,9 @@ from plantpulse.session import ensure_checkpoint_dir
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
 from plantpulse.sources.versioned import VERSION, VersionedTable, full_level, with_merged
 
+#: Deliveries of one order that a single task can join without holding up the others.
+HOT_ORDER = 100_000
+
 _RUN_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 _CHANGED_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())])
 _LINK_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("delivery_id", T.StringType())])
@@ -125,12 +127,15 @@ def apply_step(
     deliveries_batch: DataFrame,
     meta: dict,
     before_commit: Callable[[DataFrame, int], None] | None = None,
+    hot_order: int = HOT_ORDER,
 ) -> None:
     """Apply one batch of raw feed rows and commit it with ``meta`` and its version as ``step``.
 
     ``before_commit``, if given, receives the new KPI table and the new
     version after everything is written and before the commit, to write
     outputs derived from it (for example an alert log) under that version.
+    Only if an affected order has more than ``hot_order`` deliveries does the join
+    spread the orders with the most deliveries over all tasks.
     """
     prev, before = state.committed()
     version = 0 if prev is None else prev + 1
@@ -138,33 +143,31 @@ def apply_step(
     now = [v for v, _ in live]
     ensure_checkpoint_dir(state.orders.spark)
 
-    new_o = state.orders.write(keep_last(orders_batch.where(F.col("order_id").isNotNull()), ["order_id"]), version)
-    new_d = state.deliveries.write(
-        keep_last(deliveries_batch.where(F.col("delivery_id").isNotNull()), ["delivery_id"]), version
-    )
+    # Kept as they came: readers choose among the copies of an id anyway, in this batch or another.
+    new_o = state.orders.write(orders_batch.where(F.col("order_id").isNotNull()), version)
+    new_d = state.deliveries.write(deliveries_batch.where(F.col("delivery_id").isNotNull()), version)
     state.links.write(new_d.where(F.col("order_id").isNotNull()), version)
 
-    # All copies of the batch's deliveries, so both the old and the new order of a moved one.
-    named = state.deliveries.rows(now, near=new_d).join(new_d.select("delivery_id"), "delivery_id", "left_semi")
-    affected = state.changed.write(
-        new_o.select("order_id").unionByName(named.select("order_id")).where(F.col("order_id").isNotNull()).distinct(), version
-    )
-
-    # A delivery's last copy may name another order than an earlier one did: choose it before the order filter.
-    candidates = state.links.rows(now, near=affected).join(affected, "order_id", "left_semi").select("delivery_id")
-    candidates = candidates.distinct().checkpoint()
-    orders = state.orders.rows(now, near=affected).join(affected, "order_id", "left_semi")
-    deliveries = state.deliveries.rows(now, near=candidates).join(candidates, "delivery_id", "left_semi")
-    # The join reads both sides several times; the checkpoints keep it from repeating the search.
-    clean_o = layers.clean_orders(latest_copies(orders, "order_id")).checkpoint()
-    clean_d = layers.clean_deliveries(latest_copies(deliveries, "delivery_id"))
-    clean_d = clean_d.join(affected, "order_id", "left_semi").checkpoint()
-    fresh = state.prepared.write(layers.prepared_orders(clean_o, clean_d), version)
-
-    replaced = _current(
-        state.prepared.rows(now[:-1], near=affected).join(affected, "order_id", "left_semi"),
-        state.changed.rows(now[:-1], near=affected).join(affected, "order_id", "left_semi"),
-    )
+    # The orders that the batch's deliveries name now, and those they named before.
+    earlier = state.deliveries.rows(now[:-1], near=new_d).join(new_d.select("delivery_id"), "delivery_id", "left_semi")
+    named = new_o.select("order_id").unionByName(new_d.select("order_id")).unionByName(earlier.select("order_id"))
+    affected = state.changed.write(named.where(F.col("order_id").isNotNull()).distinct(), version)
+    near = state.orders.buckets_of(affected)
+
+    def of_affected(table: VersionedTable, versions: list[int]) -> DataFrame:
+        return table.rows(versions, near=near).join(affected, "order_id", "left_semi")
+
+    # A delivery's last copy may name another order than an earlier one did: choose it before the join with the orders.
+    links = of_affected(state.links, now).select("order_id", "delivery_id").checkpoint()
+    deliveries = state.deliveries.rows(now, near=links).join(links, "delivery_id", "left_semi")
+    clean_o = layers.clean_last_orders(latest_copies(of_affected(state.orders, now), "order_id"))
+    clean_d = layers.clean_last_deliveries(latest_copies(deliveries, "delivery_id"))
+    skewed = not links.groupBy("order_id").count().where(F.col("count") > hot_order).isEmpty()
+    if skewed:  # Isolating hot orders reads both sides several times; the checkpoints keep it from repeating the search.
+        clean_o, clean_d = clean_o.checkpoint(), clean_d.checkpoint()
+    fresh = state.prepared.write(layers.prepared_orders(clean_o, clean_d, skewed), version)
+
+    replaced = _current(of_affected(state.prepared, now[:-1]), of_affected(state.changed, now[:-1]))
     changes = _sums(fresh, 1).unionByName(_sums(replaced, -1))
     state.kpi_changes.write(changes.groupBy("date").agg(*[F.sum(c).alias(c) for c in KPI_SUMS]), version)
     if before_commit is not None:

@@ -113,6 +113,18 @@ def valid_deliveries(deliveries_raw: DataFrame) -> DataFrame:
     return require_fields(keep_positive(source_deliveries(deliveries_raw), "delivered_quantity"), DELIVERY_REQUIRED)
 
 
+def clean_last_orders(latest: DataFrame) -> DataFrame:
+    """Of the last-arrived raw copies, one for each order id, the valid ones with a standard status."""
+    return valid_orders(latest).withColumn("status", standardize_order_status("status")).select(*CLEAN_ORDER_COLUMNS)
+
+
+def clean_last_deliveries(latest: DataFrame) -> DataFrame:
+    """Of the last-arrived raw copies, one for each delivery id, the valid ones with a standard status."""
+    return valid_deliveries(latest).withColumn("delivery_status", standardize_delivery_status("delivery_status")).select(
+        *CLEAN_DELIVERY_COLUMNS
+    )
+
+
 def clean_orders(orders_raw: DataFrame) -> DataFrame:
     """Last-arrived copy per order id, kept only if valid, status standardized.
 
@@ -124,8 +136,7 @@ def clean_orders(orders_raw: DataFrame) -> DataFrame:
     so they are dropped before the dedupe; this changes no result and keeps
     the null group from forming one hot partition.
     """
-    latest = keep_last(orders_raw.where(F.col("order_id").isNotNull()), ["order_id"])
-    return valid_orders(latest).withColumn("status", standardize_order_status("status")).select(*CLEAN_ORDER_COLUMNS)
+    return clean_last_orders(keep_last(orders_raw.where(F.col("order_id").isNotNull()), ["order_id"]))
 
 
 def clean_deliveries(deliveries_raw: DataFrame) -> DataFrame:
@@ -135,22 +146,20 @@ def clean_deliveries(deliveries_raw: DataFrame) -> DataFrame:
     is chosen. ``order_id`` stays exactly as received; nothing checks that
     the order exists.
     """
-    latest = keep_last(deliveries_raw.where(F.col("delivery_id").isNotNull()), ["delivery_id"])
-    return valid_deliveries(latest).withColumn("delivery_status", standardize_delivery_status("delivery_status")).select(
-        *CLEAN_DELIVERY_COLUMNS
-    )
+    return clean_last_deliveries(keep_last(deliveries_raw.where(F.col("delivery_id").isNotNull()), ["delivery_id"]))
 
 
-def prepared_orders(orders_clean: DataFrame, deliveries_clean: DataFrame) -> DataFrame:
+def prepared_orders(orders_clean: DataFrame, deliveries_clean: DataFrame, skewed: bool = True) -> DataFrame:
     """Clean orders left-joined to clean deliveries on exact ``order_id`` text.
 
     Adds ``delivery_delay_days`` (floored days from the promised day to the
     delivery; null without one), ``on_time_flag`` (1 when the delay is at most
     0, else 0, also 0 without a delivery), ``has_delivery`` and ``order_day``.
     Deliveries are credited to their order's day. The order ids with the most
-    deliveries are joined without a shuffle (see ``left_join_suffixed``).
+    deliveries are joined without a shuffle (see ``left_join_suffixed``), unless
+    the caller knows that no order has very many and says so with ``skewed``.
     """
-    joined = left_join_suffixed(orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"), left_unique=True)
+    joined = left_join_suffixed(orders_clean, deliveries_clean, "order_id", ("_order", "_delivery"), left_unique=skewed)
     delay = delay_days("delivery_date", "expected_delivery_date")
     return joined.withColumns(
         {

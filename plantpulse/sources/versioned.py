@@ -74,20 +74,24 @@ class VersionedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def rows(self, versions: Sequence[int], near: DataFrame | None = None) -> DataFrame:
+    def buckets_of(self, near: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``near``, a table that has the key column too."""
+        return [r[0] for r in near.select(self._bucket()).distinct().collect()]  # at most one row for each bucket
+
+    def rows(self, versions: Sequence[int], near: DataFrame | list[int] | None = None) -> DataFrame:
         """Rows of the given versions, with their version in ``v``.
 
         With ``near``, a table that has the key column too, only the buckets that
-        hold its keys are read; they hold other keys as well.
+        hold its keys are read; they hold other keys as well. Several tables laid
+        out by one key can share the answer of ``buckets_of`` instead.
         """
         schema = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
         if not versions:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         found = reader.parquet(*[f"{self.path}/v={v}" for v in versions])
-        if near is not None and self.key is not None:
-            wanted = near.select(self._bucket().alias(_BUCKET)).distinct().collect()  # at most one row for each bucket
-            found = found.where(F.col(_BUCKET).isin([r[0] for r in wanted])) if _BUCKET in found.columns else found
+        if near is not None and self.key is not None and _BUCKET in found.columns:
+            found = found.where(F.col(_BUCKET).isin(near if isinstance(near, list) else self.buckets_of(near)))
         return found.select(*schema.fieldNames())
 
     def history(self, version: int | None, since: int = 0) -> DataFrame:

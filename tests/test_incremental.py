@@ -96,3 +96,15 @@ def test_steps_are_merged_as_they_add_up(spark, small, scratch_dir, monkeypatch)
     assert [level for _, level in state.committed()[1]["live"]] == [2, 0]
     assert _same(state.current_prepared(), layers.prepared_from_raw(o, d))
     assert _same(state.current_kpi(), layers.daily_kpi(layers.prepared_from_raw(o, d)))
+
+
+def test_orders_are_isolated_only_when_one_is_hot(spark, odd, scratch_dir, monkeypatch):
+    o, d = feeds.read_orders_raw(spark, odd), feeds.read_deliveries_raw(spark, odd)
+    joins, join = [], layers.prepared_orders
+    monkeypatch.setattr(layers, "prepared_orders", lambda a, b, skewed=True: joins.append(skewed) or join(a, b, skewed))
+    full = join(layers.clean_orders(o), layers.clean_deliveries(d))
+    for name, hot_order in (("calm", incremental.HOT_ORDER), ("hot", 1)):
+        state = incremental.ReportState.at(spark, f"{scratch_dir}/{name}")
+        incremental.apply_step(state, o, d, {}, hot_order=hot_order)
+        assert _same(state.current_prepared(), full)
+    assert joins == [False, True]

@@ -38,7 +38,6 @@ from plantpulse.operators.kpi import KPI_SUMS, delivery_kpi_sums, kpis_from_sums
 from plantpulse.operators.merge import latest_copies
 from plantpulse.operators.ordering import sort_report
 from plantpulse.plans import layers
-from plantpulse.plans.current_state import BUCKETS
 from plantpulse.session import ensure_checkpoint_dir
 from plantpulse.sources.feeds import DELIVERIES_RAW_SCHEMA, ORDERS_RAW_SCHEMA
 from plantpulse.sources.versioned import VERSION, VersionedTable, full_level, with_merged
@@ -46,6 +45,10 @@ from plantpulse.sources.versioned import VERSION, VersionedTable, full_level, wi
 #: Deliveries of one order that a single task can join without holding up the others.
 HOT_ORDER = 100_000
 
+#: Order rows of the first step for each bucket of a new state. Every task writes a file into each
+#: bucket, which takes longer than reading small tables whole.
+BUCKET_ROWS = 2_000_000
+
 _RUN_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 _CHANGED_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())])
 _LINK_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("delivery_id", T.StringType())])
@@ -67,11 +70,14 @@ class ReportState:
     runs: VersionedTable
 
     @staticmethod
-    def at(spark: SparkSession, root: str, buckets: int = BUCKETS) -> "ReportState":
-        """The state under ``root``; a state that has steps already keeps its own number of buckets."""
+    def at(spark: SparkSession, root: str, buckets: int | None = None) -> "ReportState":
+        """The state under ``root``; a state that has steps already keeps its own number of buckets.
+
+        Without ``buckets``, a new state gets as many as the size of its first step asks for.
+        """
         r = root.rstrip("/")
         runs = VersionedTable(spark, f"{r}/runs", _RUN_SCHEMA)
-        n = (runs.latest() or (None, {}))[1].get("buckets", buckets)
+        n = (runs.latest() or (None, {}))[1].get("buckets", buckets) or 0
         return ReportState(
             VersionedTable(spark, f"{r}/orders", ORDERS_RAW_SCHEMA, "order_id", n),
             VersionedTable(spark, f"{r}/deliveries", DELIVERIES_RAW_SCHEMA, "delivery_id", n),
@@ -87,6 +93,11 @@ class ReportState:
         latest = self.runs.latest()
         return (None, {}) if latest is None else latest
 
+    def lay_out(self, order_rows: int) -> None:
+        """Choose the number of buckets of a new state."""
+        for table in (self.orders, self.deliveries, self.links, self.changed, self.prepared):
+            table.buckets = max(1, -(-order_rows // BUCKET_ROWS))
+
     def live(self) -> list[int]:
         """The versions that hold the state as of the last commit."""
         return [v for v, _ in self.committed()[1].get("live", [])]
@@ -142,6 +153,8 @@ def apply_step(
     live = [*before.get("live", []), [version, 0]]
     now = [v for v, _ in live]
     ensure_checkpoint_dir(state.orders.spark)
+    if not state.orders.buckets:
+        state.lay_out(orders_batch.count())
 
     # Kept as they came: readers choose among the copies of an id anyway, in this batch or another.
     new_o = state.orders.write(orders_batch.where(F.col("order_id").isNotNull()), version)
@@ -207,7 +220,7 @@ def run_incremental(
     deliveries_raw: DataFrame,
     root: str,
     cut: str,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One scheduled run: rows landed after the last committed cut and up to ``cut``.
 

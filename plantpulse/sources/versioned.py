@@ -10,7 +10,7 @@ work writes the same version again, overwriting it. Nothing is deleted.
 A version can hold the whole table (``read``) or only the rows that a step
 changed (``history``, ``rows``), so that a small step writes little however
 large the table has become. Tables with a ``key`` keep its values in so many
-``buckets``, and a step that looks up some keys reads only theirs. As versions
+``buckets`` if there are several, and a step that looks up some keys reads only theirs. As versions
 add up, they are merged level by level: eight of one level make one of the next,
 so that every row is written again a few times at most and readers never need
 more than some versions of each level.
@@ -76,6 +76,8 @@ class VersionedTable:
 
     def buckets_of(self, near: DataFrame) -> list[int]:
         """The buckets that hold the keys of ``near``, a table that has the key column too."""
+        if self.buckets <= 1:
+            return [0]
         return [r[0] for r in near.select(self._bucket()).distinct().collect()]  # at most one row for each bucket
 
     def rows(self, versions: Sequence[int], near: DataFrame | list[int] | None = None) -> DataFrame:
@@ -109,7 +111,7 @@ class VersionedTable:
         rows are not shuffled for it. The version is not visible until ``commit``.
         """
         df, path = df.select(*self.schema.fieldNames()), f"{self.path}/v={version}"
-        if self.key is None:
+        if self.key is None or self.buckets <= 1:
             df.write.mode("overwrite").parquet(path)
         else:
             df.withColumn(_BUCKET, self._bucket()).write.mode("overwrite").partitionBy(_BUCKET).parquet(path)

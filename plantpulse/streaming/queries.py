@@ -89,7 +89,7 @@ def start_report(
     checkpoint: str,
     available_now: bool = True,
     threshold: float = -0.4,
-    buckets: int = current_state.BUCKETS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep the prepared table, the daily KPIs and the alert log current from both feed streams.
 

@@ -108,3 +108,16 @@ def test_orders_are_isolated_only_when_one_is_hot(spark, odd, scratch_dir, monke
         incremental.apply_step(state, o, d, {}, hot_order=hot_order)
         assert _same(state.current_prepared(), full)
     assert joins == [False, True]
+
+
+def test_a_new_state_has_as_many_buckets_as_its_first_step_asks_for(spark, small, scratch_dir, monkeypatch):
+    o, d = feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small)
+    kpi = layers.daily_kpi(layers.prepared_from_raw(o, d))
+    for name, rows, want in (("few", o.count(), 1), ("many", o.count() - 1, 2)):
+        monkeypatch.setattr(incremental, "BUCKET_ROWS", rows)
+        incremental.apply_step(incremental.ReportState.at(spark, f"{scratch_dir}/{name}"), o, d, {})
+        state = incremental.ReportState.at(spark, f"{scratch_dir}/{name}")
+        assert state.orders.buckets == want
+        folders = {f.rsplit("/", 2)[1] for f in state.orders.read(0).inputFiles()}
+        assert folders == ({"v=0"} if want == 1 else {"bucket=0", "bucket=1"})
+        assert _same(state.current_kpi(), kpi)

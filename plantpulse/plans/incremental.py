@@ -180,7 +180,7 @@ def apply_step(
         clean_o, clean_d = clean_o.checkpoint(), clean_d.checkpoint()
     fresh = state.prepared.write(layers.prepared_orders(clean_o, clean_d, skewed), version)
 
-    replaced = _current(of_affected(state.prepared, now[:-1]), of_affected(state.changed, now[:-1]))
+    replaced = _current(state.prepared.rows(now[:-1], near=near), of_affected(state.changed, now[:-1]))
     changes = _sums(fresh, 1).unionByName(_sums(replaced, -1))
     state.kpi_changes.write(changes.groupBy("date").agg(*[F.sum(c).alias(c) for c in KPI_SUMS]), version)
     if before_commit is not None:

@@ -63,12 +63,10 @@ def kpi_at_closing(
     def on_day(key: str) -> Column:
         return F.concat_ws(" ", F.col("day").cast("string"), F.col(key))
 
-    known = F.col("order_id").isNotNull()
-    return layers.daily_kpi(
-        layers.prepared_from_raw(
-            orders.withColumn("order_id", on_day("order_id")),
-            deliveries.where(known).withColumns(
-                {"order_id": on_day("order_id"), "delivery_id": on_day("delivery_id")}
-            ),
+    orders = layers.clean_last_orders(orders.withColumn("order_id", on_day("order_id")))
+    deliveries = layers.clean_last_deliveries(
+        deliveries.where(F.col("order_id").isNotNull()).withColumns(
+            {"order_id": on_day("order_id"), "delivery_id": on_day("delivery_id")}
         )
     )
+    return layers.daily_kpi(layers.order_delivery_days(orders, deliveries))

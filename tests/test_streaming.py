@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from plantpulse.plans import diagnostics as diag
 from plantpulse.plans import layers
 from plantpulse.plans import monitoring as mon
+from plantpulse.plans.closing import kpi_at_closing
 from plantpulse.plans.current_state import offset_batches
 from plantpulse.sources import feeds
 from tests.compare import same_rows
@@ -97,6 +99,12 @@ def test_closed_days_never_change(spark, small, scratch_dir):
         assert report.where(F.col("date") == day).first() == versions[-1][day][:5]
 
 
+def test_closing_kpis_join_each_feed_once(spark, small, capsys):
+    kpi_at_closing(feeds.read_orders_raw(spark, small), feeds.read_deliveries_raw(spark, small), 2).explain()
+    # Orders by day, deliveries by order day and by id, and the orders with their deliveries.
+    assert len(re.findall(r"(SortMerge|BroadcastHash|ShuffledHash)Join", capsys.readouterr().out)) == 4
+
+
 def test_a_lost_checkpoint_is_an_error(spark, small, scratch_dir):
     o = feeds.read_orders_raw(spark, small)
     _land(o, f"{scratch_dir}/orders", list(enumerate(offset_batches(o, 1))))

@@ -14,7 +14,7 @@ arrived since the last committed step and:
    day's KPIs follow from the total of its changes, however old the day is.
 
 A step therefore writes its own rows and the affected ones only, while all
-others stay where they are. It reads little too: all tables are laid out by id,
+others stay where they are. It reads little too: large tables are laid out by id,
 deliveries by their own with an index of those of each order, so a step reads only
 the buckets of the ids it deals with. Steps are merged level by level as
 they add up. The result after any sequence of steps equals a
